@@ -138,16 +138,22 @@ def order_statistics(
     group_col: str | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     collect_limit: int = DEFAULT_COLLECT_LIMIT,
+    counts: dict[str, int] | None = None,
 ) -> dict[tuple[object, str], list[float | None]]:
     """Exact interpolated percentiles of each column (per group), keyed by (group, column).
 
     NaN counts as null; nulls are ignored. A column (or group) without values
-    gives None for every probability.
+    gives None for every probability. ``counts`` may give the non-null count of
+    each column when it is already known (ungrouped only), saving one pass.
     """
     result: dict[tuple[object, str], list[float | None]] = {}
     targets: dict[tuple[object, str, int], _Target] = {}
     plans = []
-    for group, column, n in _counts(df, columns, group_col):
+    if counts is not None and group_col is None:
+        known = [(None, c, int(counts[c])) for c in columns]
+    else:
+        known = _counts(df, columns, group_col)
+    for group, column, n in known:
         if n == 0:
             result[(group, column)] = [None] * len(probabilities)
             continue
@@ -179,18 +185,45 @@ def order_statistics(
     return result
 
 
+def kth_smallest(df: DataFrame, column: str, ranks: list[int], count: int | None = None,
+                 accuracy: int = DEFAULT_ACCURACY, collect_limit: int = DEFAULT_COLLECT_LIMIT) -> dict[int, float]:
+    """Values at the given 0-based ranks among the column's non-null values, keyed by rank."""
+    if count is None:
+        _, counts = value_counts(df, [column])
+        count = counts[column]
+    targets = {r: _Target(None, column, r, inside=count) for r in ranks if 0 <= r < count}
+    width = 2.0 / accuracy
+    for _ in range(32):
+        wide = [t for t in targets.values() if not t.done and t.inside > collect_limit]
+        if not wide:
+            break
+        _narrow(df, wide, None, width, accuracy)
+        width *= 2
+    small = [t for t in targets.values() if not t.done]
+    if small:
+        _pick(df, small, None)
+    return {r: t.value for r, t in targets.items()}
+
+
 def exact_percentiles(
     df: DataFrame,
     columns: list[str],
     probabilities: list[float],
     accuracy: int = DEFAULT_ACCURACY,
     collect_limit: int = DEFAULT_COLLECT_LIMIT,
+    counts: dict[str, int] | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact interpolated percentiles of whole columns, keyed by column name."""
-    stats = order_statistics(df, columns, probabilities, None, accuracy, collect_limit)
+    stats = order_statistics(df, columns, probabilities, None, accuracy, collect_limit, counts)
     return {c: stats[(None, c)] for c in columns}
 
 
+def value_counts(df: DataFrame, columns: list[str]) -> tuple[int, dict[str, int]]:
+    """Row count and the non-null (and non-NaN) count of each column, in one pass."""
+    row = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    return int(row["rows"]), {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+
+
 def approx_percentiles(
     df: DataFrame, columns: list[str], probabilities: list[float], accuracy: int = DEFAULT_ACCURACY
 ) -> dict[str, list[float | None]]:

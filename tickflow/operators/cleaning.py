@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.functions.quantiles import approx_percentiles, exact_percentiles
+from tickflow.functions.quantiles import approx_percentiles, exact_percentiles, value_counts
 
 OUTLIER_SHARE = 0.10  # a column is log-transformed above this share of outliers
 FENCE = 1.5  # IQR multiplier of the fences
@@ -55,18 +55,16 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def columns_with_nulls(df: DataFrame, columns: list[str]) -> list[str]:
-    """The given columns that hold at least one null, in the given order."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)]).first()
-    return [c for i, c in enumerate(columns) if row[f"c{i}"] > 0]
-
-
 def fit_medians(df: DataFrame, columns: list[str], exact: bool = True) -> list[tuple[str, float | None]]:
     """Median of each column holding a null, as (column, median); None for an all-null column."""
-    holding = columns_with_nulls(df, columns)
+    rows, counts = value_counts(df, columns)
+    holding = [c for c in columns if counts[c] < rows]
     if not holding:
         return []
-    stats = exact_percentiles(df, holding, [0.5]) if exact else approx_percentiles(df, holding, [0.5])
+    if exact:
+        stats = exact_percentiles(df, holding, [0.5], counts={c: counts[c] for c in holding})
+    else:
+        stats = approx_percentiles(df, holding, [0.5])
     return [(c, stats[c][0]) for c in holding]
 
 
@@ -144,7 +142,8 @@ def iqr_profile(df: DataFrame, columns: list[str], table_name: str, exact: bool
     every row, nulls included.
     """
     if exact:
-        quartiles = exact_percentiles(df, columns, [0.25, 0.75])
+        _, counts = value_counts(df, columns)
+        quartiles = exact_percentiles(df, columns, [0.25, 0.75], counts=counts)
     else:
         quartiles = approx_percentiles(df, columns, [0.25, 0.75])
     fences = {c: _fences(*quartiles[c]) for c in columns}

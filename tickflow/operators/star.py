@@ -20,9 +20,21 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_all_bounded([df], max_rows)[0]
+
+
+def broadcast_all_bounded(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """Each table marked for broadcast when its row count is at most ``max_rows``.
+
+    The counts of all tables are taken in one job, and each scan stops after
+    ``max_rows + 1`` rows, so the check costs little even on a large table.
+    """
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("__i")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    sizes = {r["__i"]: r["n"] for r in union.groupBy("__i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
 
 
 def unpivot_prices(prices: DataFrame, tickers: list[str] = TICKERS) -> DataFrame:
@@ -55,22 +67,19 @@ def integrate_trades(
         F.col("quantity").cast("double").alias("quantity"),
         F.col("average_trade_size").cast("double").alias("average_trade_size"),
     )
-    cal = broadcast_if_bounded(
-        dates.select(F.col("date").alias("__date"), "day_name", "is_weekend", "is_holiday"), broadcast_max_rows
-    )
-    stk = broadcast_if_bounded(
-        stocks.select(
-            F.col("stock_ticker").alias("__ticker"),
-            F.col("liquidity_tier").alias("stock_liquidity_tier"),
-            F.col("sector").alias("stock_sector"),
-            F.col("industry").alias("stock_industry"),
-        ),
-        broadcast_max_rows,
-    )
-    px = broadcast_if_bounded(
-        unpivot_prices(prices).select(
-            F.col("date").alias("__pdate"), F.col("stock_ticker").alias("__pticker"), "stock_price"
-        ),
+    cal, stk, px = broadcast_all_bounded(
+        [
+            dates.select(F.col("date").alias("__date"), "day_name", "is_weekend", "is_holiday"),
+            stocks.select(
+                F.col("stock_ticker").alias("__ticker"),
+                F.col("liquidity_tier").alias("stock_liquidity_tier"),
+                F.col("sector").alias("stock_sector"),
+                F.col("industry").alias("stock_industry"),
+            ),
+            unpivot_prices(prices).select(
+                F.col("date").alias("__pdate"), F.col("stock_ticker").alias("__pticker"), "stock_price"
+            ),
+        ],
         broadcast_max_rows,
     )
     cust = customers.select(

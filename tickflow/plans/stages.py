@@ -9,6 +9,7 @@ pushes the filters it does not need.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,19 @@ class RawTables:
     stocks: DataFrame
     prices: DataFrame
 
+    def fingerprint(self) -> tuple:
+        """Identity of the stored trade and price files: names, and sizes and times where local."""
+        parts = []
+        for df in (self.trades, self.prices):
+            for path in sorted(df.inputFiles()):
+                local = path[len("file:"):] if path.startswith("file:") else None
+                if local and os.path.exists(local):
+                    st = os.stat(local)
+                    parts.append((path, st.st_size, st.st_mtime_ns))
+                else:
+                    parts.append((path,))
+        return tuple(parts)
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {
             "trades": self.trades,
@@ -97,11 +111,41 @@ class Cleaned:
         return self.price_profiles + self.trade_profiles
 
 
+@dataclass(frozen=True)
+class CleaningFit:
+    """The statistics cleaning is fitted to: medians and the log decisions."""
+
+    medians: list
+    price_profiles: list
+    trade_profiles: list
+
+
+# Fitted statistics by input fingerprint, so jobs over unchanged inputs fit once per session.
+_FITS: dict[tuple, CleaningFit] = {}
+_MAX_FITS = 16
+
+
+def fit_cleaning(raw: RawTables) -> CleaningFit:
+    key = raw.fingerprint()
+    fit = _FITS.get(key)
+    if fit is None:
+        filled = fill_prices(raw.prices)
+        prices = log_prices(filled.prices)
+        trades = log_trades(raw.trades)
+        fit = CleaningFit(filled.medians, prices.profiles, trades.profiles)
+        if len(_FITS) >= _MAX_FITS:
+            _FITS.pop(next(iter(_FITS)))
+        _FITS[key] = fit
+    return fit
+
+
 def clean(raw: RawTables) -> Cleaned:
-    filled = fill_prices(raw.prices)
-    prices = log_prices(filled.prices)
-    trades = log_trades(raw.trades)
-    return Cleaned(filled.medians, filled.prices, prices.profiles, prices.table, trades.profiles, trades.table)
+    """Fill and log-transform prices and trades with the fitted statistics."""
+    fit = fit_cleaning(raw)
+    filled = cleaning.impute(raw.prices, fit.medians)
+    prices = cleaning.apply_log_rule(filled, fit.price_profiles)
+    trades = cleaning.apply_log_rule(raw.trades, fit.trade_profiles, as_double=TRADE_MEASURES)
+    return Cleaned(fit.medians, filled, fit.price_profiles, prices, fit.trade_profiles, trades)
 
 
 def merge(raw: RawTables, cleaned: Cleaned) -> DataFrame:
