@@ -80,24 +80,81 @@ def _counts(df: DataFrame, columns: list[str], group_col: str | None) -> list[tu
     return [(r[group_col], c, int(r[f"n{i}"])) for r in rows for i, c in enumerate(columns)]
 
 
-def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, width: float, accuracy: int) -> None:
+GRID = 256  # proposal percentiles per range: 0, 1/GRID, ..., 1
+
+
+def _ranges(targets: list[_Target]) -> dict[tuple, list[_Target]]:
+    """Targets grouped by the (group, column, range) they search, so each range is read once."""
+    out: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        out.setdefault((t.group, t.column, t.lo, t.hi), []).append(t)
+    return out
+
+
+WIDE_RANGES = 32  # up to this many ranges are sketched as separate aggregates
+
+
+def _long_form(df: DataFrame, ranges: dict[tuple, list[_Target]], group_col: str | None) -> DataFrame:
+    """(rid, v): each value once per searched range that holds it.
+
+    Rows outside every range are dropped first, so once the ranges are narrow
+    only their few values are expanded.
+    """
+    entries, held_by_any = [], F.lit(False)
+    for rid, ts in enumerate(ranges.values()):
+        t = ts[0]
+        cond = _in_group(group_col, t.group) & _in_range(t)
+        held_by_any = held_by_any | cond
+        entries.append(F.when(cond, F.struct(F.lit(rid).alias("rid"), _value(t.column).alias("v"))))
+    held = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return df.where(held_by_any).select(F.explode(held).alias("e")).select("e.rid", "e.v")
+
+
+def _sketch(df: DataFrame, ranges: dict[tuple, list[_Target]], group_col: str | None, grid, accuracy: int):
+    """Approximate grid percentiles of every range, keyed by range number."""
+    if len(ranges) <= WIDE_RANGES:
+        aggs = []
+        for rid, ts in enumerate(ranges.values()):
+            t = ts[0]
+            v = F.when(_in_group(group_col, t.group) & _in_range(t), _value(t.column))
+            aggs.append(F.percentile_approx(v, grid, accuracy).alias(f"q{rid}"))
+        row = df.agg(*aggs).first()
+        return {rid: row[f"q{rid}"] for rid in range(len(ranges))}
+    rows = (
+        _long_form(df, ranges, group_col)
+        .groupBy("rid")
+        .agg(F.percentile_approx("v", grid, accuracy).alias("q"))
+        .collect()
+    )
+    return {r["rid"]: r["q"] for r in rows}
+
+
+def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, accuracy: int) -> None:
     """One proposal pass and one counting pass, shrinking each target's range.
 
-    The proposal brackets the rank by values a <= b. Counting values below and
-    up to each of a and b either settles the rank on a or b (which peels off a
-    heavily repeated value) or leaves the open range between them.
+    The proposal pass sketches every searched range at a fixed grid of
+    percentiles (one grouped aggregation over a long (range, value) form); for
+    each target the grid points just outside its rank, widened by the sketch's
+    rank error, give values a <= b. Counting values below and up to each of a
+    and b either settles the rank on a or b (which peels off a heavily repeated
+    value) or leaves the open range between them.
     """
-    proposals = []
-    for i, t in enumerate(targets):
-        q = (t.rank - t.below) / t.inside
-        v = F.when(_in_group(group_col, t.group) & _in_range(t), _value(t.column))
-        qs = [max(0.0, q - width), min(1.0, q + width)]
-        proposals.append(F.percentile_approx(v, qs, accuracy).alias(f"p{i}"))
-    row = df.agg(*proposals).first()
-    bounds = [(float(row[f"p{i}"][0]), float(row[f"p{i}"][1])) for i in range(len(targets))]
+    ranges = _ranges(targets)
+    grid = [i / GRID for i in range(GRID + 1)]
+    by_rid = _sketch(df, ranges, group_col, grid, accuracy)
+    slack = GRID / accuracy
+    bounds = {}
+    for rid, ts in enumerate(ranges.values()):
+        q = by_rid[rid]
+        for t in ts:
+            x = (t.rank - t.below) / t.inside * GRID
+            i_a = max(0, math.floor(x - slack) - 1)
+            i_b = min(GRID, math.ceil(x + slack) + 1)
+            bounds[id(t)] = (float(q[i_a]), float(q[i_b]))
 
     checks = []
-    for i, (t, (a, b)) in enumerate(zip(targets, bounds)):
+    for i, t in enumerate(targets):
+        a, b = bounds[id(t)]
         v = _value(t.column)
         in_g = _in_group(group_col, t.group) & v.isNotNull()
         checks += [
@@ -107,7 +164,8 @@ def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, width:
             F.count_if(in_g & (v <= F.lit(b))).alias(f"leb{i}"),
         ]
     row = df.agg(*checks).first()
-    for i, (t, (a, b)) in enumerate(zip(targets, bounds)):
+    for i, t in enumerate(targets):
+        a, b = bounds[id(t)]
         lta, lea, ltb, leb = (int(row[f"{k}{i}"]) for k in ("lta", "lea", "ltb", "leb"))
         if lta <= t.rank < lea:
             t.value, t.done = a, True
@@ -116,19 +174,43 @@ def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, width:
         elif lea <= t.rank < ltb:
             t.lo, t.hi = math.nextafter(a, math.inf), math.nextafter(b, -math.inf)
             t.below, t.inside = lea, ltb - lea
-        # Otherwise the range stays as it was and a wider proposal is tried next.
+        # Otherwise the range stays as it was and is proposed again.
 
 
 def _pick(df: DataFrame, targets: list[_Target], group_col: str | None) -> None:
-    """Sort each small range inside one aggregation and read the wanted rank."""
-    picks = []
-    for i, t in enumerate(targets):
-        v = F.when(_in_group(group_col, t.group) & _in_range(t), _value(t.column))
-        ordered = F.sort_array(F.collect_list(v))
-        picks.append(F.get(ordered, F.lit(t.rank - t.below)).alias(f"v{i}"))
-    row = df.agg(*picks).first()
-    for i, t in enumerate(targets):
-        t.value, t.done = row[f"v{i}"], True
+    """Sort each small range once, in one grouped aggregation, and read the wanted ranks."""
+    ranges = _ranges(targets)
+    offsets = F.create_map(
+        *[
+            x
+            for rid, ts in enumerate(ranges.values())
+            for x in (F.lit(rid), F.array(*[F.lit(t.rank - t.below) for t in ts]))
+        ]
+    )
+    picked = (
+        _long_form(df, ranges, group_col)
+        .groupBy("rid")
+        .agg(F.sort_array(F.collect_list("v")).alias("vals"))
+        .select("rid", F.transform(F.element_at(offsets, F.col("rid")), lambda o: F.get(F.col("vals"), o)).alias("p"))
+        .collect()
+    )
+    by_rid = {r["rid"]: r["p"] for r in picked}
+    for rid, ts in enumerate(ranges.values()):
+        values = by_rid.get(rid) or [None] * len(ts)
+        for t, v in zip(ts, values):
+            t.value, t.done = v, True
+
+
+def _search(df: DataFrame, targets: list[_Target], group_col: str | None, accuracy: int, collect_limit: int) -> None:
+    """Narrow every target until its range is small, then pick all of them in one pass."""
+    for _ in range(64):
+        wide = [t for t in targets if not t.done and t.inside > collect_limit]
+        if not wide:
+            break
+        _narrow(df, wide, group_col, accuracy)
+    small = [t for t in targets if not t.done]
+    if small:
+        _pick(df, small, group_col)
 
 
 def order_statistics(
@@ -163,16 +245,7 @@ def order_statistics(
                 targets.setdefault((group, column, r), _Target(group, column, r, inside=n))
         plans.append((group, column, positions))
 
-    width = 2.0 / accuracy
-    for _ in range(32):
-        wide = [t for t in targets.values() if not t.done and t.inside > collect_limit]
-        if not wide:
-            break
-        _narrow(df, wide, group_col, width, accuracy)
-        width *= 2
-    small = [t for t in targets.values() if not t.done]
-    if small:
-        _pick(df, small, group_col)
+    _search(df, list(targets.values()), group_col, accuracy, collect_limit)
 
     for group, column, positions in plans:
         out = []
@@ -192,16 +265,7 @@ def kth_smallest(df: DataFrame, column: str, ranks: list[int], count: int | None
         _, counts = value_counts(df, [column])
         count = counts[column]
     targets = {r: _Target(None, column, r, inside=count) for r in ranks if 0 <= r < count}
-    width = 2.0 / accuracy
-    for _ in range(32):
-        wide = [t for t in targets.values() if not t.done and t.inside > collect_limit]
-        if not wide:
-            break
-        _narrow(df, wide, None, width, accuracy)
-        width *= 2
-    small = [t for t in targets.values() if not t.done]
-    if small:
-        _pick(df, small, None)
+    _search(df, list(targets.values()), None, accuracy, collect_limit)
     return {r: t.value for r, t in targets.items()}
 
 
