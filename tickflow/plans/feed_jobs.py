@@ -74,7 +74,10 @@ def round_trip_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def split_for_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged rows with ``streamed`` set on an exact, reproducible 5% sample; both shares and
     the vocabularies of the 95% share stored."""
-    merged = stored_merged(spark, source_dir)
+    return _split_stored(spark, source_dir, stored_merged(spark, source_dir))
+
+
+def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> DataFrame:
     marked = sinks.write_and_reload(split.split_sample(merged), _out(spark, source_dir, "split/all"))
     sinks.write_table(marked.where("streamed").drop("streamed"), _out(spark, source_dir, "split/streamed"))
     batch = sinks.write_and_reload(marked.where(~F.col("streamed")).drop("streamed"), _out(spark, source_dir, "split/batch"))
@@ -118,8 +121,12 @@ def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     The label codes and indicator columns use the saved vocabularies; the
     fitted lookups record what the batch share holds.
     """
-    marked = split_for_stream(spark, source_dir)
-    batch = marked.where(~F.col("streamed")).drop("streamed")
+    split_for_stream(spark, source_dir)
+    return _encode_batch_share(spark, source_dir)
+
+
+def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    batch = spark.read.parquet(_out(spark, source_dir, "split/batch"))
     days = spark.read.parquet(_out(spark, source_dir, "lookups/day_names"))
     tickers = spark.read.parquet(_out(spark, source_dir, "lookups/tickers"))
     sinks.write_table(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
@@ -129,8 +136,12 @@ def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the streamed 5% as JSON messages followed by one end marker; return what was published."""
-    marked = split_for_stream(spark, source_dir)
-    streamed = marked.where(F.col("streamed")).select(*MERGED_COLUMNS)
+    split_for_stream(spark, source_dir)
+    return _publish_streamed_share(spark, source_dir)
+
+
+def _publish_streamed_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    streamed = spark.read.parquet(_out(spark, source_dir, "split/streamed")).select(*MERGED_COLUMNS)
     topic = _out(spark, source_dir, "replay_topic")
     feed.publish_replay(feed.replay_messages(streamed), path=topic)
     return spark.read.parquet(topic)
@@ -316,11 +327,34 @@ def daily_trade_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns the stage counts of the run.
     """
-    jobs.build_merged_trades(spark, source_dir)
-    encode_trades(spark, source_dir)
-    publish_trade_replay(spark, source_dir)
-    final = final_encoded_table(spark, source_dir)
-    jobs.prepare_visualization(spark, source_dir)
-    jobs.publish_analytics(spark, source_dir)
+    merged = jobs.build_merged_trades(spark, source_dir)
+    _split_stored(spark, source_dir, merged)
+    _encode_batch_share(spark, source_dir)
+    _publish_streamed_share(spark, source_dir)
+    history = sinks.write_and_reload(encoding.encode(merged), _out(spark, source_dir, "encoded_trades"))
+    stream = consume_feed_encode(spark, source_dir)
+    final = sinks.publish(
+        stages.with_source(history, "history").unionByName(stages.with_source(stream.drop("msg_offset"), "stream")),
+        _out(spark, source_dir, "final_encoded"),
+        table="stockanalytics_encoded",
+    )
+    sinks.write_table(encoding.decode(history), _out(spark, source_dir, "readable_trades"))
+    _publish_view(spark, source_dir, history)
     adhoc.register(final.drop("source"))
-    return reconcile_counts(spark, source_dir)
+    trades = read_stored(spark, source_dir, "trades")
+    return checks.stage_counts(
+        spark,
+        [
+            ("trades", trades, len(trades.columns)),
+            ("merged", merged, len(merged.columns)),
+            ("encoded", history, len(history.columns)),
+            ("stream", stream, len(stream.columns)),
+            ("final", final, len(final.columns) - 1),
+        ],
+    )
+
+
+def _publish_view(spark: SparkSession, source_dir: str, encoded: DataFrame) -> None:
+    view = sinks.write_and_reload(encoding.analytics_view(encoded), _out(spark, source_dir, "analytics_view"))
+    for name, result in analytics.run_analytics(view).items():
+        sinks.publish(result, _out(spark, source_dir, f"results/{name}"), table=name)
