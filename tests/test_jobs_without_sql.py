@@ -40,7 +40,7 @@ def test_split_is_exact_complete_and_reproducible(spark, odd_dir, warehouse):
     first = FJ.split_for_stream(spark, odd_dir)
     assert first.where("streamed").count() == sample_size(n, 0.05)
     assert _multiset_equal(first.drop("streamed"), merged)
-    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/batch")
+    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=false")
     assert batch.count() == n - sample_size(n, 0.05)
     # A rerun replaces the stored tables, so keep the first sample in memory to compare.
     streamed_first = spark.createDataFrame(first.where("streamed").collect(), first.schema)
@@ -50,7 +50,7 @@ def test_split_is_exact_complete_and_reproducible(spark, odd_dir, warehouse):
 
 def test_replay_parses_back_to_the_streamed_rows(spark, odd_dir, warehouse):
     published = FJ.publish_trade_replay(spark, odd_dir)
-    streamed = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/streamed")
+    streamed = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=true")
     rows = published.collect()
     markers = [r for r in rows if r.value == '"EOS"']
     assert len(markers) == 1 and markers[0].seq == max(r.seq for r in rows)
@@ -67,7 +67,7 @@ def test_replay_parses_back_to_the_streamed_rows(spark, odd_dir, warehouse):
 
 def test_encode_trades_encodes_the_batch_share(spark, odd_dir, warehouse):
     encoded = FJ.encode_trades(spark, odd_dir)
-    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/batch")
+    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=false")
     expected = encoding.encode(batch)
     assert _multiset_equal(encoded, expected)
 

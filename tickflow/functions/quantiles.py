@@ -220,19 +220,22 @@ def order_statistics(
     group_col: str | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     collect_limit: int = DEFAULT_COLLECT_LIMIT,
-    counts: dict[str, int] | None = None,
+    counts: dict | None = None,
 ) -> dict[tuple[object, str], list[float | None]]:
     """Exact interpolated percentiles of each column (per group), keyed by (group, column).
 
     NaN counts as null; nulls are ignored. A column (or group) without values
-    gives None for every probability. ``counts`` may give the non-null count of
-    each column when it is already known (ungrouped only), saving one pass.
+    gives None for every probability. ``counts`` may give the non-null counts
+    when they are already known, saving one pass: by column name, or by
+    (group, column) when grouped.
     """
     result: dict[tuple[object, str], list[float | None]] = {}
     targets: dict[tuple[object, str, int], _Target] = {}
     plans = []
     if counts is not None and group_col is None:
         known = [(None, c, int(counts[c])) for c in columns]
+    elif counts is not None:
+        known = [(g, c, int(n)) for (g, c), n in counts.items() if c in columns]
     else:
         known = _counts(df, columns, group_col)
     for group, column, n in known:

@@ -30,19 +30,26 @@ def key_integrity(trades: DataFrame, id_col: str = "transaction_id", ticker_col:
     return out.withColumn("has_duplicate_ids", F.col("repeated_ids") > 0)
 
 
-def round_trip_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows left over on each side when two tables are compared as multisets.
+def round_trip_differences(
+    rows: DataFrame, original: str, columns: list[str], left: str = "merged_only", right: str = "decoded_only"
+) -> DataFrame:
+    """Multiset difference of two versions of each row, both carried on one row.
 
-    Returns ``side`` ('merged_only' or 'decoded_only') and the compared
-    columns; a row occurring k more times on one side appears k times.
+    ``rows`` holds a struct column ``original`` with the first version and the
+    ``columns`` of the second. Each row is emitted as (+1, first) and
+    (-1, second); one grouped sum over all columns (pre-aggregated per task)
+    leaves each distinct row's surplus, expanded back into that many rows with
+    ``side`` ``left`` (only in the first) or ``right`` (only in the second).
     """
-    columns = before.columns
-    after = after.select(*columns)
-    return (
-        before.exceptAll(after)
-        .select(F.lit("merged_only").alias("side"), *columns)
-        .unionByName(after.exceptAll(before).select(F.lit("decoded_only").alias("side"), *columns))
+    pair = F.array(
+        F.struct(F.lit(1).alias("__s"), *[F.col(f"{original}.{c}").alias(c) for c in columns]),
+        F.struct(F.lit(-1).alias("__s"), *[F.col(c) for c in columns]),
     )
+    signed = rows.select(F.explode(pair).alias("__p")).select("__p.*")
+    surplus = signed.groupBy(*columns).agg(F.sum("__s").alias("__n")).where(F.col("__n") != 0)
+    side = F.when(F.col("__n") > 0, F.lit(left)).otherwise(F.lit(right))
+    expanded = surplus.withColumn("__k", F.explode(F.sequence(F.lit(1), F.abs(F.col("__n")))))
+    return expanded.select(side.alias("side"), *columns)
 
 
 COUNTS_SCHEMA = T.StructType(

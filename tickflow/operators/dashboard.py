@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.columns import day_type, size_tier, sum_or_zero
-from tickflow.functions.quantiles import order_statistics
+from tickflow.functions.quantiles import MAX_GROUPS, order_statistics
 from tickflow.schemas import ALL_DAYS
 
 
@@ -209,8 +209,16 @@ def amount_distribution(df: DataFrame, group_col: str = "customer_account_type",
             F.max(value).alias("max_amount"),
         ).withColumnRenamed(group_col, "customer_account_type").orderBy("customer_account_type")
     spark: SparkSession = df.sparkSession
-    ends = df.groupBy(group_col).agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()
-    quartiles = order_statistics(df, ["total_trade_amount"], [0.25, 0.5, 0.75], group_col)
+    ends = (
+        df.groupBy(group_col)
+        .agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+        .limit(MAX_GROUPS + 1)
+        .collect()
+    )
+    if len(ends) > MAX_GROUPS:
+        raise ValueError(f"amount distribution supports at most {MAX_GROUPS} groups")
+    counts = {(r[group_col], "total_trade_amount"): r["n"] for r in ends}
+    quartiles = order_statistics(df, ["total_trade_amount"], [0.25, 0.5, 0.75], group_col, counts=counts)
     rows = []
     for r in ends:
         q1, med, q3 = quartiles[(r[group_col], "total_trade_amount")]

@@ -8,7 +8,7 @@ row encodes the same way wherever it is processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,9 +146,11 @@ def decode(
 
     Label codes map back to their values (any other code to its decimal text),
     flag codes 0/1 to false/true (others null), and each one-hot group to its
-    first true category, else the group's first category.
+    first true category, else the group's first category. Columns that are not
+    part of the encoded table are kept in front.
     """
     firsts = {c: vocab[0] for c, vocab in one_hot.items()}
+    extra = [c for c in encoded.columns if c not in encoded_columns(one_hot)]
     exprs = {
         "stock_ticker": label_from_code("stock_ticker", labels["stock_ticker"]),
         "day_name": label_from_code("day_name", labels["day_name"]),
@@ -157,7 +159,7 @@ def decode(
     }
     for c in one_hot:
         exprs[c] = _one_hot_value(c, firsts[c], one_hot)
-    return encoded.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in MERGED_COLUMNS])
+    return encoded.select(*extra, *[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in MERGED_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
@@ -168,29 +170,40 @@ def vocabulary_first_seen(df: DataFrame, column: str, order_by: list[str]) -> Da
     """Distinct non-null values in order of their earliest row: (value, position).
 
     Each value's earliest row is found by a min aggregation (pre-aggregated
-    per partition), so only one row per distinct value is ever ranked.
+    per partition); only the distinct values, at most ``MAX_VOCABULARY``, are
+    collected and numbered.
     """
     first = (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.min(F.struct(*order_by)).alias("__first"))
     )
-    _check_size(first, column)
-    ranked = first.withColumn("position", (F.row_number().over(Window.orderBy("__first", column)) - 1).cast("int"))
-    return ranked.select(column, "position")
+    values = sorted(_bounded(first, column), key=lambda r: ([(x is None, x) for x in r["__first"]], r[column]))
+    return _numbered(df, column, [r[column] for r in values])
 
 
 def vocabulary_sorted(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values in ascending code-point order: (value, position)."""
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    _check_size(distinct, column)
-    ranked = distinct.withColumn("position", (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
-    return ranked.select(column, "position")
+    values = sorted((r[column] for r in _bounded(distinct, column)), key=_code_points)
+    return _numbered(df, column, values)
 
 
-def _check_size(df: DataFrame, column: str) -> None:
-    if df.limit(MAX_VOCABULARY + 1).count() > MAX_VOCABULARY:
+def _code_points(value: str) -> list[int]:
+    return [ord(ch) for ch in value]
+
+
+def _bounded(df: DataFrame, column: str) -> list:
+    rows = df.limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
         raise ValueError(f"vocabulary of {column} exceeds {MAX_VOCABULARY} values")
+    return rows
+
+
+def _numbered(df: DataFrame, column: str, values: list) -> DataFrame:
+    field = df.schema[column]
+    schema = T.StructType([T.StructField(column, field.dataType), T.StructField("position", T.IntegerType(), False)])
+    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
 
 
 def one_hot_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -203,6 +216,7 @@ def one_hot_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     parts = []
     for c in columns:
         values = df.where(F.col(c).isNotNull()).select(F.col(c).alias("v")).distinct()
+        _bounded(values, c)
         parts.append(
             values.agg(
                 F.lit(c).alias("original_column"),

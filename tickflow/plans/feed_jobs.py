@@ -31,10 +31,25 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     return output_dir(spark, source_dir, name)
 
 
+_STORED_MERGED: dict[tuple, str] = {}
+
+
 def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged trades written once to the warehouse and read back, cutting the join lineage."""
+    """The merged trades written to the warehouse and read back, cutting the join lineage.
+
+    Within a session the stored copy is reused while the inputs are unchanged.
+    """
     apply_recommended_conf(spark)
-    return sinks.write_and_reload(stages.merged_trades(spark, source_dir), _out(spark, source_dir, "merged_trades"))
+    path = _out(spark, source_dir, "merged_trades")
+    key = (stages.load_raw(spark, source_dir).fingerprint(), path)
+    if _STORED_MERGED.get(key) == path:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _STORED_MERGED.pop(key, None)
+    stored = sinks.write_and_reload(stages.merged_trades(spark, source_dir), path)
+    _STORED_MERGED[key] = path
+    return stored
 
 
 # ---------------------------------------------------------------------------
@@ -62,9 +77,11 @@ def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def round_trip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged rows that do not survive encoding and decoding unchanged, and the decoded rows they became."""
-    merged = stored_merged(spark, source_dir)
-    decoded = encoding.decode(encoding.encode(merged))
-    return checks.round_trip_differences(merged, decoded)
+    apply_recommended_conf(spark)
+    merged = stages.merged_trades(spark, source_dir)
+    carried = merged.withColumn("__original", F.struct(*MERGED_COLUMNS))
+    decoded = encoding.decode(encoding.encode(carried))
+    return checks.round_trip_differences(decoded, "__original", MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -78,14 +95,15 @@ def split_for_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> DataFrame:
-    marked = sinks.write_and_reload(split.split_sample(merged), _out(spark, source_dir, "split/all"))
-    sinks.write_table(marked.where("streamed").drop("streamed"), _out(spark, source_dir, "split/streamed"))
-    batch = sinks.write_and_reload(marked.where(~F.col("streamed")).drop("streamed"), _out(spark, source_dir, "split/batch"))
-    sinks.write_table(
-        encoding.vocabulary_first_seen(batch, "day_name", ["timestamp", "transaction_id"]),
-        _out(spark, source_dir, "lookups/day_names"),
-    )
-    sinks.write_table(encoding.vocabulary_sorted(batch, "stock_ticker"), _out(spark, source_dir, "lookups/tickers"))
+    """Mark the sample and store both shares in one write, partitioned by ``streamed``."""
+    path = _out(spark, source_dir, "split/all")
+    sinks.write_table(split.split_sample(merged), path, partition_by=["streamed"])
+    marked = spark.read.parquet(path).select(*MERGED_COLUMNS, F.col("streamed").cast("boolean").alias("streamed"))
+    batch = spark.read.parquet(f"{path}/streamed=false")
+    days = encoding.vocabulary_first_seen(batch, "day_name", ["timestamp", "transaction_id"])
+    tickers = encoding.vocabulary_sorted(batch, "stock_ticker")
+    sinks.write_table(days, _out(spark, source_dir, "lookups/day_names"))
+    sinks.write_table(tickers, _out(spark, source_dir, "lookups/tickers"))
     return marked
 
 
@@ -126,7 +144,7 @@ def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    batch = spark.read.parquet(_out(spark, source_dir, "split/batch"))
+    batch = spark.read.parquet(_out(spark, source_dir, "split/all/streamed=false"))
     days = spark.read.parquet(_out(spark, source_dir, "lookups/day_names"))
     tickers = spark.read.parquet(_out(spark, source_dir, "lookups/tickers"))
     sinks.write_table(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
@@ -141,7 +159,7 @@ def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_streamed_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    streamed = spark.read.parquet(_out(spark, source_dir, "split/streamed")).select(*MERGED_COLUMNS)
+    streamed = spark.read.parquet(_out(spark, source_dir, "split/all/streamed=true")).select(*MERGED_COLUMNS)
     topic = _out(spark, source_dir, "replay_topic")
     feed.publish_replay(feed.replay_messages(streamed), path=topic)
     return spark.read.parquet(topic)
@@ -163,8 +181,12 @@ def consume_feed_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the feed: drop markers, quarantine bad messages, append encoded trades to the stream history."""
     parsed = _parsed_feed(spark, source_dir)
     base = _out(spark, source_dir, "stream")
-    feed.run_to_files(feed.quarantine(parsed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine")
-    feed.run_to_files(feed.encode_messages(parsed), f"{base}/encoded", f"{base}/_checkpoints/encoded")
+    queries = [
+        feed.start_to_files(feed.quarantine(parsed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine"),
+        feed.start_to_files(feed.encode_messages(parsed), f"{base}/encoded", f"{base}/_checkpoints/encoded"),
+    ]
+    for q in queries:
+        q.awaitTermination()
     return spark.read.parquet(f"{base}/encoded")
 
 
@@ -339,7 +361,8 @@ def daily_trade_run(spark: SparkSession, source_dir: str) -> DataFrame:
         table="stockanalytics_encoded",
     )
     sinks.write_table(encoding.decode(history), _out(spark, source_dir, "readable_trades"))
-    _publish_view(spark, source_dir, history)
+    view = sinks.write_and_reload(encoding.analytics_view(history), _out(spark, source_dir, "analytics_view"))
+    jobs.publish_results(spark, source_dir, view)
     adhoc.register(final.drop("source"))
     trades = read_stored(spark, source_dir, "trades")
     return checks.stage_counts(
@@ -352,9 +375,3 @@ def daily_trade_run(spark: SparkSession, source_dir: str) -> DataFrame:
             ("final", final, len(final.columns) - 1),
         ],
     )
-
-
-def _publish_view(spark: SparkSession, source_dir: str, encoded: DataFrame) -> None:
-    view = sinks.write_and_reload(encoding.analytics_view(encoded), _out(spark, source_dir, "analytics_view"))
-    for name, result in analytics.run_analytics(view).items():
-        sinks.publish(result, _out(spark, source_dir, f"results/{name}"), table=name)

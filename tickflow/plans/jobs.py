@@ -7,6 +7,8 @@ results write them below the session's shared warehouse (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,10 +133,14 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_recommended_conf(spark)
     raw = stages.load_raw(spark, source_dir)
     cleaned = stages.clean(raw)
-    sinks.write_table(cleaning.medians_table(spark, cleaned.medians), _out(spark, source_dir, "medians"))
-    sinks.write_table(cleaning.imputation_audit(spark, cleaned.medians), _out(spark, source_dir, "imputation_audit"))
-    prices = sinks.write_and_reload(cleaned.prices, _out(spark, source_dir, "cleaned_prices"))
-    trades = sinks.write_and_reload(cleaned.trades, _out(spark, source_dir, "cleaned_trades"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        pool.submit(sinks.write_table, cleaning.medians_table(spark, cleaned.medians), _out(spark, source_dir, "medians"))
+        pool.submit(
+            sinks.write_table, cleaning.imputation_audit(spark, cleaned.medians), _out(spark, source_dir, "imputation_audit")
+        )
+        prices = pool.submit(sinks.write_and_reload, cleaned.prices, _out(spark, source_dir, "cleaned_prices"))
+        trades = pool.submit(sinks.write_and_reload, cleaned.trades, _out(spark, source_dir, "cleaned_trades"))
+        prices, trades = prices.result(), trades.result()
     merged = star.integrate_trades(trades, raw.customers, raw.dates, raw.stocks, prices)
     return sinks.publish(merged, _out(spark, source_dir, "merged_trades"), table="stockanalytics")
 
@@ -233,10 +239,18 @@ def publish_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the ten results in one long relation (result_name, group1, group2, value).
     """
     view = sinks.write_and_reload(_view(spark, source_dir), _out(spark, source_dir, "analytics_view"))
-    stored = {}
-    for name, result in analytics.run_analytics(view).items():
-        stored[name] = sinks.publish(result, _out(spark, source_dir, f"results/{name}"), table=name)
-    return analytics.combine_results(stored)
+    return analytics.combine_results(publish_results(spark, source_dir, view))
+
+
+def publish_results(spark: SparkSession, source_dir: str, view: DataFrame) -> dict[str, DataFrame]:
+    """Store each of the ten results as its own table; the small jobs run concurrently."""
+    results = analytics.run_analytics(view)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {
+            name: pool.submit(sinks.publish, result, _out(spark, source_dir, f"results/{name}"), name)
+            for name, result in results.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ---------------------------------------------------------------------------
@@ -304,8 +318,14 @@ def holiday_sector_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def amount_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact box-plot statistics of trade amount per account type."""
-    return dashboard.amount_distribution(_dashboard(spark, source_dir))
+    """Exact box-plot statistics of trade amount per account type.
+
+    The exact search reads its input several times, so the two columns it needs
+    are stored once and read back instead of recomputing the joins each pass.
+    """
+    needed = _dashboard(spark, source_dir).select("customer_account_type", "total_trade_amount")
+    stored = sinks.write_and_reload(needed, _out(spark, source_dir, "work/amount_by_account"))
+    return dashboard.amount_distribution(stored)
 
 
 def approx_amount_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,11 +364,10 @@ def filtered_trades(spark: SparkSession, source_dir: str, selection: dict | None
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Filter choices read back from the published analytical results."""
-    root = _out(spark, source_dir, "results")
+    view = _view(spark, source_dir)
     names = ["volume_by_ticker", "avg_price_by_sector", "avg_amount_by_account"]
-    try:
-        published = {n: spark.read.parquet(f"{root}/{n}") for n in names}
-    except Exception:
-        publish_analytics(spark, source_dir)
-        published = {n: spark.read.parquet(f"{root}/{n}") for n in names}
-    return dashboard.filter_options(spark, *[published[n] for n in names])
+    for name in names:
+        query = analytics.ANALYTICS[name][0]
+        sinks.publish(query(view), _out(spark, source_dir, f"results/{name}"), table=name)
+    published = [spark.read.parquet(_out(spark, source_dir, f"results/{n}")) for n in names]
+    return dashboard.filter_options(spark, *published)

@@ -10,6 +10,7 @@ pushes the filters it does not need.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,13 +127,20 @@ _MAX_FITS = 16
 
 
 def fit_cleaning(raw: RawTables) -> CleaningFit:
+    """Medians and log decisions of the inputs; prices and trades are fitted concurrently."""
     key = raw.fingerprint()
     fit = _FITS.get(key)
     if fit is None:
-        filled = fill_prices(raw.prices)
-        prices = log_prices(filled.prices)
-        trades = log_trades(raw.trades)
-        fit = CleaningFit(filled.medians, prices.profiles, trades.profiles)
+
+        def fit_prices():
+            filled = fill_prices(raw.prices)
+            return filled.medians, log_prices(filled.prices).profiles
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            prices = pool.submit(fit_prices)
+            trades = pool.submit(lambda: log_trades(raw.trades).profiles)
+            medians, price_profiles = prices.result()
+            fit = CleaningFit(medians, price_profiles, trades.result())
         if len(_FITS) >= _MAX_FITS:
             _FITS.pop(next(iter(_FITS)))
         _FITS[key] = fit

@@ -133,6 +133,12 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.trigger(processingTime=interval or "30 seconds").start()
 
 
+def start_to_files(df: DataFrame, path: str, checkpoint: str):
+    """Start appending a streaming DataFrame to a checkpointed Parquet sink; process what is there, then stop."""
+    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start()
+
+
 def replay_messages(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Rows as JSON messages (seq, value), ``seq`` increasing in a reproducible order.
 
