@@ -47,16 +47,17 @@ def filter_trades(
     filter on it; null is in no list. One bound alone selects that day. Bounds
     are parsed up front, and an unparseable bound raises.
     """
-    cond = F.lit(True)
+    # Plain predicates (a null result drops the row) so Spark can push them to the scan.
+    out = df
     for values, column in ((tickers, ticker_col), (sectors, sector_col), (account_types, account_col)):
         if values and column in df.columns:
-            cond = cond & F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+            out = out.where(F.col(column).isin(list(values)))
     if start is not None or end is not None:
         lo = _as_date(start if start is not None else end)
         hi = _as_date(end if end is not None else start)
         day = F.col(date_col).cast("date")
-        cond = cond & F.coalesce(day.between(F.lit(lo), F.lit(hi)), F.lit(False))
-    return df.where(cond)
+        out = out.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
+    return out
 
 
 def amount_by_ticker(df: DataFrame) -> DataFrame:

@@ -257,3 +257,23 @@ def label_lookup(spark: SparkSession, days: DataFrame, tickers: DataFrame) -> Da
         )
         .unionByName(flags)
     )
+
+
+def vocabularies_from_lookups(label_table: DataFrame, one_hot_table: DataFrame) -> tuple[dict, dict]:
+    """Label and one-hot vocabularies read back from stored lookup tables.
+
+    ``label_table`` has (column_name, original_value, encoded_value) and
+    ``one_hot_table`` (original_column, new_columns). Label values are ordered by
+    code; indicator names lose their ``<column>_`` prefix. Both tables are small
+    and bounded before they are collected.
+    """
+    labels: dict[str, list[str]] = {}
+    for r in sorted(_bounded(label_table, "label lookup"), key=lambda r: (r["column_name"], r["encoded_value"])):
+        if r["column_name"] not in FLAG_COLUMNS:
+            labels.setdefault(r["column_name"], []).append(r["original_value"])
+    one_hot: dict[str, list[str]] = {}
+    for r in _bounded(one_hot_table, "one-hot lookup"):
+        prefix = r["original_column"] + "_"
+        names = [n for n in (r["new_columns"] or "").split(",") if n]
+        one_hot[r["original_column"]] = [n[len(prefix):] if n.startswith(prefix) else n for n in names]
+    return labels, one_hot

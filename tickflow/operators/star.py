@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.schemas import TICKERS
+from tickflow.schemas import MERGED_COLUMNS, TICKERS
 
 # Row bounds below which a dimension is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -44,6 +44,58 @@ def unpivot_prices(prices: DataFrame, tickers: list[str] = TICKERS) -> DataFrame
     )
 
 
+def project_trades(trades: DataFrame) -> DataFrame:
+    """The trade columns the merged table keeps, measures as doubles; the portfolio value is dropped."""
+    return trades.select(
+        "transaction_id",
+        "timestamp",
+        "customer_id",
+        "stock_ticker",
+        "transaction_type",
+        F.col("quantity").cast("double").alias("quantity"),
+        F.col("average_trade_size").cast("double").alias("average_trade_size"),
+    )
+
+
+def join_customer(trades: DataFrame, customers: DataFrame) -> DataFrame:
+    """Left join on customer_id, adding customer_account_type; repeated customer ids multiply rows.
+
+    The dimension grows with the business, so this is a shuffle join; adaptive
+    execution splits the partitions of customers holding many trades.
+    """
+    cust = customers.select(F.col("customer_id").alias("__cid"), F.col("account_type").alias("customer_account_type"))
+    return trades.join(cust, trades["customer_id"] == cust["__cid"], "left").drop("__cid")
+
+
+def join_date(trades: DataFrame, dates: DataFrame) -> DataFrame:
+    """Left join of the trade day to the calendar: day_name, is_weekend, is_holiday."""
+    cal = dates.select(F.col("date").alias("__date"), "day_name", "is_weekend", "is_holiday")
+    return trades.join(cal, trades["timestamp"] == cal["__date"], "left").drop("__date")
+
+
+def join_stock(trades: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Left join on the ticker: liquidity tier, sector and industry with a stock_ prefix."""
+    stk = stocks.select(
+        F.col("stock_ticker").alias("__ticker"),
+        F.col("liquidity_tier").alias("stock_liquidity_tier"),
+        F.col("sector").alias("stock_sector"),
+        F.col("industry").alias("stock_industry"),
+    )
+    return trades.join(stk, trades["stock_ticker"] == stk["__ticker"], "left").drop("__ticker")
+
+
+def join_price(trades: DataFrame, prices_long: DataFrame) -> DataFrame:
+    """Left join on the exact (day, ticker) to long-form prices; no price that day gives null."""
+    px = prices_long.select(F.col("date").alias("__pdate"), F.col("stock_ticker").alias("__pticker"), "stock_price")
+    on = (trades["timestamp"] == px["__pdate"]) & (trades["stock_ticker"] == px["__pticker"])
+    return trades.join(px, on, "left").drop("__pdate", "__pticker")
+
+
+def trade_amount(trades: DataFrame) -> DataFrame:
+    """total_trade_amount = stock_price * quantity; null if either is null."""
+    return trades.withColumn("total_trade_amount", F.col("stock_price") * F.col("quantity"))
+
+
 def integrate_trades(
     trades: DataFrame,
     customers: DataFrame,
@@ -56,59 +108,14 @@ def integrate_trades(
 
     Keys match only when exactly equal; null matches nothing. A trade without a
     match keeps one row with nulls; repeated dimension keys multiply rows.
-    ``cumulative_portfolio_value`` is dropped. Returns the 16 merged columns.
+    ``cumulative_portfolio_value`` is dropped. The calendar, stock and price
+    tables are broadcast once a row count confirms their bound, so the fact
+    table is shuffled at most once, for the customer join. Returns the 16
+    merged columns.
     """
-    t = trades.select(
-        "transaction_id",
-        "timestamp",
-        "customer_id",
-        "stock_ticker",
-        "transaction_type",
-        F.col("quantity").cast("double").alias("quantity"),
-        F.col("average_trade_size").cast("double").alias("average_trade_size"),
-    )
-    cal, stk, px = broadcast_all_bounded(
-        [
-            dates.select(F.col("date").alias("__date"), "day_name", "is_weekend", "is_holiday"),
-            stocks.select(
-                F.col("stock_ticker").alias("__ticker"),
-                F.col("liquidity_tier").alias("stock_liquidity_tier"),
-                F.col("sector").alias("stock_sector"),
-                F.col("industry").alias("stock_industry"),
-            ),
-            unpivot_prices(prices).select(
-                F.col("date").alias("__pdate"), F.col("stock_ticker").alias("__pticker"), "stock_price"
-            ),
-        ],
-        broadcast_max_rows,
-    )
-    cust = customers.select(
-        F.col("customer_id").alias("__cid"), F.col("account_type").alias("customer_account_type")
-    )
-    joined = (
-        t.join(cal, t["timestamp"] == cal["__date"], "left")
-        .join(stk, t["stock_ticker"] == stk["__ticker"], "left")
-        .join(px, (t["timestamp"] == px["__pdate"]) & (t["stock_ticker"] == px["__pticker"]), "left")
-        .join(cust, t["customer_id"] == cust["__cid"], "left")
-    )
-    return joined.select(
-        "transaction_id",
-        "timestamp",
-        "customer_id",
-        "stock_ticker",
-        "transaction_type",
-        "quantity",
-        "average_trade_size",
-        "customer_account_type",
-        "day_name",
-        "is_weekend",
-        "is_holiday",
-        "stock_liquidity_tier",
-        "stock_sector",
-        "stock_industry",
-        "stock_price",
-        (F.col("stock_price") * F.col("quantity")).alias("total_trade_amount"),
-    )
+    cal, stk, px = broadcast_all_bounded([dates, stocks, unpivot_prices(prices)], broadcast_max_rows)
+    joined = join_price(join_stock(join_date(project_trades(trades), cal), stk), px)
+    return trade_amount(join_customer(joined, customers)).select(*MERGED_COLUMNS)
 
 
 def _coverage(trades: DataFrame, keys: DataFrame, on: list[tuple[str, str]], name: str) -> DataFrame:

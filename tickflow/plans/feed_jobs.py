@@ -319,7 +319,7 @@ def adhoc_sector_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad-hoc question: trade count and total amount per sector; exported as CSV unless empty."""
     result = _ask(spark, source_dir, adhoc.SECTOR_BREAKDOWN_SQL)
     stored = sinks.write_and_reload(result, _out(spark, source_dir, "answers/sector_breakdown"))
-    sinks.export_csv(stored, _out(spark, source_dir, "exports/sector_breakdown_csv"))
+    sinks.export_csv(stored, _out(spark, source_dir, "exports/sector_breakdown"), stamp=True)
     return stored
 
 

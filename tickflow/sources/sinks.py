@@ -8,7 +8,10 @@ or an argument), and always keep a Parquet copy in the shared warehouse.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 JDBC_URL_KEY = "spark.tickflow.jdbc.url"
 JDBC_USER_KEY = "spark.tickflow.jdbc.user"
@@ -34,15 +37,18 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, skip_empty: bool = True) -> bool:
+def export_csv(df: DataFrame, path: str, skip_empty: bool = True, stamp: bool = False) -> str | None:
     """Export rows as a headed CSV folder; an empty result writes nothing when ``skip_empty``.
 
-    Returns whether a file was written.
+    With ``stamp`` the folder name gets the UTC time (``<path>_YYYYmmdd_HHMMSS``),
+    so repeated exports are kept side by side. Returns the folder written, or None.
     """
     if skip_empty and df.isEmpty():
-        return False
+        return None
+    if stamp:
+        path = f"{path}_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S}"
     df.write.mode("overwrite").option("header", True).csv(path)
-    return True
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -52,6 +58,19 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+def read_csv_projected(
+    spark: SparkSession, path: str, columns: list[str], as_text: list[str] = (), schema=None
+) -> DataFrame:
+    """Read only the named columns of a headed CSV, forcing ``as_text`` columns to strings.
+
+    With a declared schema the other columns keep their declared types; without
+    one they are inferred. Only the named columns are selected, so later stages
+    never see the rest.
+    """
+    df = read_csv(spark, path, schema)
+    return df.select(*[F.col(c).cast("string").alias(c) if c in as_text else F.col(c) for c in columns])
+
+
 def jdbc_options(spark: SparkSession, url: str | None = None) -> dict | None:
     """Connection options from the argument or the session, or None when no database is named."""
     url = url or spark.conf.get(JDBC_URL_KEY, None)
