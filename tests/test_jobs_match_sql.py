@@ -82,6 +82,7 @@ CASES = {
     "adhoc_top_customers": (FJ.adhoc_top_customers, X.ADHOC_TOP_CUSTOMERS_SQL),
     "adhoc_sector_breakdown": (FJ.adhoc_sector_breakdown, X.ADHOC_SECTOR_BREAKDOWN_SQL),
     "reconcile_counts": (FJ.reconcile_counts, X.RECONCILE_COUNTS_SQL),
+    "trade_concentration": (FJ.trade_concentration, X.TRADE_CONCENTRATION_SQL),
 }
 
 TABLES = ["trades", "dim_customer", "dim_date", "dim_stock", "daily_trade_prices", "trade_feed"]

@@ -74,3 +74,31 @@ def stage_counts(spark: SparkSession, stages: list[tuple[str, DataFrame, int]])
     counts = {r["__i"]: r["n"] for r in union.groupBy("__i").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(name, int(counts.get(i, 0)), int(ncols)) for i, (name, _, ncols) in enumerate(stages)]
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
+
+
+CONCENTRATION_SCHEMA = T.StructType(
+    [
+        T.StructField("key_column", T.StringType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("key_value", T.StringType()),
+        T.StructField("trade_count", T.LongType()),
+        T.StructField("share", T.DoubleType()),
+    ]
+)
+
+
+def concentration(df: DataFrame, key_cols: list[str], k: int = 10) -> DataFrame:
+    """The ``k`` most frequent values of each key column with their row count and share of all rows.
+
+    Counts are pre-aggregated per task before the shuffle and each column's top
+    k is a per-partition top-k, so a value holding most rows costs nothing
+    extra; only the k rows per column reach the driver. Null is a value of its
+    own; ties go to the smaller value.
+    """
+    total = df.count()
+    rows = []
+    for c in key_cols:
+        counts = df.groupBy(F.col(c).cast("string").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        top = counts.orderBy(F.desc("n"), F.asc_nulls_first("v")).limit(k).collect()
+        rows += [(c, i + 1, r["v"], int(r["n"]), r["n"] / total) for i, r in enumerate(top)]
+    return df.sparkSession.createDataFrame(rows, CONCENTRATION_SCHEMA)

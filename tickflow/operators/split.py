@@ -42,10 +42,26 @@ def row_hash(columns: list[str], seed: int) -> F.Column:
     return F.pmod(h, F.lit(2**HASH_BITS)).cast("double")
 
 
-def split_sample(df: DataFrame, fraction: float = 0.05, seed: int = 42, flag: str = "streamed") -> DataFrame:
-    """Every row of ``df`` once, plus a boolean ``flag`` set on exactly round(fraction * N) rows."""
-    columns = df.columns
-    hashed = df.withColumn("__h", row_hash(columns, seed))
+def with_row_hash(df: DataFrame, seed: int = 42, name: str = "__h") -> DataFrame:
+    """``df`` with its seeded content hash, to be stored once before splitting a large table."""
+    return df.withColumn(name, row_hash(df.columns, seed))
+
+
+def split_sample(
+    df: DataFrame, fraction: float = 0.05, seed: int = 42, flag: str = "streamed", hash_col: str | None = None
+) -> DataFrame:
+    """Every row of ``df`` once, plus a boolean ``flag`` set on exactly round(fraction * N) rows.
+
+    The search for the cut-off reads the hash several times; when ``df``
+    already carries it (``hash_col``, from ``with_row_hash``, ideally stored),
+    those passes read that one column instead of hashing every column again.
+    """
+    if hash_col is None:
+        columns = df.columns
+        hashed = df.withColumn("__h", row_hash(columns, seed))
+    else:
+        columns = [c for c in df.columns if c != hash_col]
+        hashed = df.withColumnRenamed(hash_col, "__h")
     n = hashed.count()
     m = sample_size(n, fraction)
     if m == 0:

@@ -727,6 +727,22 @@ WHERE customer_account_type IS NOT NULL
 """
 
 
+TRADE_CONCENTRATION_SQL = """
+SELECT key_column, CAST(rank AS INTEGER) AS rank, key_value, trade_count,
+       CAST(trade_count AS DOUBLE) / (SELECT count(*) FROM trades) AS share
+FROM (
+    SELECT key_column, key_value, trade_count,
+           row_number() OVER (PARTITION BY key_column ORDER BY trade_count DESC, key_value NULLS FIRST) AS rank
+    FROM (
+        SELECT 'customer_id' AS key_column, CAST(customer_id AS VARCHAR) AS key_value, count(*) AS trade_count
+        FROM trades GROUP BY customer_id
+        UNION ALL
+        SELECT 'stock_ticker', stock_ticker, count(*) FROM trades GROUP BY stock_ticker
+    )
+)
+WHERE rank <= 10
+"""
+
 EXPECTED_SQL = {
     "amount_by_tier_and_type": AMOUNT_BY_TIER_AND_TYPE_SQL,
     "volume_by_ticker": VOLUME_BY_TICKER_SQL,
@@ -791,4 +807,5 @@ EXPECTED_SQL = {
     "reconcile_counts": RECONCILE_COUNTS_SQL,
     "publish_analytics": PUBLISH_ANALYTICS_SQL,
     "filter_options": FILTER_OPTIONS_SQL,
+    "trade_concentration": TRADE_CONCENTRATION_SQL,
 }

@@ -6,7 +6,7 @@ below the session's shared warehouse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import adhoc, analytics, checks, encoding, split
@@ -64,12 +64,20 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in RAW_TABLES:
         stored = read_stored(spark, source_dir, name)
-        stats = stored.agg(F.count(F.lit(1)).alias("n"), count_nan_cells(stored).alias("nan")).first()
-        sinks.write_table(nan_as_null(stored), _out(spark, source_dir, f"typed/{name}"))
+        # Counted while the copy is written, in the same single pass.
+        seen = Observation(f"ingest_{name}")
+        observed = stored.observe(seen, F.count(F.lit(1)).alias("n"), count_nan_cells(stored).alias("nan"))
+        sinks.write_table(nan_as_null(observed), _out(spark, source_dir, f"typed/{name}"))
+        stats = seen.get
         rows.append((name, int(stats["n"]), int(stats["nan"])))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, nan_cells bigint")
 
 
+def trade_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest customers and tickers with their share of all trades: where the hot keys are."""
+    return checks.concentration(read_stored(spark, source_dir, "trades"), ["customer_id", "stock_ticker"])
+
+
 def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated transaction ids, exact repeated rows and missing tickers of the trade table."""
     return checks.key_integrity(read_stored(spark, source_dir, "trades"))
@@ -97,7 +105,8 @@ def split_for_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> DataFrame:
     """Mark the sample and store both shares in one write, partitioned by ``streamed``."""
     path = _out(spark, source_dir, "split/all")
-    sinks.write_table(split.split_sample(merged), path, partition_by=["streamed"])
+    hashed = sinks.write_and_reload(split.with_row_hash(merged), _out(spark, source_dir, "work/merged_hashed"))
+    sinks.write_table(split.split_sample(hashed, hash_col="__h"), path, partition_by=["streamed"])
     marked = spark.read.parquet(path).select(*MERGED_COLUMNS, F.col("streamed").cast("boolean").alias("streamed"))
     batch = spark.read.parquet(f"{path}/streamed=false")
     days = encoding.vocabulary_first_seen(batch, "day_name", ["timestamp", "transaction_id"])

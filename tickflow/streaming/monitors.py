@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import size_tier, sum_to_cents
+from tickflow.operators.star import broadcast_if_bounded
+
+MAX_BROADCAST_IDS = 5_000_000  # a batch's ids are broadcast below this count
 
 
 def trade_size_tiers(trades: DataFrame) -> DataFrame:
@@ -81,8 +84,13 @@ def run_per_batch(
     """Run ``step(spark, batch, batch_id, path)`` per micro-batch and store its rows in ``batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = step(batch.sparkSession, batch, batch_id, path)
-        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # The step may read the micro-batch more than once; keep it for the duration of the write.
+        batch.persist()
+        try:
+            rows = step(batch.sparkSession, batch, batch_id, path)
+            rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -104,7 +112,8 @@ def latest_step(k: int, order_col: str = "msg_offset"):
 
     def step(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
         stored = _stored_batches(spark, path)
-        candidates = batch
+        # The batch's own top-k first (a per-partition top-k), so only 2k rows are merged.
+        candidates = batch.orderBy(F.desc(order_col)).limit(k)
         if stored is not None:
             previous = stored.where(F.col("batch") < batch_id)
             last = previous.agg(F.max("batch")).first()[0]
@@ -137,7 +146,10 @@ def dedup_step(key: str = "transaction_id", order_col: str = "msg_offset"):
         first = keyed.groupBy(key).agg(F.min_by(F.struct(*columns), F.col(order_col)).alias("__r")).select("__r.*")
         stored = _stored_batches(spark, path)
         if stored is not None:
-            seen = stored.where(F.col("batch") < batch_id).select(key)
+            # Only the stored ids that occur in this batch matter: read the id column of
+            # earlier batches and keep those matching the batch's ids before the anti-join.
+            ids = broadcast_if_bounded(first.select(key), MAX_BROADCAST_IDS)
+            seen = stored.where(F.col("batch") < batch_id).select(key).join(ids, key, "left_semi")
             first = first.join(seen, key, "left_anti")
         return first.select(*columns)
 
