@@ -31,9 +31,6 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     return output_dir(spark, source_dir, name)
 
 
-_STORED_MERGED: dict[tuple, str] = {}
-
-
 def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """The merged trades written to the warehouse and read back, cutting the join lineage.
 
@@ -41,14 +38,11 @@ def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     apply_recommended_conf(spark)
     path = _out(spark, source_dir, "merged_trades")
-    key = (stages.load_raw(spark, source_dir).fingerprint(), path)
-    if _STORED_MERGED.get(key) == path:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            _STORED_MERGED.pop(key, None)
+    stored = stages.stored_if_current(spark, source_dir, path)
+    if stored is not None:
+        return stored
     stored = sinks.write_and_reload(stages.merged_trades(spark, source_dir), path)
-    _STORED_MERGED[key] = path
+    stages.remember_stored(spark, source_dir, path)
     return stored
 
 
@@ -85,8 +79,7 @@ def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def round_trip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged rows that do not survive encoding and decoding unchanged, and the decoded rows they became."""
-    apply_recommended_conf(spark)
-    merged = stages.merged_trades(spark, source_dir)
+    merged = stored_merged(spark, source_dir)
     carried = merged.withColumn("__original", F.struct(*MERGED_COLUMNS))
     decoded = encoding.decode(encoding.encode(carried))
     return checks.round_trip_differences(decoded, "__original", MERGED_COLUMNS)
@@ -339,7 +332,7 @@ def adhoc_sector_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and column counts of the raw trades, merged, encoded, streamed and final tables."""
     trades = read_stored(spark, source_dir, "trades")
-    merged = stages.merged_trades(spark, source_dir)
+    merged = stages.merged_source(spark, source_dir, _out(spark, source_dir, "merged_trades"))
     encoded = encoding.encode(merged)
     stream = consume_feed_encode(spark, source_dir)
     final = final_encoded_table(spark, source_dir).drop("source")

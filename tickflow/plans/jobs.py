@@ -24,6 +24,12 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     return output_dir(spark, source_dir, name)
 
 
+def _encoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encoded merged trades, from the stored merged table when it is current."""
+    apply_recommended_conf(spark)
+    return stages.encoded_trades(spark, source_dir, _out(spark, source_dir, "merged_trades"))
+
+
 # ---------------------------------------------------------------------------
 # Cleaning
 
@@ -142,7 +148,10 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
         trades = pool.submit(sinks.write_and_reload, cleaned.trades, _out(spark, source_dir, "cleaned_trades"))
         prices, trades = prices.result(), trades.result()
     merged = star.integrate_trades(trades, raw.customers, raw.dates, raw.stocks, prices)
-    return sinks.publish(merged, _out(spark, source_dir, "merged_trades"), table="stockanalytics")
+    path = _out(spark, source_dir, "merged_trades")
+    stored = sinks.publish(merged, path, table="stockanalytics")
+    stages.remember_stored(spark, source_dir, path)
+    return stored
 
 
 # ---------------------------------------------------------------------------
@@ -152,25 +161,25 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_with_saved_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merged trades encoded with the saved lookups, stored."""
     apply_recommended_conf(spark)
-    return sinks.write_and_reload(stages.encoded_trades(spark, source_dir), _out(spark, source_dir, "encoded_trades"))
+    return sinks.write_and_reload(_encoded(spark, source_dir), _out(spark, source_dir, "encoded_trades"))
 
 
 def analytics_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """The partly decoded relation the ten analytical queries read."""
     apply_recommended_conf(spark)
-    return encoding.analytics_view(stages.encoded_trades(spark, source_dir))
+    return encoding.analytics_view(_encoded(spark, source_dir))
 
 
 def dashboard_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """The readable columns every dashboard chart reads."""
     apply_recommended_conf(spark)
-    return encoding.dashboard_dataset(stages.encoded_trades(spark, source_dir))
+    return encoding.dashboard_dataset(_encoded(spark, source_dir))
 
 
 def prepare_visualization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encoded trades decoded back into the readable 16-column table, stored for the dashboard."""
     apply_recommended_conf(spark)
-    decoded = encoding.decode(stages.encoded_trades(spark, source_dir))
+    decoded = encoding.decode(_encoded(spark, source_dir))
     return sinks.write_and_reload(decoded, _out(spark, source_dir, "readable_trades"))
 
 
@@ -180,7 +189,7 @@ def prepare_visualization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _view(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_recommended_conf(spark)
-    return encoding.analytics_view(stages.encoded_trades(spark, source_dir))
+    return encoding.analytics_view(_encoded(spark, source_dir))
 
 
 def volume_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,12 +268,12 @@ def publish_results(spark: SparkSession, source_dir: str, view: DataFrame) -> di
 
 def _dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_recommended_conf(spark)
-    return encoding.dashboard_dataset(stages.encoded_trades(spark, source_dir))
+    return encoding.dashboard_dataset(_encoded(spark, source_dir))
 
 
 def _readable(spark: SparkSession, source_dir: str) -> DataFrame:
     apply_recommended_conf(spark)
-    return encoding.decode(stages.encoded_trades(spark, source_dir))
+    return encoding.decode(_encoded(spark, source_dir))
 
 
 def amount_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -167,9 +167,39 @@ def merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge(raw, clean(raw))
 
 
-def encoded_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+# Stored copies of the merged table by (input fingerprint, path), written in this session.
+_STORED: dict[tuple, str] = {}
+
+
+def remember_stored(spark: SparkSession, source_dir: str, path: str) -> None:
+    """Record that ``path`` holds the merged table of the current ``source_dir`` inputs."""
+    _STORED[(load_raw(spark, source_dir).fingerprint(), path)] = path
+
+
+def stored_if_current(spark: SparkSession, source_dir: str, path: str) -> DataFrame | None:
+    """The stored merged table when it was written from the current inputs, else None."""
+    key = (load_raw(spark, source_dir).fingerprint(), path)
+    if _STORED.get(key) != path:
+        return None
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        _STORED.pop(key, None)
+        return None
+
+
+def merged_source(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """The merged trades: the stored copy at ``path`` if current, else the lazy plan from the raw tables."""
+    if path is not None:
+        stored = stored_if_current(spark, source_dir, path)
+        if stored is not None:
+            return stored
+    return merged_trades(spark, source_dir)
+
+
+def encoded_trades(spark: SparkSession, source_dir: str, merged_path: str | None = None) -> DataFrame:
     """Merged trades encoded with the saved lookups."""
-    return encoding.encode(merged_trades(spark, source_dir))
+    return encoding.encode(merged_source(spark, source_dir, merged_path))
 
 
 def with_source(df: DataFrame, source: str) -> DataFrame:
