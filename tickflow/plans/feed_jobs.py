@@ -14,7 +14,7 @@ from tickflow.plans import jobs, stages
 from tickflow.schemas import MERGED_COLUMNS, RAW_TABLES
 from tickflow.session import apply_recommended_conf, output_dir
 from tickflow.sources import sinks
-from tickflow.sources.tables import count_nan_cells, nan_as_null, read_stored, table_path
+from tickflow.sources.tables import count_nan_cells, nan_as_null, read_stored, spread, table_path
 from tickflow.streaming import feed, monitors
 
 STREAM_SELECTION = {
@@ -41,7 +41,7 @@ def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = stages.stored_if_current(spark, source_dir, path)
     if stored is not None:
         return stored
-    stored = sinks.write_and_reload(stages.merged_trades(spark, source_dir), path)
+    stored = sinks.write_and_reload(spread(stages.merged_trades(spark, source_dir)), path)
     stages.remember_stored(spark, source_dir, path)
     return stored
 

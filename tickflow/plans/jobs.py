@@ -17,7 +17,7 @@ from tickflow.plans import stages
 from tickflow.schemas import BATCH_TABLES, TICKERS
 from tickflow.session import apply_recommended_conf, output_dir
 from tickflow.sources import sinks
-from tickflow.sources.tables import read_table
+from tickflow.sources.tables import read_table, spread
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -149,7 +149,7 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
         prices, trades = prices.result(), trades.result()
     merged = star.integrate_trades(trades, raw.customers, raw.dates, raw.stocks, prices)
     path = _out(spark, source_dir, "merged_trades")
-    stored = sinks.publish(merged, path, table="stockanalytics")
+    stored = sinks.publish(spread(merged), path, table="stockanalytics")
     stages.remember_stored(spark, source_dir, path)
     return stored
 
