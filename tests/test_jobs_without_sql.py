@@ -123,3 +123,18 @@ def test_daily_run_reports_each_stage(spark, odd_dir, warehouse):
     merged = stages.merged_trades(spark, odd_dir).count()
     assert counts["merged"] == (merged, 16) and counts["encoded"] == (merged, 29)
     assert counts["final"][0] == merged + counts["stream"][0]
+
+
+def test_live_monitors_refresh_their_tables(spark, odd_dir, warehouse):
+    running = FJ.start_monitors(spark, odd_dir, interval="1 second")
+    try:
+        for query in running.values():
+            query.processAllAvailable()
+    finally:
+        for query in running.values():
+            query.stop()
+    base = f"{warehouse}/{os.listdir(warehouse)[0]}/stream"
+    tiers = {r.Tier: r.Count for r in spark.read.parquet(f"{base}/monitors/trade_size_tiers").collect()}
+    assert tiers == {r.Tier: r.Count for r in FJ.stream_trade_size_tiers(spark, odd_dir).collect()}
+    live = [r.msg_offset for r in spark.read.parquet(f"{base}/live_latest").collect()]
+    assert len(live) > 0

@@ -67,3 +67,32 @@ def test_sql_batch_equals_dataframe_queries(spark):
     for name, df in by_sql.items():
         query = analytics.ANALYTICS[name][0]
         assert df.collect() == query(view).collect(), name
+
+
+def test_dashboard_filters(spark):
+    from tickflow.operators.dashboard import filter_trades
+
+    df = spark.createDataFrame(
+        [("STK001", "Energy", "Retail", "2024-01-01"), ("STK005", None, "Retail", "2024-03-31 10:00:00"),
+         ("STK001", "Energy", "Institutional", "2024-02-01"), (None, "Energy", "Retail", "2024-02-01"),
+         ("STK001", "Energy", "Retail", "not a date"), ("STK001", "Energy", "Retail", "2024-04-01")],
+        "stock_ticker string, stock_sector string, customer_account_type string, timestamp string",
+    )
+    got = filter_trades(df, ["STK001", "STK005"], [], ["Retail"], "2024-01-01", "2024-03-31").collect()
+    assert sorted(r.timestamp for r in got) == ["2024-01-01", "2024-03-31 10:00:00"]
+    one_day = filter_trades(df, start="2024-02-01").count()
+    assert one_day == 2
+    assert filter_trades(df).count() == 6
+
+
+def test_scalar_helpers(spark):
+    from tickflow.functions.columns import day_type, size_tier, truthy, weekday_from_code
+
+    df = spark.createDataFrame([("1", 1000.0), ("TRUE", 1001.0), ("x", 5000.0), ("0", 5001.0), (None, None)],
+                               "flag string, q double")
+    rows = df.select(truthy("flag").alias("t"), day_type("flag").alias("d"), size_tier("q").alias("s"),
+                     weekday_from_code("flag").alias("w")).collect()
+    assert [r.t for r in rows] == [True, True, False, False, False]
+    assert [r.d for r in rows] == ["Holiday", "Holiday", "Regular Day", "Regular Day", "Regular Day"]
+    assert [r.s for r in rows] == ["Low", "Medium", "Medium", "High", "Low"]
+    assert [r.w for r in rows] == ["Tuesday", None, None, "Monday", None]

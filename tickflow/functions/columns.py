@@ -64,8 +64,8 @@ def label_from_code(c: str | Column, vocabulary: list[str]) -> Column:
 
 
 def weekday_from_code(c: str | Column) -> Column:
-    """0..6 give Monday..Sunday; other codes give null."""
-    return F.get(F.array(*[F.lit(d) for d in ALL_DAYS]), col(c).cast("int"))
+    """0..6 give Monday..Sunday; other codes, and text that is not a number, give null."""
+    return F.get(F.array(*[F.lit(d) for d in ALL_DAYS]), col(c).try_cast("int"))
 
 
 def flag_from_code(c: str | Column, strict: bool) -> Column:
@@ -89,8 +89,8 @@ def size_tier(quantity: str | Column) -> Column:
 
 
 def day_type(is_holiday: str | Column) -> Column:
-    """'Holiday' when the flag is true, else 'Regular Day'."""
-    return F.when(F.coalesce(col(is_holiday), F.lit(False)), F.lit("Holiday")).otherwise(F.lit("Regular Day"))
+    """'Holiday' when the flag is truthy (true, 1 or 'true' in any case), else 'Regular Day'."""
+    return F.when(truthy(is_holiday), F.lit("Holiday")).otherwise(F.lit("Regular Day"))
 
 
 def exact_money(c: str | Column) -> Column:

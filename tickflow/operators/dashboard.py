@@ -55,7 +55,10 @@ def filter_trades(
     if start is not None or end is not None:
         lo = _as_date(start if start is not None else end)
         hi = _as_date(end if end is not None else start)
-        day = F.col(date_col).cast("date")
+        # A date column is compared as it is (so the range reaches the scan); text is parsed
+        # leniently and rows whose date cannot be parsed drop out.
+        is_date = isinstance(df.schema[date_col].dataType, T.DateType)
+        day = F.col(date_col) if is_date else F.to_date(F.col(date_col).try_cast("timestamp"))
         out = out.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
     return out
 

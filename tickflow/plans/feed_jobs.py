@@ -232,9 +232,38 @@ def stream_amount_by_tier_and_type(spark: SparkSession, source_dir: str) -> Data
     return _monitor(spark, source_dir, "amount_by_tier_and_type", agg)
 
 
-def stream_latest_trades(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
-    """Live monitor: the ``k`` most recently arrived streamed trades, newest first."""
-    rows = _stream_trades(spark, source_dir).select(
+def start_monitors(spark: SparkSession, source_dir: str, interval: str = MONITOR_INTERVAL) -> dict:
+    """Start the live monitors on a processing-time trigger; returns the running queries by name.
+
+    Each keeps its table below ``stream/monitors`` current: size tiers, the
+    filtered count, volume per ticker and amount per tier and type (replaced per
+    trigger), and the latest 100 trades (one folder per batch). Stop them with
+    ``query.stop()``; their checkpoints let them resume where they stopped.
+    """
+    trades = _stream_trades(spark, source_dir)
+    base = _out(spark, source_dir, "stream")
+    aggregates = {
+        "trade_size_tiers": monitors.trade_size_tiers(trades),
+        "filtered_count": monitors.filtered_count(trades, **STREAM_SELECTION),
+        "volume_by_ticker": monitors.volume_by_ticker(trades),
+        "amount_by_tier_and_type": monitors.amount_by_tier_and_type(trades),
+    }
+    running = {
+        name: monitors.run_complete(
+            agg, f"{base}/monitors/{name}", f"{base}/_checkpoints/live_{name}", available_now=False, interval=interval
+        )
+        for name, agg in aggregates.items()
+    }
+    latest = trades.select(*_latest_columns())
+    running["latest_trades"] = monitors.run_per_batch(
+        latest, f"{base}/live_latest", f"{base}/_checkpoints/live_latest", monitors.latest_step(100),
+        available_now=False, interval=interval,
+    )
+    return running
+
+
+def _latest_columns():
+    return [
         "msg_offset",
         "arrival_ts",
         "transaction_id",
@@ -244,7 +273,12 @@ def stream_latest_trades(spark: SparkSession, source_dir: str, k: int = 100) ->
         "transaction_type",
         F.col("quantity").cast("bigint").alias("quantity"),
         "total_trade_amount",
-    )
+    ]
+
+
+def stream_latest_trades(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
+    """Live monitor: the ``k`` most recently arrived streamed trades, newest first."""
+    rows = _stream_trades(spark, source_dir).select(*_latest_columns())
     base = _out(spark, source_dir, "stream")
     monitors.run_per_batch(rows, f"{base}/latest", f"{base}/_checkpoints/latest", monitors.latest_step(k))
     return monitors.read_latest(spark, f"{base}/latest", k)
