@@ -8,22 +8,23 @@ global sort or single-task limit is needed.
 
 Rows whose hash equals the cut-off are almost always one row. When several
 identical rows share it (a repeated row may be a large share of the table),
-they are numbered within salted groups after a checkpoint, and exactly the
-missing number of them is marked; which identical copies are marked cannot
-be told apart in the result.
+they are counted per content and exactly the missing number of copies is
+marked; which identical copies are marked cannot be told apart in the result.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions.quantiles import kth_smallest
 
 HASH_BITS = 53  # integers below 2**53 are exact as doubles
-TIE_SALTS = 1024
+MAX_TIED_VARIANTS = 10_000  # distinct rows that may share the cut-off hash
+COPY_CHUNK = 100_000  # copies of one tied row emitted per task
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -80,29 +81,34 @@ def split_sample(
 
 
 def _mark_ties(ties: DataFrame, columns: list[str], need: int, seed: int, flag: str) -> DataFrame:
-    """Mark exactly ``need`` of the rows sharing the cut-off hash.
-
-    Distinct contents are ordered by a second seeded hash; copies of one content
-    are spread over salted groups so no single task numbers them all.
+    """Exactly ``need`` of the rows sharing the cut-off hash marked, by counts of identical rows.
+
+    Rows sharing a 53-bit content hash are, but for a rare collision, copies of
+    one row, so only how many copies of each content are marked matters. The
+    copies are counted per content (pre-aggregated per task, so a content held
+    by a third of the table costs little), the marked number is assigned in the
+    order of a second seeded hash, and the copies are emitted again in chunks
+    spread over tasks. The result is the same on every run and retry.
     """
-    second = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in columns])
-    salted = ties.select(
-        *columns,
-        second.alias("__h2"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(TIE_SALTS)).alias("__salt"),
-        F.monotonically_increasing_id().alias("__id"),
-    ).checkpoint(eager=True)
-    groups = salted.groupBy("__h2", "__salt").agg(F.count(F.lit(1)).alias("n")).orderBy("__h2", "__salt").collect()
-    quota = {}
-    left = need
-    for g in groups:
-        take = min(left, g["n"])
-        quota[(g["__h2"], g["__salt"])] = take
+    second = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in columns]).alias("__h2")
+    variants = ties.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"), F.first(second).alias("__h2"))
+    rows = variants.limit(MAX_TIED_VARIANTS + 1).collect()
+    if len(rows) > MAX_TIED_VARIANTS:
+        raise ValueError("too many distinct rows share the cut-off hash")
+    plan, left = [], need
+    for r in sorted(rows, key=lambda r: (r["__h2"], str([r[c] for c in columns]))):
+        take = min(left, r["__n"])
         left -= take
-    quotas = ties.sparkSession.createDataFrame(
-        [(h2, salt, q) for (h2, salt), q in quota.items()], "__h2 long, __salt long, __q long"
+        values = tuple(r[c] for c in columns)
+        plan += [values + (True, take), values + (False, r["__n"] - take)]
+    schema = T.StructType(
+        [ties.schema[c] for c in columns]
+        + [T.StructField(flag, T.BooleanType(), False), T.StructField("__copies", T.LongType(), False)]
+    )
+    counted = ties.sparkSession.createDataFrame([p for p in plan if p[-1] > 0], schema)
+    chunks = counted.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / F.lit(COPY_CHUNK))))
     )
-    numbered = salted.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__h2", "__salt").orderBy("__id"))
-    ).join(F.broadcast(quotas), ["__h2", "__salt"])
-    return numbered.select(*columns, (F.col("__rn") <= F.col("__q")).alias(flag))
+    spread_out = chunks.repartition(F.col("__chunk"), *[F.col(c) for c in columns])
+    size = F.least(F.lit(COPY_CHUNK), F.col("__copies") - F.col("__chunk") * F.lit(COPY_CHUNK)).cast("int")
+    return spread_out.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), size))).select(*columns, flag)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import adhoc, analytics, checks, encoding, split
+from tickflow.operators import adhoc, checks, encoding, split
 from tickflow.plans import jobs, stages
 from tickflow.schemas import MERGED_COLUMNS, RAW_TABLES
 from tickflow.session import apply_recommended_conf, output_dir
