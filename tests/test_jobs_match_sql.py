@@ -83,6 +83,7 @@ CASES = {
     "adhoc_sector_breakdown": (FJ.adhoc_sector_breakdown, X.ADHOC_SECTOR_BREAKDOWN_SQL),
     "reconcile_counts": (FJ.reconcile_counts, X.RECONCILE_COUNTS_SQL),
     "trade_concentration": (FJ.trade_concentration, X.TRADE_CONCENTRATION_SQL),
+    "daily_price_coverage": (FJ.daily_price_coverage, X.DAILY_PRICE_COVERAGE_SQL),
 }
 
 TABLES = ["trades", "dim_customer", "dim_date", "dim_stock", "daily_trade_prices", "trade_feed"]

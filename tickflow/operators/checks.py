@@ -102,3 +102,22 @@ def concentration(df: DataFrame, key_cols: list[str], k: int = 10) -> DataFrame:
         top = counts.orderBy(F.desc("n"), F.asc_nulls_first("v")).limit(k).collect()
         rows += [(c, i + 1, r["v"], int(r["n"]), r["n"] / total) for i, r in enumerate(top)]
     return df.sparkSession.createDataFrame(rows, CONCENTRATION_SCHEMA)
+
+
+def price_coverage(prices_long: DataFrame) -> DataFrame:
+    """Per ticker and month: price rows, missing prices and their share.
+
+    Shows where the median imputation carries the trade amounts. One grouped
+    aggregation over the long price table, pre-aggregated per task.
+    """
+    month = F.trunc("date", "month").alias("month")
+    counted = prices_long.groupBy("stock_ticker", month).agg(
+        F.count(F.lit(1)).alias("price_rows"), F.count_if(F.col("stock_price").isNull()).alias("missing_prices")
+    )
+    return counted.select(
+        "stock_ticker",
+        "month",
+        F.col("price_rows").cast("bigint").alias("price_rows"),
+        F.col("missing_prices").cast("bigint").alias("missing_prices"),
+        (F.col("missing_prices") / F.col("price_rows")).cast("double").alias("missing_share"),
+    ).orderBy("stock_ticker", "month")

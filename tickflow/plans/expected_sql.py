@@ -743,6 +743,14 @@ FROM (
 WHERE rank <= 10
 """
 
+DAILY_PRICE_COVERAGE_SQL = """
+SELECT stock_ticker, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS price_rows,
+       count(*) FILTER (WHERE stock_price IS NULL OR isnan(stock_price)) AS missing_prices,
+       CAST(count(*) FILTER (WHERE stock_price IS NULL OR isnan(stock_price)) AS DOUBLE) / count(*) AS missing_share
+FROM daily_trade_prices UNPIVOT INCLUDE NULLS (stock_price FOR stock_ticker IN (COLUMNS(* EXCLUDE (date))))
+GROUP BY ALL ORDER BY stock_ticker, month
+"""
+
 EXPECTED_SQL = {
     "amount_by_tier_and_type": AMOUNT_BY_TIER_AND_TYPE_SQL,
     "volume_by_ticker": VOLUME_BY_TICKER_SQL,
@@ -808,4 +816,5 @@ EXPECTED_SQL = {
     "publish_analytics": PUBLISH_ANALYTICS_SQL,
     "filter_options": FILTER_OPTIONS_SQL,
     "trade_concentration": TRADE_CONCENTRATION_SQL,
+    "daily_price_coverage": DAILY_PRICE_COVERAGE_SQL,
 }

@@ -72,6 +72,14 @@ def trade_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.concentration(read_stored(spark, source_dir, "trades"), ["customer_id", "stock_ticker"])
 
 
+def daily_price_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ticker and month: daily price rows, missing prices and their share (before filling)."""
+    from tickflow.operators.star import unpivot_prices
+    from tickflow.sources.tables import read_table
+
+    return checks.price_coverage(unpivot_prices(read_table(spark, source_dir, "daily_trade_prices")))
+
+
 def key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated transaction ids, exact repeated rows and missing tickers of the trade table."""
     return checks.key_integrity(read_stored(spark, source_dir, "trades"))
