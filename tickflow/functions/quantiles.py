@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-DEFAULT_COLLECT_LIMIT = 100_000
+DEFAULT_COLLECT_LIMIT = 1_000_000  # values sorted in one task once a range is this small
 MAX_GROUPS = 10_000
 
 
