@@ -316,7 +316,9 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def final_encoded_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encoded history rows followed by the encoded stream rows, stored and loaded into the database."""
-    history = stages.with_source(jobs.encode_with_saved_lookups(spark, source_dir), "history")
+    apply_recommended_conf(spark)
+    merged = stages.merged_source(spark, source_dir, _out(spark, source_dir, "merged_trades"))
+    history = stages.with_source(encoding.encode(merged), "history")
     stream = stages.with_source(consume_feed_encode(spark, source_dir).drop("msg_offset"), "stream")
     final = history.unionByName(stream)
     return sinks.publish(final, _out(spark, source_dir, "final_encoded"), table="stockanalytics_encoded")
