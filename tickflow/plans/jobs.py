@@ -366,7 +366,7 @@ def filtered_trades(spark: SparkSession, source_dir: str, selection: dict | None
     sel = dict(DEFAULT_SELECTION, **(selection or {}))
     rows = dashboard.filter_trades(_dashboard(spark, source_dir), **sel)
     stored = sinks.write_and_reload(rows, _out(spark, source_dir, "filtered_trades"))
-    sinks.export_csv(stored, _out(spark, source_dir, "exports/filtered_trades_csv"), skip_empty=False)
+    sinks.export_csv(stored, _out(spark, source_dir, "exports/filtered_trades"), skip_empty=False, stamp=True)
     return stored
 
 

@@ -40,14 +40,17 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str, skip_empty: bool = True, stamp: bool = False) -> str | None:
     """Export rows as a headed CSV folder; an empty result writes nothing when ``skip_empty``.
 
-    With ``stamp`` the folder name gets the UTC time (``<path>_YYYYmmdd_HHMMSS``),
-    so repeated exports are kept side by side. Returns the folder written, or None.
+    With ``stamp`` the folder name gets the UTC time (``<path>_YYYYmmdd_HHMMSSffffff``),
+    so repeated exports are kept side by side and nothing existing is replaced;
+    without it the folder is replaced. Returns the folder written, or None.
     """
     if skip_empty and df.isEmpty():
         return None
+    mode = "overwrite"
     if stamp:
-        path = f"{path}_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S}"
-    df.write.mode("overwrite").option("header", True).csv(path)
+        path = f"{path}_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S%f}"
+        mode = "errorifexists"
+    df.write.mode(mode).option("header", True).csv(path)
     return path
 
 
