@@ -133,7 +133,7 @@ def test_live_monitors_refresh_their_tables(spark, odd_dir, warehouse):
     finally:
         for query in running.values():
             query.stop()
-    base = f"{warehouse}/{os.listdir(warehouse)[0]}/stream"
+    base = FJ._out(spark, odd_dir, "stream")
     tiers = {r.Tier: r.Count for r in spark.read.parquet(f"{base}/monitors/trade_size_tiers").collect()}
     assert tiers == {r.Tier: r.Count for r in FJ.stream_trade_size_tiers(spark, odd_dir).collect()}
     live = [r.msg_offset for r in spark.read.parquet(f"{base}/live_latest").collect()]

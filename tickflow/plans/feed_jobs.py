@@ -6,9 +6,13 @@ below the session's shared warehouse.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow import schemas
+from tickflow.functions import columns as column_functions
 from tickflow.operators import adhoc, checks, encoding, split
 from tickflow.plans import jobs, stages
 from tickflow.schemas import MERGED_COLUMNS, RAW_TABLES
@@ -28,9 +32,24 @@ MONITOR_INTERVAL = "30 seconds"
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
+    if name == "stream" or name.startswith("stream/"):
+        # Streaming sinks and checkpoints are only valid for the code that made them.
+        name = f"stream-{STREAM_CODE_VERSION}" + name[len("stream"):]
     return output_dir(spark, source_dir, name)
 
 
+def _code_version(*modules) -> str:
+    """Short digest of the source of the modules that define the stream outputs."""
+    digest = hashlib.sha1()
+    for module in modules:
+        with open(module.__file__, "rb") as f:
+            digest.update(f.read())
+    return digest.hexdigest()[:10]
+
+
+STREAM_CODE_VERSION = _code_version(feed, monitors, encoding, schemas, column_functions)
+
+
 def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     """The merged trades written to the warehouse and read back, cutting the join lineage.
 
