@@ -109,3 +109,19 @@ def test_latest_keeps_top_k_across_batches(spark, fresh_warehouse):
     assert run() == [(1, 4), (2, 3), (3, 2)]
     _write_feed(spark, topic, "part2", [(7, _message(7)), (1, _message(1))])
     assert run() == [(1, 7), (2, 4), (3, 3)]
+
+
+def test_stateful_dedup_keeps_first_delivery_across_batches_and_restarts(spark, fresh_warehouse):
+    topic = os.path.join(fresh_warehouse, "topic")
+    _write_feed(spark, topic, "part1", [(0, _message(1)), (1, _message(2)), (2, _message(1))])
+    path, ckpt = f"{fresh_warehouse}/dedup", f"{fresh_warehouse}/c"
+
+    def run():
+        rows = feed.trade_rows(feed.parse_messages(feed.read_feed_stream(spark, f"{topic}/*")))
+        monitors.run_dedup(rows, path, ckpt)
+        return sorted((r.transaction_id, r.msg_offset) for r in spark.read.parquet(path).collect())
+
+    assert run() == [(1001, 0), (1002, 1)]
+    assert run() == [(1001, 0), (1002, 1)]  # a restart with nothing new adds nothing
+    _write_feed(spark, topic, "part2", [(3, _message(2)), (4, _message(3)), (5, _message(3))])
+    assert run() == [(1001, 0), (1002, 1), (1003, 4)]

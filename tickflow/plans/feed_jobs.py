@@ -325,7 +325,7 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
         "total_trade_amount",
     )
     base = _out(spark, source_dir, "stream")
-    monitors.run_per_batch(rows, f"{base}/dedup", f"{base}/_checkpoints/dedup", monitors.dedup_step())
+    monitors.run_dedup(rows, f"{base}/dedup", f"{base}/_checkpoints/dedup")
     return spark.read.parquet(f"{base}/dedup").drop("batch")
 
 

@@ -11,8 +11,10 @@ micro-batch with ``foreachBatch``. Each batch writes its own folder
 row twice:
 
 * latest: the previous batch's top-k merged with the new rows, top-k again;
-* dedup: the batch's earliest message per transaction id, minus the ids
-  stored by earlier batches.
+* dedup: a streaming aggregation keeps each transaction id's earliest
+  message in the state store and emits an id once, in the batch that first
+  sees it (``run_dedup``); ``dedup_step`` is the stateless alternative that
+  checks the ids stored by earlier batches instead.
 """
 
 from __future__ import annotations
@@ -137,6 +139,59 @@ def read_latest(spark: SparkSession, path: str, k: int, order_col: str = "msg_of
     ).orderBy("position")
 
 
+def first_deliveries(stream: DataFrame, key: str = "transaction_id", order_col: str = "msg_offset") -> DataFrame:
+    """Per key, its earliest message and the micro-batch times it was first and last seen.
+
+    A streaming aggregation: the state store keeps one row per key, so
+    redeliveries are recognised without reading any stored table. In update
+    mode each micro-batch emits the keys it touched; a key is new exactly when
+    it was first and last seen in this micro-batch (the batch timestamp is fixed
+    per batch and kept in the offset log, so a retried batch sees the same one;
+    consecutive batches start at least a millisecond apart). For many keys use
+    the RocksDB state store provider.
+    """
+    columns = stream.columns
+    return (
+        stream.where(F.col(key).isNotNull())
+        .withColumn("__seen", F.current_timestamp())
+        .groupBy(key)
+        .agg(
+            F.min_by(F.struct(*columns), F.col(order_col)).alias("__first"),
+            F.min("__seen").alias("__first_seen"),
+            F.max("__seen").alias("__last_seen"),
+        )
+    )
+
+
+def run_dedup(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    key: str = "transaction_id",
+    order_col: str = "msg_offset",
+    available_now: bool = True,
+    interval: str = "30 seconds",
+):
+    """Append each key's first delivery to ``path`` once, one folder per micro-batch (replaced on retry)."""
+    columns = stream.columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("__first_seen") == F.col("__last_seen")).select("__first.*").select(*columns)
+        new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    writer = (
+        first_deliveries(stream, key, order_col)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=interval).start()
+
+
 def dedup_step(key: str = "transaction_id", order_col: str = "msg_offset"):
     """Per-batch step keeping each key's earliest message, unless an earlier batch stored the key."""
 
