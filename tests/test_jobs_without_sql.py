@@ -138,3 +138,13 @@ def test_live_monitors_refresh_their_tables(spark, odd_dir, warehouse):
     assert tiers == {r.Tier: r.Count for r in FJ.stream_trade_size_tiers(spark, odd_dir).collect()}
     live = [r.msg_offset for r in spark.read.parquet(f"{base}/live_latest").collect()]
     assert len(live) > 0
+
+
+def test_merged_table_is_the_same_when_nothing_is_broadcast(spark, odd_dir, warehouse):
+    from tickflow.operators import star
+
+    raw = stages.load_raw(spark, odd_dir)
+    cleaned = stages.clean(raw)
+    shuffled = star.integrate_trades(cleaned.trades, raw.customers, raw.dates, raw.stocks, cleaned.prices,
+                                     broadcast_max_rows=0)
+    assert _multiset_equal(shuffled, stages.merged_trades(spark, odd_dir))

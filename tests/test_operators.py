@@ -96,3 +96,23 @@ def test_scalar_helpers(spark):
     assert [r.d for r in rows] == ["Holiday", "Holiday", "Regular Day", "Regular Day", "Regular Day"]
     assert [r.s for r in rows] == ["Low", "Medium", "Medium", "High", "Low"]
     assert [r.w for r in rows] == ["Tuesday", None, None, "Monday", None]
+
+
+def test_salted_customer_join_equals_plain_join(spark):
+    # A made-up customer 1 holds most trades, so it is salted.
+    trades = spark.createDataFrame(
+        [(i, dt.date(2024, 1, 2), 1 if i % 4 else (i % 7) + 2, "STK001", "BUY", float(i), 1.0) for i in range(400)]
+        + [(999, dt.date(2024, 1, 2), None, "STK001", "BUY", 1.0, 1.0)] * 3,
+        "transaction_id long, timestamp date, customer_id long, stock_ticker string, transaction_type string, "
+        "quantity double, average_trade_size double",
+    )
+    customers = spark.createDataFrame(
+        [(1, "Retail"), (1, "Institutional"), (2, "Retail"), (3, None)], "customer_id long, account_type string"
+    )
+    hot = star.hot_keys(trades, "customer_id", share=0.5)
+    assert hot == [1]
+    plain = star.join_customer(trades, customers)
+    salted = star.join_customer(trades, customers, hot=hot, salts=8)
+    assert salted.columns == plain.columns
+    assert salted.count() == plain.count() == 300 * 2 + 100 + 3
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tickflow.operators import analytics, dashboard, encoding
+from tickflow.operators import analytics, dashboard, encoding, star
 from tickflow.plans import stages
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -27,14 +27,23 @@ def no_auto_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_merged_plan_broadcasts_bounded_dimensions_and_shuffles_only_for_customers(spark, source, no_auto_broadcast):
+def test_merged_plan_broadcasts_bounded_dimensions(spark, source, no_auto_broadcast):
     plan = _plan(stages.merged_trades(spark, source))
-    assert plan.count("BroadcastHashJoin") == 3
-    assert plan.count("SortMergeJoin") == 1 and "hashpartitioning(customer_id" in plan
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
     assert "Window" not in plan
 
 
+def test_unbounded_customers_are_joined_by_shuffle_with_hot_customers_salted(spark, source, no_auto_broadcast):
+    raw = stages.load_raw(spark, source)
+    cleaned = stages.clean(raw)
+    merged = star.integrate_trades(cleaned.trades, raw.customers, raw.dates, raw.stocks, cleaned.prices,
+                                   broadcast_max_rows=0)
+    plan = _plan(merged)
+    assert "SortMergeJoin" in plan and "hashpartitioning(customer_id" in plan and "__salt" in plan
+    assert "BroadcastHashJoin" not in plan
+
+
 def test_analytics_plans_are_native(spark, source):
     view = encoding.analytics_view(encoding.encode(stages.merged_trades(spark, source)))
     for name, result in analytics.run_analytics(view).items():

@@ -16,6 +16,10 @@ from tickflow.schemas import MERGED_COLUMNS, TICKERS
 
 # Row bounds below which a dimension is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+# Customers holding at least this share of trades are salted in a shuffle join.
+HOT_KEY_SHARE = 0.01
+HOT_KEY_LIMIT = 100
+SALTS = 64
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -57,14 +61,39 @@ def project_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def join_customer(trades: DataFrame, customers: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = HOT_KEY_LIMIT) -> list:
+    """Non-null values of ``key`` holding at least ``share`` of the rows, busiest first, at most ``limit``.
+
+    One aggregation pre-aggregated per task; only the few hot values are collected.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.count()
+    threshold = max(1, int(share * total))
+    hot = counts.where(F.col("__n") >= threshold).orderBy(F.desc("__n"), F.asc(key)).limit(limit).collect()
+    return [r[key] for r in hot]
+
+
+def join_customer(trades: DataFrame, customers: DataFrame, hot: list | None = None, salts: int = SALTS) -> DataFrame:
     """Left join on customer_id, adding customer_account_type; repeated customer ids multiply rows.
 
-    The dimension grows with the business, so this is a shuffle join; adaptive
-    execution splits the partitions of customers holding many trades.
+    ``customers`` may be marked for broadcast by the caller. Otherwise this is a
+    shuffle join on customer_id; the ``hot`` customers then get a salt: their
+    trade rows are spread over ``salts`` values by a hash of the row (the same
+    on every retry) and only their dimension rows are repeated once per salt,
+    so no single task receives all trades of a busy customer.
     """
     cust = customers.select(F.col("customer_id").alias("__cid"), F.col("account_type").alias("customer_account_type"))
-    return trades.join(cust, trades["customer_id"] == cust["__cid"], "left").drop("__cid")
+    if not hot:
+        return trades.join(cust, trades["customer_id"] == cust["__cid"], "left").drop("__cid")
+    is_hot = F.col("customer_id").isin(hot)
+    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in trades.columns]), F.lit(salts))
+    salted = trades.withColumn("__salt", F.when(is_hot, row_salt).otherwise(F.lit(0)).cast("long"))
+    all_salts = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    repeated = cust.withColumn(
+        "__csalt", F.explode(F.when(F.col("__cid").isin(hot), all_salts).otherwise(F.array(F.lit(0).cast("long"))))
+    )
+    on = (salted["customer_id"] == repeated["__cid"]) & (salted["__salt"] == repeated["__csalt"])
+    return salted.join(repeated, on, "left").drop("__cid", "__salt", "__csalt")
 
 
 def join_date(trades: DataFrame, dates: DataFrame) -> DataFrame:
@@ -109,13 +138,16 @@ def integrate_trades(
     Keys match only when exactly equal; null matches nothing. A trade without a
     match keeps one row with nulls; repeated dimension keys multiply rows.
     ``cumulative_portfolio_value`` is dropped. The calendar, stock and price
-    tables are broadcast once a row count confirms their bound, so the fact
-    table is shuffled at most once, for the customer join. Returns the 16
-    merged columns.
+    tables, and the customer columns used, are broadcast once a row count
+    confirms their bound, so the fact table is shuffled at most once, for the
+    customer join when the customers are too many; busy customers are then
+    salted. Returns the 16 merged columns.
     """
-    cal, stk, px = broadcast_all_bounded([dates, stocks, unpivot_prices(prices)], broadcast_max_rows)
+    cust = customers.select("customer_id", "account_type")
+    cal, stk, px, cust_b = broadcast_all_bounded([dates, stocks, unpivot_prices(prices), cust], broadcast_max_rows)
     joined = join_price(join_stock(join_date(project_trades(trades), cal), stk), px)
-    return trade_amount(join_customer(joined, customers)).select(*MERGED_COLUMNS)
+    hot = None if cust_b is not cust else hot_keys(trades, "customer_id")
+    return trade_amount(join_customer(joined, cust_b, hot)).select(*MERGED_COLUMNS)
 
 
 def _coverage(trades: DataFrame, keys: DataFrame, on: list[tuple[str, str]], name: str) -> DataFrame:
