@@ -37,3 +37,13 @@ def test_split_with_many_identical_rows_at_the_cut(spark):
     assert marked.where("streamed").count() == 200
     counts = marked.groupBy("id", "tag", "x").agg(F.count(F.lit(1)).alias("n")).where("id = 999").first()
     assert counts.n == 200
+
+
+def test_replicate_spreads_large_counts(spark):
+    from tickflow.operators.rows import replicate
+
+    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 1), ("d", -2)], "k string, n long")
+    out = replicate(df, "n", chunk=7)
+    assert out.columns == ["k"]
+    counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 25, "c": 1}

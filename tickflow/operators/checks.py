@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.operators.rows import replicate
+
 
 def key_integrity(trades: DataFrame, id_col: str = "transaction_id", ticker_col: str = "stock_ticker") -> DataFrame:
     """One row: total rows, distinct and repeated ids, exact repeated rows, null tickers.
@@ -48,8 +50,8 @@ def round_trip_differences(
     signed = rows.select(F.explode(pair).alias("__p")).select("__p.*")
     surplus = signed.groupBy(*columns).agg(F.sum("__s").alias("__n")).where(F.col("__n") != 0)
     side = F.when(F.col("__n") > 0, F.lit(left)).otherwise(F.lit(right))
-    expanded = surplus.withColumn("__k", F.explode(F.sequence(F.lit(1), F.abs(F.col("__n")))))
-    return expanded.select(side.alias("side"), *columns)
+    counted = surplus.select(side.alias("side"), *columns, F.abs(F.col("__n")).alias("__copies"))
+    return replicate(counted, "__copies")
 
 
 COUNTS_SCHEMA = T.StructType(

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.quantiles import kth_smallest
+from tickflow.operators.rows import COPY_CHUNK, replicate
 
 HASH_BITS = 53  # integers below 2**53 are exact as doubles
 MAX_TIED_VARIANTS = 10_000  # distinct rows that may share the cut-off hash
-COPY_CHUNK = 100_000  # copies of one tied row emitted per task
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -106,9 +106,4 @@ def _mark_ties(ties: DataFrame, columns: list[str], need: int, seed: int, flag:
         + [T.StructField(flag, T.BooleanType(), False), T.StructField("__copies", T.LongType(), False)]
     )
     counted = ties.sparkSession.createDataFrame([p for p in plan if p[-1] > 0], schema)
-    chunks = counted.withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / F.lit(COPY_CHUNK))))
-    )
-    spread_out = chunks.repartition(F.col("__chunk"), *[F.col(c) for c in columns])
-    size = F.least(F.lit(COPY_CHUNK), F.col("__copies") - F.col("__chunk") * F.lit(COPY_CHUNK)).cast("int")
-    return spread_out.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), size))).select(*columns, flag)
+    return replicate(counted, "__copies", COPY_CHUNK)
