@@ -116,3 +116,31 @@ def test_salted_customer_join_equals_plain_join(spark):
     assert salted.columns == plain.columns
     assert salted.count() == plain.count() == 300 * 2 + 100 + 3
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_analytics_boundaries(spark):
+    rows = [(1, i, "BUY", 1, 1.0) for i in range(10)] + [(2, 100 + i, "SELL", 0, 2.0) for i in range(11)]
+    rows += [(None, 500, None, -1, None), (3, None, "BUY", 1, None)]
+    view = spark.createDataFrame(
+        rows, "customer_id long, transaction_id long, transaction_type string, is_weekend int, quantity double"
+    ).withColumn("stock_sector", F.lit("Energy"))
+    active = {r.customer_id: r.transaction_count for r in analytics.active_customers(view).collect()}
+    assert active == {2: 11}
+    weekend = {r.transaction_type: r["count"] for r in analytics.weekend_buy_sell(view).collect()}
+    assert weekend == {"BUY": 11}
+    volume = analytics.weekend_volume_by_sector(view).collect()
+    assert [(r.stock_sector, r.total_volume) for r in volume] == [("Energy", 10.0)]
+
+
+def test_indicator_names_survive_a_write(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("Oil & Gas",), (None,)], "stock_industry string")
+    one_hot = {"stock_industry": ["Asset Management", "Oil & Gas"]}
+    encoded = df.select(*[
+        F.coalesce(F.col("stock_industry") == v, F.lit(False)).alias(encoding.indicator_name("stock_industry", v))
+        for v in one_hot["stock_industry"]
+    ])
+    encoded.write.mode("overwrite").parquet(folder + "/t")
+    back = spark.read.parquet(folder + "/t")
+    assert back.columns == ["stock_industry_Asset_Management", "stock_industry_Oil_and_Gas"]
+    assert sorted(tuple(r) for r in back.collect()) == [(False, False), (False, True)]
