@@ -10,6 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow import schemas
 from tickflow.functions import columns as column_functions
@@ -127,8 +128,8 @@ def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> Da
     path = _out(spark, source_dir, "split/all")
     hashed = sinks.write_and_reload(split.with_row_hash(merged), _out(spark, source_dir, "work/merged_hashed"))
     sinks.write_table(split.split_sample(hashed, hash_col="__h"), path, partition_by=["streamed"])
-    marked = spark.read.parquet(path).select(*MERGED_COLUMNS, F.col("streamed").cast("boolean").alias("streamed"))
-    batch = spark.read.parquet(f"{path}/streamed=false")
+    marked = _read_split(spark, source_dir)
+    batch = marked.where(~F.col("streamed")).drop("streamed")
     days = encoding.vocabulary_first_seen(batch, "day_name", ["timestamp", "transaction_id"])
     tickers = encoding.vocabulary_sorted(batch, "stock_ticker")
     sinks.write_table(days, _out(spark, source_dir, "lookups/day_names"))
@@ -136,6 +137,15 @@ def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> Da
     return marked
 
 
+SPLIT_SCHEMA = T.StructType(schemas.MERGED.fields + [T.StructField("streamed", T.BooleanType())])
+
+
+def _read_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored split, typed by its declared schema (also when a share is empty); filters on
+    ``streamed`` prune to that share's folder."""
+    return spark.read.schema(SPLIT_SCHEMA).parquet(_out(spark, source_dir, "split/all"))
+
+
 def vocab_first_seen_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct day names of the merged rows in order of first appearance."""
     vocab = encoding.vocabulary_first_seen(stored_merged(spark, source_dir), "day_name", ["timestamp", "transaction_id"])
@@ -173,7 +183,7 @@ def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    batch = spark.read.parquet(_out(spark, source_dir, "split/all/streamed=false"))
+    batch = _read_split(spark, source_dir).where(~F.col("streamed")).drop("streamed")
     days = spark.read.parquet(_out(spark, source_dir, "lookups/day_names"))
     tickers = spark.read.parquet(_out(spark, source_dir, "lookups/tickers"))
     sinks.write_table(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
@@ -188,7 +198,7 @@ def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_streamed_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    streamed = spark.read.parquet(_out(spark, source_dir, "split/all/streamed=true")).select(*MERGED_COLUMNS)
+    streamed = _read_split(spark, source_dir).where(F.col("streamed")).select(*MERGED_COLUMNS)
     topic = _out(spark, source_dir, "replay_topic")
     feed.publish_replay(feed.replay_messages(streamed), path=topic)
     return spark.read.parquet(topic)
