@@ -220,21 +220,23 @@ def consume_feed_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the feed: drop markers, quarantine bad messages, append encoded trades to the stream history."""
     parsed = _parsed_feed(spark, source_dir)
     base = _out(spark, source_dir, "stream")
+    encoded = feed.encode_messages(parsed)
     queries = [
         feed.start_to_files(feed.quarantine(parsed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine"),
-        feed.start_to_files(feed.encode_messages(parsed), f"{base}/encoded", f"{base}/_checkpoints/encoded"),
+        feed.start_to_files(encoded, f"{base}/encoded", f"{base}/_checkpoints/encoded"),
     ]
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(f"{base}/encoded")
+    return sinks.read_or_empty(spark, f"{base}/encoded", encoded.schema)
 
 
 def feed_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined feed messages: neither an end marker nor a complete JSON object."""
     parsed = _parsed_feed(spark, source_dir)
     base = _out(spark, source_dir, "stream")
-    feed.run_to_files(feed.quarantine(parsed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    bad = feed.quarantine(parsed)
+    feed.run_to_files(bad, f"{base}/quarantine", f"{base}/_checkpoints/quarantine")
+    return sinks.read_or_empty(spark, f"{base}/quarantine", bad.schema)
 
 
 def _stream_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,7 +246,7 @@ def _stream_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def _monitor(spark: SparkSession, source_dir: str, name: str, aggregate: DataFrame) -> DataFrame:
     base = _out(spark, source_dir, "stream")
     monitors.run_complete(aggregate, f"{base}/monitors/{name}", f"{base}/_checkpoints/{name}")
-    return spark.read.parquet(f"{base}/monitors/{name}")
+    return sinks.read_or_empty(spark, f"{base}/monitors/{name}", aggregate.schema)
 
 
 def stream_trade_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,7 +257,11 @@ def stream_trade_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_filtered_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live monitor: running count of streamed trades matching the dashboard selection."""
     agg = monitors.filtered_count(_stream_trades(spark, source_dir), **STREAM_SELECTION)
-    return _monitor(spark, source_dir, "filtered_count", agg)
+    counted = _monitor(spark, source_dir, "filtered_count", agg)
+    # Before any message has arrived the running count is 0.
+    return counted.unionByName(spark.createDataFrame([(0,)], "row_count long")).agg(
+        F.max("row_count").alias("row_count")
+    )
 
 
 def stream_volume_by_ticker(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,7 +324,11 @@ def stream_latest_trades(spark: SparkSession, source_dir: str, k: int = 100) ->
     rows = _stream_trades(spark, source_dir).select(*_latest_columns())
     base = _out(spark, source_dir, "stream")
     monitors.run_per_batch(rows, f"{base}/latest", f"{base}/_checkpoints/latest", monitors.latest_step(k))
-    return monitors.read_latest(spark, f"{base}/latest", k)
+    latest = monitors.read_latest(spark, f"{base}/latest", k)
+    if latest is None:
+        schema = T.StructType([T.StructField("position", T.IntegerType())] + rows.schema.fields)
+        return spark.createDataFrame([], schema)
+    return latest
 
 
 def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,7 +346,8 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     base = _out(spark, source_dir, "stream")
     monitors.run_dedup(rows, f"{base}/dedup", f"{base}/_checkpoints/dedup")
-    return spark.read.parquet(f"{base}/dedup").drop("batch")
+    schema = T.StructType(rows.schema.fields + [T.StructField("batch", T.LongType())])
+    return sinks.read_or_empty(spark, f"{base}/dedup", schema).drop("batch")
 
 
 # ---------------------------------------------------------------------------

@@ -126,11 +126,13 @@ def latest_step(k: int, order_col: str = "msg_offset"):
     return step
 
 
-def read_latest(spark: SparkSession, path: str, k: int, order_col: str = "msg_offset") -> DataFrame:
-    """The newest stored top-k, numbered from 1 for the largest ``order_col``."""
+def read_latest(spark: SparkSession, path: str, k: int, order_col: str = "msg_offset") -> DataFrame | None:
+    """The newest stored top-k, numbered from 1 for the largest ``order_col``; None before the first batch."""
     from pyspark.sql import Window
 
-    stored = spark.read.parquet(path)
+    stored = _stored_batches(spark, path)
+    if stored is None:
+        return None
     last = stored.agg(F.max("batch")).first()[0]
     top = stored.where(F.col("batch") == last).drop("batch").orderBy(F.desc(order_col)).limit(k)
     return top.select(
