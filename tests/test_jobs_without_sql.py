@@ -148,3 +148,28 @@ def test_merged_table_is_the_same_when_nothing_is_broadcast(spark, odd_dir, ware
     shuffled = star.integrate_trades(cleaned.trades, raw.customers, raw.dates, raw.stocks, cleaned.prices,
                                      broadcast_max_rows=0)
     assert _multiset_equal(shuffled, stages.merged_trades(spark, odd_dir))
+
+
+@pytest.mark.parametrize("feed_filter", ["false", "value LIKE '{%}'"], ids=["empty_feed", "clean_feed"])
+def test_stream_jobs_with_empty_or_clean_feed(spark, data_dir, feed_filter):
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    small = os.path.join(data_dir, "sf0.001")
+    for table in ["trades", "dim_customer", "dim_date", "dim_stock", "daily_trade_prices", "trade_feed"]:
+        df = spark.read.parquet(f"{small}/{table}.parquet")
+        if table == "trade_feed":
+            df = df.where(feed_filter).where(F.col("value").endswith("}"))
+        df.write.parquet(f"{source}/{table}.parquet")
+    previous = spark.conf.get("spark.tickflow.warehouse", None)
+    spark.conf.set("spark.tickflow.warehouse", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    try:
+        messages = spark.read.parquet(f"{source}/trade_feed.parquet").count()
+        assert FJ.consume_feed_encode(spark, source).count() == messages
+        assert FJ.feed_parse_errors(spark, source).count() == 0
+        assert FJ.stream_dedup_trades(spark, source).count() <= messages
+        assert FJ.stream_filtered_count(spark, source).count() == 1
+        assert FJ.stream_latest_trades(spark, source).count() == min(100, messages)
+    finally:
+        if previous:
+            spark.conf.set("spark.tickflow.warehouse", previous)
+        else:
+            spark.conf.unset("spark.tickflow.warehouse")
