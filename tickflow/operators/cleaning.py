@@ -57,15 +57,24 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def fit_medians(df: DataFrame, columns: list[str], exact: bool = True) -> list[tuple[str, float | None]]:
     """Median of each column holding a null, as (column, median); None for an all-null column."""
+    return fit_medians_counted(df, columns, exact)[0]
+
+
+def fit_medians_counted(
+    df: DataFrame, columns: list[str], exact: bool = True
+) -> tuple[list[tuple[str, float | None]], dict[str, int]]:
+    """``fit_medians`` plus each column's non-null count after filling (all rows once a median exists)."""
     rows, counts = value_counts(df, columns)
     holding = [c for c in columns if counts[c] < rows]
     if not holding:
-        return []
+        return [], counts
     if exact:
         stats = exact_percentiles(df, holding, [0.5], counts={c: counts[c] for c in holding})
     else:
         stats = approx_percentiles(df, holding, [0.5])
-    return [(c, stats[c][0]) for c in holding]
+    medians = [(c, stats[c][0]) for c in holding]
+    filled = {c: (rows if m is not None else counts[c]) for c, m in medians}
+    return medians, {c: filled.get(c, counts[c]) for c in columns}
 
 
 MEDIANS_SCHEMA = T.StructType(
@@ -134,15 +143,19 @@ def _fences(q1: float | None, q3: float | None) -> tuple[float | None, float | N
     return q1 - FENCE * iqr, q3 + FENCE * iqr
 
 
-def iqr_profile(df: DataFrame, columns: list[str], table_name: str, exact: bool = True) -> list[ColumnProfile]:
+def iqr_profile(
+    df: DataFrame, columns: list[str], table_name: str, exact: bool = True, counts: dict[str, int] | None = None
+) -> list[ColumnProfile]:
     """Quartiles, fences, outlier count and zero test of each column.
 
     Quartiles are exact (or approximate with ``exact=False``); the outlier
     count is always exact for the fences reported, and its denominator counts
-    every row, nulls included.
+    every row, nulls included. ``counts`` may give the columns' non-null counts
+    when already known, saving one pass.
     """
     if exact:
-        _, counts = value_counts(df, columns)
+        if counts is None:
+            _, counts = value_counts(df, columns)
         quartiles = exact_percentiles(df, columns, [0.25, 0.75], counts=counts)
     else:
         quartiles = approx_percentiles(df, columns, [0.25, 0.75])

@@ -70,12 +70,13 @@ def load_raw(spark: SparkSession, source_dir: str) -> RawTables:
 class FilledPrices:
     medians: list[tuple[str, float | None]]
     prices: DataFrame
+    counts: dict[str, int] | None = None  # non-null values per ticker column after filling
 
 
 def fill_prices(prices: DataFrame, exact: bool = True) -> FilledPrices:
     """Fill each ticker column holding a null with its median."""
-    medians = cleaning.fit_medians(prices, TICKERS, exact=exact)
-    return FilledPrices(medians, cleaning.impute(prices, medians))
+    medians, counts = cleaning.fit_medians_counted(prices, TICKERS, exact=exact)
+    return FilledPrices(medians, cleaning.impute(prices, medians), counts)
 
 
 @dataclass
@@ -84,9 +85,9 @@ class LoggedTable:
     table: DataFrame
 
 
-def log_prices(filled: DataFrame) -> LoggedTable:
+def log_prices(filled: DataFrame, counts: dict[str, int] | None = None) -> LoggedTable:
     """Apply the ten-percent IQR log rule to every ticker column of the filled prices."""
-    profiles = cleaning.iqr_profile(filled, TICKERS, "daily_trade_prices")
+    profiles = cleaning.iqr_profile(filled, TICKERS, "daily_trade_prices", counts=counts)
     return LoggedTable(profiles, cleaning.apply_log_rule(filled, profiles))
 
 
@@ -134,7 +135,7 @@ def fit_cleaning(raw: RawTables) -> CleaningFit:
 
         def fit_prices():
             filled = fill_prices(raw.prices)
-            return filled.medians, log_prices(filled.prices).profiles
+            return filled.medians, log_prices(filled.prices, filled.counts).profiles
 
         with ThreadPoolExecutor(max_workers=2) as pool:
             prices = pool.submit(fit_prices)
