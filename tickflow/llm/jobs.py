@@ -7,7 +7,7 @@ two systems can be compared without moving texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontamination, language, lines, pii, quality, secrets, sharding
+from tickflow.llm import decontamination, language, lines, neardup, packing, pii, quality, secrets, sharding
 from tickflow.llm.common import hex_digest, new_path
 
 SHARDS = 24
@@ -114,3 +114,13 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         hex_digest(span_strings(base)).alias("base_sha256"),
         F.concat_ws(",", span_strings(everything)).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each group to keep."""
+    return neardup.near_duplicates(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences, one row for each piece."""
+    return packing.pack_documents(read(spark, folder, "documents"))

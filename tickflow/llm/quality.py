@@ -30,7 +30,7 @@ REACH = 3.0
 OUTER = 0.9
 
 #: ... and at least this far from it, so that a group of near-identical texts doesn't reject small differences.
-SLACK = {"word_length": 2.0, "symbol_share": 0.05, "dup_lines_per_word": 0.05, "repeat_share": 0.1}
+SLACK = {"word_length": 2.0, "symbol_share": 0.05, "dup_lines_per_word": 0.05, "repeat_share": 0.35}
 
 _SYMBOLS = b"#*$%&|<>"
 
