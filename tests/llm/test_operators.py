@@ -1,0 +1,235 @@
+"""Corpus operators against plain readings of the same rules, on small odd rows."""
+
+import math
+import zlib
+from collections import Counter, defaultdict
+
+import plain
+import pytest
+from plain import prose
+
+from tickflow.llm import chat, decontamination, language, lines, neardup, packing, pii, quality, secrets, sharding
+
+
+def texts_of(docs):
+    return {row["doc_id"]: row["text"] for row in docs.collect()}
+
+
+def spans(found):
+    return [(x["kind"], x["start"], x["end"]) for x in found]
+
+
+@pytest.mark.parametrize("pass_bytes", [10, 1 << 20])
+def test_benchmark_text(spark, docs, pass_bytes):
+    texts = texts_of(docs)
+    passage = " ".join(texts[5].split()[20:50])
+    items = [(1, passage), (2, "Two, words!"), (3, ""), (4, None), (5, prose(77, 40)), (1, passage), (6, "c a b")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_text(docs, benchmark, pass_bytes=pass_bytes).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        want = plain.benchmark_hits(row["text"], items)
+        assert (row["n_words"], row["n_hit"], row["items"]) == want
+        assert row["contaminated"] == (want[1] > 0 and 20 * want[1] >= want[0])
+    clean = decontamination.drop_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert {r["doc_id"] for r in clean.collect()} == {r["doc_id"] for r in found if not r["contaminated"]}
+    assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+def test_quality(docs, no_docs):
+    judged = quality.judge_quality(docs, min_group=3).collect()
+    assert len(judged) == docs.count()
+    for row in judged:
+        want = plain.quality_counts(row["text"])
+        assert tuple(row[c] for c in quality.COUNTS) == want
+        assert row["base_failed"] == (want[0] < 50 or 100 * want[4] > 50 * want[0])
+        assert not (row["base_failed"] and row["kept"])
+    assert quality.judge_quality(no_docs).count() == 0
+    assert quality.keep_good(docs).columns == docs.columns
+
+
+def test_quality_limits_follow_the_group(spark):
+    """A share of symbols that is usual in one source is an outlier in another."""
+    code = [(i, " ".join(f"{w} <" for w in prose(i, 80).split()), "en", "code") for i in range(60)]
+    news = [(100 + i, prose(i, 160), "en", "news") for i in range(60)]
+    odd = [(999, code[0][1], "en", "news")]
+    table = spark.createDataFrame(code + news + odd, "doc_id bigint, text string, lang string, source string")
+    kept = {r["doc_id"] for r in quality.judge_quality(table, min_group=20).where("kept").collect()}
+    assert kept == {r[0] for r in code + news}
+
+
+def test_secrets(docs, no_docs):
+    for row in secrets.scan_secrets(docs).collect():
+        assert spans(row["secrets"]) == plain.secrets(row["text"])
+    assert secrets.scan_secrets(no_docs).count() == 0
+    shown = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert "AKIA" not in shown[11] and shown[0] is None and shown[5] == texts_of(docs)[5]
+
+
+def test_checksum_of_tokens(spark):
+    """Made-up tokens: one with the right checksum, one with a wrong digit."""
+    digits, value, body = "", zlib.crc32(b"a1B2" * 7 + b"xy"), "a1B2" * 7 + "xy"
+    for _ in range(6):
+        value, d = divmod(value, 62)
+        digits = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"[d] + digits
+    right, wrong = f"ghp_{body}{digits}", f"ghp_{'z' + body[1:]}{digits}"
+    table = spark.createDataFrame([(f"é {right} and {wrong}",)], "text string")
+    assert spans(secrets.scan_secrets(table).first()["secrets"]) == [("checked", 2, 2 + len(right))]
+
+
+def test_personal_data(docs, no_docs):
+    for row in pii.find_personal_data(docs).collect():
+        want = plain.personal(row["text"])
+        assert spans(row["personal"]["base"]) == want
+        assert not {(s, e) for _, s, e in spans(row["personal"]["added"])} & {(s, e) for _, s, e in want}
+    assert pii.find_personal_data(no_docs).count() == 0
+
+
+def test_model_finds_numbers_without_country_code(spark):
+    """Invented numbers in forms that the model wasn't trained on; versions, dates and keys are left alone."""
+    good = "please phone (617) 555-0188 before noon"
+    rows = [(good,), ("see version 3.1. of 2021-04-05 or password=135299847ac0e0f0dc",)]
+    table = spark.createDataFrame(rows, "text string")
+    found = {r["text"]: spans(r["personal"]["added"]) for r in pii.find_personal_data(table).collect()}
+    assert [good[s:e] for _, s, e in found[good]] == ["(617) 555-0188"]
+    assert found[rows[1][0]] == []
+
+
+def test_random_field_learns_its_table():
+    model = pii.RandomField(pii.labelled_runs())
+    assert all(list(model.decode([run])[0]) == labels for run, labels in pii.labelled_runs())
+
+
+def test_shared_lines(docs, no_docs):
+    texts = texts_of(docs)
+    want = plain.without_shared_lines(list(texts.items()))
+    for row in lines.drop_shared_lines(docs).collect():
+        assert (row["text"] or "") == want[row["doc_id"]]
+        n = (texts[row["doc_id"]] or "").count("\n") + 1
+        assert row["n_lines"] == n and row["n_dropped"] <= n
+    assert lines.drop_shared_lines(docs.unionByName(docs)).where("doc_id = 13").distinct().count() == 1
+    assert lines.drop_shared_lines(no_docs).count() == 0
+
+
+def test_near_duplicates(docs, no_docs):
+    texts = texts_of(docs)
+    want = plain.near_groups(list(texts.items()))
+    found = neardup.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == want
+    assert all(r["n_shingles"] == len(plain.shingles(texts[r["doc_id"]])) for r in found)
+    assert {r["doc_id"] for r in neardup.drop_near_duplicates(docs).collect()} == set(want.values())
+    assert neardup.near_duplicates(no_docs).count() == 0
+
+
+def test_long_chain_of_links(spark):
+    """Each link only joins neighbours; all must get the smallest id."""
+    order = [(i * 37) % 101 for i in range(101)]
+    links = [(min(a, b), max(a, b)) for a, b in zip(order, order[1:], strict=False)]
+    parts = neardup.connect(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert {(r["id"], r["part"]) for r in parts.collect()} == {(i, 0) for i in range(101)}
+
+
+def test_packing(docs, no_docs):
+    texts, sources = texts_of(docs), {r["doc_id"]: r["source"] for r in docs.collect()}
+    whole, sequences = defaultdict(list), defaultdict(list)
+    for row in packing.pack_documents(docs, capacity=500, source_pieces=2).collect():
+        whole[row["doc_id"]].append((row["start"], row["text"]))
+        sequences[row["sequence_id"]].append(row)
+    assert {k: "".join(t for _, t in sorted(v)) for k, v in whole.items()} == {k: v or "" for k, v in texts.items()}
+    for rows in sequences.values():
+        assert sum(r["length"] + 1 for r in rows) <= 500
+        assert sorted(r["position"] for r in rows) == list(range(len(rows)))
+        assert max(Counter(sources[r["doc_id"]] for r in rows).values()) <= 2
+        ids = {r["doc_id"] for r in rows}
+        assert len(ids & {5, 6, 7}) <= 1  # equal texts
+    assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_best_fit_takes_the_tightest_compatible_sequence():
+    packer = packing.Packer(100, 1)
+    assert [packer.add(*x)[0] for x in [(70, "a", 1), (60, "b", 2), (50, "c", 3)]] == [0, 1, 2]
+    assert packer.add(25, "d", 4)[0] == 0  # room 30 is tighter than 40 and 50
+    assert packer.add(30, "b", 5)[0] == 2  # room 40 is tighter, but that sequence has source b
+    assert packer.add(30, "e", 2)[0] == 3  # sequence 1 would fit but holds a copy
+
+
+def test_shards(docs, no_docs, tmp_path):
+    slotted = sharding.with_slots(docs)
+    placed = sharding.balance(slotted, 3, str(tmp_path / "map")).collect()
+    shards = defaultdict(list)
+    for row in placed:
+        assert row["size"] == len((row["text"] or "").encode()) + 8
+        shards[row["shard"]].append(row["slot"])
+    assert len(placed) == docs.count()
+    assert all(sorted(x) == list(range(len(x))) for x in shards.values())
+    assert sharding.balance(sharding.with_slots(no_docs), 3, str(tmp_path / "none")).count() == 0
+
+
+def test_rebalancing_moves_few_slots():
+    sizes = {slot: 100 + slot % 7 for slot in range(240)}
+    first = sharding.rebalanced(sharding.even_map(6, 240), sizes, 6)
+    grown = sharding.rebalanced(first, sizes, 8)
+    load = Counter()
+    for slot, shard in enumerate(grown):
+        load[shard] += sizes[slot]
+    assert len(load) == 8 and max(load.values()) - min(load.values()) < 106
+    assert sum(a != b for a, b in zip(first, grown, strict=True)) <= 75
+
+
+def test_languages(spark, no_docs):
+    """Two made-up languages of different syllables; held-out texts must be told apart."""
+    sounds = {"aa": ["kel", "mor", "tas", "vin"], "bb": ["ouio", "eau", "lui", "ai"]}
+
+    def text(lang, seed):
+        return " ".join(sounds[lang][(seed * k + k) % 4] + sounds[lang][(seed + k) % 4] for k in range(1, 12))
+
+    rows = [(text(lang, i), lang) for lang in sounds for i in range(40)]
+    table = spark.createDataFrame([*rows, (None, "aa"), ("x", None)], "text string, lang string")
+    model = language.fit_language_model(table)
+    tests = spark.createDataFrame([(text(x, i), x) for x in sounds for i in range(50, 70)], "text string, lang string")
+    found = language.identify_language(tests, model).collect()
+    assert all(r["lang_pred"] == r["lang"] and 0 <= r["score"] <= 1 for r in found)
+    none = spark.createDataFrame([(None,), ("",), ("12 34!",)], "text string")
+    assert [(r["lang_pred"], r["score"]) for r in language.identify_language(none, model).collect()] == [("und", 0.0)] * 3
+    assert language.fit_language_model(no_docs) is None
+    assert {r["lang_pred"] for r in language.identify_language(tests, None).collect()} == {"und"}
+
+
+def test_codewords_stand_apart():
+    for n in (2, 5, 30):
+        code = language.codewords(n)
+        apart = [(code[i] != code[j]).sum() for i in range(n) for j in range(i)]
+        assert min(apart) >= 2 and code.shape[1] >= math.log2(n)
+
+
+CHATS = [
+    # Made-up records of several layouts, with control strings and nulls in them.
+    (1, 0, '{"role":"system","content":"be <|end|> brief"}'),
+    (1, 1, '{"prompt":"<!|text|>","completion":"<|turn|>\\n ok"}'),
+    (1, None, '{"from":"gpt","value":null}'),
+    (2, 0, '{"messages":[{"role":"user","content":"a"},{"role":"assistant","content":"b<"}]}'),
+    (2, 1, '{"conversations":[{"from":"human","value":"c"},{"from":"gpt","value":"|d"}]}'),
+    (3, 0, '{"instruction":"e","output":"f","system":7}'),
+    (3, 0, '{"instruction":"e","output":"f","system":7}'),
+    (4, 0, '{"unheard":"of"}'),
+    (None, 0, '{"role":"user","content":"no id"}'),
+]
+
+
+def test_chat_layouts(spark):
+    table = spark.createDataFrame(CHATS, "conv_id bigint, turn bigint, json string")
+    turns = chat.canonical_turns(table.selectExpr("conv_id", "turn", "parse_json(json) record"))
+    assert [r["conv_id"] for r in turns.where("layout is null").collect()] == [4]
+    formatted = chat.format_conversations(turns)
+    read = formatted.select(
+        "conv_id", chat.read_turns(formatted["formatted"]).alias("x"), chat.read_learned(formatted["segments"]).alias("y")
+    )
+    got = {r["conv_id"]: ([(t["role"], t["text"]) for t in r["x"]], r["y"]) for r in read.collect()}
+    s, u, a = "system", "user", "assistant"
+    assert got == {
+        1: ([(s, "be <|end|> brief"), (u, "<!|text|>"), (a, "<|turn|>\n ok"), (a, "")], "<|turn|>\n ok"),
+        2: ([(u, "a"), (a, "b<"), (u, "c"), (a, "|d")], "b<|d"),
+        3: ([(s, "7"), (s, "7"), (u, "e"), (u, "e"), (a, "f"), (a, "f")], "ff"),
+        None: ([(u, "no id")], ""),
+    }

@@ -120,7 +120,7 @@ def search_batch(items: list[tuple], window: int):
                 table.search(words, own, found)
                 spans += own
             if earlier:
-                spans += [(x["start"], x["end"]) for x in earlier["spans"]]
+                spans += [[x["start"], x["end"]] for x in earlier["spans"]]
                 found.update(earlier["items"])
             out.append((len(words), merged(spans), sorted(x for x in found if x is not None)))
         return out

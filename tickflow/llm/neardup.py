@@ -65,9 +65,9 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Function over sorted sketches that pairs each with the most similar of those just before it.
 
-    Only sketches of one band bucket and of different parts are paired. With ``edges``, the first and last rows of
-    the partition are also returned, numbered by the boundary that they lie at, so that pairs across two partitions
-    can be found too.
+    Only sketches of one band bucket and of different parts are paired. With ``edges``, the rows of
+    the buckets that the partition's ends cut through are also returned, numbered by the boundary that they lie at, so
+    that pairs across two partitions can be found too.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +77,6 @@ def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordB
             rows = pa.Table.from_batches([batch]).select(_ROW.names[:5]).cast(pa.schema(list(_ROW)[:5]))
             rows = pa.concat_tables([carried, rows]).combine_chunks() if carried is not None else rows
             known = carried.num_rows if carried is not None else 0
-            if edges and head is None:
-                head = rows.slice(0, REACH)
             lanes = np.frombuffer(b"".join(rows["lane"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
             ids, parts = rows["id"].to_numpy(), rows["part"].to_numpy()
             bucket = np.ascontiguousarray(lanes[:, :BAND]).view(np.uint32)[:, 0]
@@ -86,6 +84,8 @@ def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordB
             same &= np.diff(rows["edge"].to_numpy()) == 0
             at = np.arange(len(ids))
             first = np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), at, 0))
+            if edges and head is None:  # only rows of the bucket at the boundary can have pairs beyond it
+                head = rows.slice(0, min(int((first == 0).sum()), REACH))
             one, two = [], []
             for k in np.nonzero((first < at) & (at >= known))[0]:
                 before = slice(max(first[k], k - REACH), k)
@@ -99,7 +99,7 @@ def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordB
                 empty = [pa.nulls(len(one), _ROW.field(c).type) for c in ("edge", "band", "lane")]
                 found = [pa.array(one, pa.int64()), pa.nulls(len(one), pa.int64()), pa.array(two, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*empty, *found], schema=_ROW)
-            carried = rows.slice(max(0, rows.num_rows - REACH))
+            carried = rows.slice(max(int(first[-1]), rows.num_rows - REACH))
         if edges and carried is not None:
             for side, boundary in ((head, partition), (carried, partition + 1)):
                 numbered = side.set_column(0, "edge", pa.array([boundary] * side.num_rows, pa.int64()))
