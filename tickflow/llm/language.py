@@ -95,7 +95,9 @@ def fit_language_model(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -
     sample = rows.where(chance < share[F.col("lang")]).select("lang", packed(F.col("text")).alias("x")).collect()
     if not sample:
         return None
-    x = np.frombuffer(b"".join(row["x"] for row in sample), np.float16).reshape(-1, BUCKETS).astype(np.float32)
+    x = np.empty((len(sample), BUCKETS), np.float32)
+    for i, row in enumerate(sample):
+        x[i] = np.frombuffer(row["x"], np.float16)
     code = codewords(len(languages))
     wanted = code[[languages.index(row["lang"]) for row in sample]]
     inverse = np.linalg.inv((x @ x.T).astype(np.float64) + PENALTY * np.eye(len(x)))
@@ -103,7 +105,7 @@ def fit_language_model(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -
     unseen = wanted - dual / np.diag(inverse)[:, None]  # prediction for each row by a model fitted without it
     right = (np.sign(unseen) == wanted).mean(0)
     trust = np.maximum(right - 0.5, 0.01)
-    return LanguageModel(languages, code, x.T @ dual, trust / trust.sum())
+    return LanguageModel(languages, code, x.T @ dual.astype(np.float32), trust / trust.sum())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
