@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -65,11 +66,32 @@ def test_replay_parses_back_to_the_streamed_rows(spark, odd_dir, warehouse):
     assert list(sample) == MERGED_COLUMNS
 
 
-def test_encode_trades_encodes_the_batch_share(spark, odd_dir, warehouse):
+def test_encoded_trades_decode_by_their_stored_lookup(spark, odd_dir, warehouse):
     encoded = FJ.encode_trades(spark, odd_dir)
-    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=false")
-    expected = encoding.encode(batch)
-    assert _multiset_equal(encoded, expected)
+    folder = f"{warehouse}/{os.listdir(warehouse)[0]}"
+    batch = spark.read.parquet(f"{folder}/split/all/streamed=false")
+    codes = {(r.column_name, r.encoded_value): r.original_value for r in spark.read.parquet(f"{folder}/lookups/labels").collect()}
+    for column in ("day_name", "stock_ticker"):
+        counts = {codes.get((column, r[column])): r["count"] for r in encoded.groupBy(column).count().collect()}
+        assert counts == {r[column]: r["count"] for r in batch.groupBy(column).count().collect()}
+    measures = ["transaction_id", "timestamp", "customer_id", "total_trade_amount"]
+    assert _multiset_equal(encoded.select(*measures), encoding.encode(batch).select(*measures))
+
+
+def test_changed_inputs_are_noticed(spark, odd_dir, warehouse, tmp_path):
+    """A stored table is used again only while every input file is the same."""
+    copy = str(tmp_path / "inputs")
+    shutil.copytree(odd_dir, copy)
+    J.build_merged_trades(spark, copy)
+    path = FJ._out(spark, copy, "merged_trades")
+    assert stages.stored_if_current(spark, copy, path) is not None
+    customers = spark.read.parquet(f"{odd_dir}/dim_customer.parquet").withColumn("account_type", F.lit("Retail"))
+    customers.write.mode("overwrite").parquet(f"{copy}/changed.parquet")
+    os.rename(f"{copy}/dim_customer.parquet", f"{copy}/earlier.parquet")
+    os.rename(f"{copy}/changed.parquet", f"{copy}/dim_customer.parquet")
+    assert stages.stored_if_current(spark, copy, path) is None
+    groups = {r.customer_account_type for r in J.avg_amount_by_account(spark, copy).collect()}
+    assert groups <= {"Retail", "Unknown"}
 
 
 def _percentile_bounds(values, p):

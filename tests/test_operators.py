@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickflow.operators import analytics, encoding, star
@@ -54,7 +55,7 @@ def test_vocabularies_from_stored_lookups(spark):
     assert got_one_hot == {"transaction_type": ["BUY", "SELL"], "stock_industry": ["Oil & Gas"]}
 
 
-def test_sql_batch_equals_dataframe_queries(spark):
+def test_sql_batch_answers_each_statement(spark):
     view = spark.createDataFrame(
         [("STK001", "BUY", "Retail", "Energy", "Low", 1, 0, 10.0, 2.0, 20.004),
          ("STK002", "SELL", "Unknown", "Other", None, 0, 1, None, 3.0, None),
@@ -63,10 +64,21 @@ def test_sql_batch_equals_dataframe_queries(spark):
         "stock_liquidity_tier string, is_weekend int, is_holiday int, quantity double, stock_price double, "
         "total_trade_amount double",
     )
-    by_sql = analytics.run_sql_batch(view)
-    for name, df in by_sql.items():
-        query = analytics.ANALYTICS[name][0]
-        assert df.collect() == query(view).collect(), name
+    statements = {
+        "rows": "SELECT COUNT(*) AS n FROM transactions",
+        "tickers": "SELECT stock_ticker FROM transactions WHERE quantity > 5 ORDER BY stock_ticker",
+    }
+    answers = {name: [tuple(r) for r in df.collect()] for name, df in analytics.run_sql_batch(view, statements).items()}
+    assert answers == {"rows": [(3,)], "tickers": [("STK001",)]}
+
+
+def test_date_bounds_are_read_whole(spark):
+    from tickflow.operators.dashboard import filter_trades
+
+    df = spark.createDataFrame([("a",)], "stock_ticker string").selectExpr("*", "date'2024-01-01' AS timestamp")
+    assert filter_trades(df, start="2024-01-01", end="2024-01-01T23:00:00").count() == 1
+    with pytest.raises(ValueError):
+        filter_trades(df, start="2024-01-0199 garbage")
 
 
 def test_dashboard_filters(spark):

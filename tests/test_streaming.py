@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickflow.operators import encoding
-from tickflow.schemas import MERGED, MERGED_COLUMNS, TRADE_FEED
+from tickflow.schemas import FEED_MESSAGE, MERGED, MERGED_COLUMNS, TRADE_FEED
 from tickflow.streaming import feed, monitors
 
 
@@ -74,28 +74,13 @@ def test_stream_encoding_equals_batch_encoding(spark, fresh_warehouse):
     streamed = spark.read.parquet(f"{fresh_warehouse}/enc").drop("msg_offset")
     batch_rows = spark.createDataFrame(
         [(v,) for _, v in values], "value string"
-    ).select(F.from_json("value", feed.PARSE_SCHEMA, feed.PARSE_OPTIONS).alias("m")).select(
+    ).select(F.from_json("value", FEED_MESSAGE, feed.PARSE_OPTIONS).alias("m")).select(
         *[F.col(f"m.{c}").alias(c) for c in MERGED_COLUMNS]
     ).withColumn("timestamp", F.to_date("timestamp"))
     batch = encoding.encode(batch_rows.select(*[F.col(f.name).cast(f.dataType) for f in MERGED.fields]))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_dedup_keeps_first_delivery_across_batches(spark, fresh_warehouse):
-    topic = os.path.join(fresh_warehouse, "topic")
-    _write_feed(spark, topic, "part1", [(0, _message(1)), (1, _message(2)), (2, _message(1))])
-    path, ckpt = f"{fresh_warehouse}/dedup", f"{fresh_warehouse}/c"
-
-    def run():
-        rows = feed.trade_rows(feed.parse_messages(feed.read_feed_stream(spark, f"{topic}/*")))
-        monitors.run_per_batch(rows, path, ckpt, monitors.dedup_step())
-        return {r.transaction_id: r.msg_offset for r in spark.read.parquet(path).collect()}
-
-    assert run() == {1001: 0, 1002: 1}
-    _write_feed(spark, topic, "part2", [(3, _message(2)), (4, _message(3))])
-    assert run() == {1001: 0, 1002: 1, 1003: 4}
-
-
 def test_latest_keeps_top_k_across_batches(spark, fresh_warehouse):
     topic = os.path.join(fresh_warehouse, "topic")
     _write_feed(spark, topic, "part1", [(i, _message(i)) for i in range(5)])
@@ -125,3 +110,21 @@ def test_stateful_dedup_keeps_first_delivery_across_batches_and_restarts(spark,
     assert run() == [(1001, 0), (1002, 1)]  # a restart with nothing new adds nothing
     _write_feed(spark, topic, "part2", [(3, _message(2)), (4, _message(3)), (5, _message(3))])
     assert run() == [(1001, 0), (1002, 1), (1003, 4)]
+
+
+def test_odd_messages(spark):
+    """Made-up values: which are quarantined, and what the others hold."""
+    good = {
+        0: '{"transaction_id": 7, "timestamp": "n/a", "quantity": 3}\n',
+        1: '{"transaction_id": 7, "customer_id": 5.0, "quantity": "3"}',
+        2: '\t{"transaction_id": 7, "quantity": 1e300, "stock_price": NaN, "is_holiday": true}',
+    }
+    bad = {3: '{"a": 1}{"b": 2}', 4: '{"a": 1}, {"b": 2}', 5: '{"a": ', 6: "[1]", 7: "7", 8: "", 9: '{"a": 1} x'}
+    rows = [(k, None, v) for k, v in {**good, **bad, 10: '"EOS"\n'}.items()]
+    parsed = feed.parse_messages(spark.createDataFrame(rows, "msg_offset long, arrival_ts timestamp, value string"))
+    assert {r.msg_offset: r.value for r in feed.quarantine(parsed).collect()} == bad
+    got = {r.msg_offset: r for r in feed.trade_rows(parsed).collect()}
+    assert set(got) == set(good) and all(r.transaction_id == 7 for r in got.values())
+    assert got[0].timestamp is None and got[0].quantity == 3
+    assert got[1].customer_id == 5 and got[1].quantity == 3
+    assert got[2].stock_price is None and got[2].is_holiday is True

@@ -79,7 +79,7 @@ def flag_from_code(c: str | Column, strict: bool) -> Column:
 def truthy(c: str | Column) -> Column:
     """1, true or any-case 'true' text is true; everything else, null included, is false."""
     text = F.lower(F.trim(col(c).cast("string")))
-    return F.coalesce(text.isin("true", "1"), F.lit(False))
+    return F.coalesce(text.isin("true", "1", "1.0"), F.lit(False))
 
 
 def size_tier(quantity: str | Column) -> Column:

@@ -25,7 +25,7 @@ def _as_date(value) -> dt.date:
     if isinstance(value, dt.date):
         return value
     if isinstance(value, str):
-        return dt.date.fromisoformat(value.strip()[:10])
+        return dt.datetime.fromisoformat(value.strip()).date()
     raise ValueError(f"not a date: {value!r}")
 
 

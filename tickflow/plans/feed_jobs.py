@@ -6,14 +6,11 @@ below the session's shared warehouse.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schemas
-from tickflow.functions import columns as column_functions
 from tickflow.operators import adhoc, checks, encoding, split
 from tickflow.plans import jobs, stages
 from tickflow.schemas import MERGED_COLUMNS, RAW_TABLES
@@ -34,21 +31,12 @@ MONITOR_INTERVAL = "30 seconds"
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     if name == "stream" or name.startswith("stream/"):
-        # Streaming sinks and checkpoints are only valid for the code that made them.
-        name = f"stream-{STREAM_CODE_VERSION}" + name[len("stream"):]
+        name = f"stream-{STREAM_VERSION}" + name[len("stream"):]
     return output_dir(spark, source_dir, name)
 
 
-def _code_version(*modules) -> str:
-    """Short digest of the source of the modules that define the stream outputs."""
-    digest = hashlib.sha1()
-    for module in modules:
-        with open(module.__file__, "rb") as f:
-            digest.update(f.read())
-    return digest.hexdigest()[:10]
-
-
-STREAM_CODE_VERSION = _code_version(feed, monitors, encoding, schemas, column_functions)
+# Raised by hand when stored stream output or its checkpoints can't be continued by newer code.
+STREAM_VERSION = 1
 
 
 def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,8 +49,9 @@ def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = stages.stored_if_current(spark, source_dir, path)
     if stored is not None:
         return stored
+    identity = stages.input_identity(spark, source_dir)
     stored = sinks.write_and_reload(spread(stages.merged_trades(spark, source_dir)), path)
-    stages.remember_stored(spark, source_dir, path)
+    stages.remember_stored(path, identity)
     return stored
 
 
@@ -175,8 +164,8 @@ def label_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the lookups on the 95% batch share, store them and the encoded batch rows.
 
-    The label codes and indicator columns use the saved vocabularies; the
-    fitted lookups record what the batch share holds.
+    Label codes are those of the stored lookup, so it decodes the rows. Indicator columns are always the fixed ones;
+    the stored names also list odd spellings that the batch share holds.
     """
     split_for_stream(spark, source_dir)
     return _encode_batch_share(spark, source_dir)
@@ -186,9 +175,11 @@ def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = _read_split(spark, source_dir).where(~F.col("streamed")).drop("streamed")
     days = spark.read.parquet(_out(spark, source_dir, "lookups/day_names"))
     tickers = spark.read.parquet(_out(spark, source_dir, "lookups/tickers"))
-    sinks.write_table(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
-    sinks.write_table(encoding.one_hot_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
-    return sinks.write_and_reload(encoding.encode(batch), _out(spark, source_dir, "encoded_batch"))
+    codes = sinks.write_and_reload(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
+    columns = sinks.write_and_reload(encoding.one_hot_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
+    fitted, _ = encoding.vocabularies_from_lookups(codes, columns)
+    encoded = encoding.encode(batch, labels=schemas.LABEL_VOCABULARIES | fitted)
+    return sinks.write_and_reload(encoded, _out(spark, source_dir, "encoded_batch"))
 
 
 def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,7 +305,7 @@ def _latest_columns():
         "customer_id",
         "stock_ticker",
         "transaction_type",
-        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("quantity").try_cast("bigint").alias("quantity"),
         "total_trade_amount",
     ]
 
@@ -340,7 +331,7 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_id",
         "stock_ticker",
         "transaction_type",
-        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("quantity").try_cast("bigint").alias("quantity"),
         "stock_price",
         "total_trade_amount",
     )
@@ -357,18 +348,21 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def final_encoded_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encoded history rows followed by the encoded stream rows, stored and loaded into the database."""
     apply_recommended_conf(spark)
+    identity = stages.input_identity(spark, source_dir)
     merged = stages.merged_source(spark, source_dir, _out(spark, source_dir, "merged_trades"))
     history = stages.with_source(encoding.encode(merged), "history")
     stream = stages.with_source(consume_feed_encode(spark, source_dir).drop("msg_offset"), "stream")
     final = history.unionByName(stream)
-    return sinks.publish(final, _out(spark, source_dir, "final_encoded"), table="stockanalytics_encoded")
+    path = _out(spark, source_dir, "final_encoded")
+    published = sinks.publish(final, path, table="stockanalytics_encoded")
+    stages.remember_stored(path, identity)
+    return published
 
 
 def _final(spark: SparkSession, source_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(_out(spark, source_dir, "final_encoded"))
-    except Exception:
-        return final_encoded_table(spark, source_dir)
+    """The final table, made anew unless it is stored and no input has changed since."""
+    stored = stages.stored_if_current(spark, source_dir, _out(spark, source_dir, "final_encoded"))
+    return final_encoded_table(spark, source_dir) if stored is None else stored
 
 
 def sanitize_columns(spark: SparkSession, source_dir: str) -> DataFrame:

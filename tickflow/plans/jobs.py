@@ -139,17 +139,20 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = stages.load_raw(spark, source_dir)
     cleaned = stages.clean(raw)
     with ThreadPoolExecutor(max_workers=4) as pool:
-        pool.submit(sinks.write_table, cleaning.medians_table(spark, cleaned.medians), _out(spark, source_dir, "medians"))
-        pool.submit(
-            sinks.write_table, cleaning.imputation_audit(spark, cleaned.medians), _out(spark, source_dir, "imputation_audit")
-        )
+        medians, audit = cleaning.medians_table(spark, cleaned.medians), cleaning.imputation_audit(spark, cleaned.medians)
+        saved = [
+            pool.submit(sinks.write_table, medians, _out(spark, source_dir, "medians")),
+            pool.submit(sinks.write_table, audit, _out(spark, source_dir, "imputation_audit")),
+        ]
         prices = pool.submit(sinks.write_and_reload, cleaned.prices, _out(spark, source_dir, "cleaned_prices"))
         trades = pool.submit(sinks.write_and_reload, cleaned.trades, _out(spark, source_dir, "cleaned_trades"))
         prices, trades = prices.result(), trades.result()
+        for write in saved:
+            write.result()  # a failed write fails the job
     merged = star.integrate_trades(trades, raw.customers, raw.dates, raw.stocks, prices)
     path = _out(spark, source_dir, "merged_trades")
     stored = sinks.publish(spread(merged), path, table="stockanalytics")
-    stages.remember_stored(spark, source_dir, path)
+    stages.remember_stored(path, raw.identity)
     return stored
 
 

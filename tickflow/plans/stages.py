@@ -9,16 +9,16 @@ pushes the filters it does not need.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import cleaning, encoding, star
-from tickflow.schemas import TICKERS
-from tickflow.sources.tables import read_table
+from tickflow.schemas import RAW_TABLES, TICKERS
+from tickflow.sources.tables import read_table, table_path
 
 TRADE_MEASURES = ["quantity", "average_trade_size", "cumulative_portfolio_value"]
 
@@ -32,19 +32,7 @@ class RawTables:
     dates: DataFrame
     stocks: DataFrame
     prices: DataFrame
-
-    def fingerprint(self) -> tuple:
-        """Identity of the stored trade and price files: names, and sizes and times where local."""
-        parts = []
-        for df in (self.trades, self.prices):
-            for path in sorted(df.inputFiles()):
-                local = path[len("file:"):] if path.startswith("file:") else None
-                if local and os.path.exists(local):
-                    st = os.stat(local)
-                    parts.append((path, st.st_size, st.st_mtime_ns))
-                else:
-                    parts.append((path,))
-        return tuple(parts)
+    identity: tuple | None = None  # of the stored files, see ``input_identity``
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -56,6 +44,19 @@ class RawTables:
         }
 
 
+def input_identity(spark: SparkSession, source_dir: str) -> tuple:
+    """Identity of all input files: their number, and a sum over the hashes of path, size and time.
+
+    Spark lists the files, without reading them, so this works on any store that it reads.
+    """
+    files = [
+        spark.read.format("binaryFile").load(table_path(source_dir, name)).select("path", "length", "modificationTime")
+        for name in RAW_TABLES
+    ]
+    listed = reduce(DataFrame.unionAll, files)
+    return tuple(listed.agg(F.count("*"), F.sum(F.xxhash64(*listed.columns).cast("decimal(38,0)"))).first())
+
+
 def load_raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables(
         trades=read_table(spark, source_dir, "trades"),
@@ -63,6 +64,7 @@ def load_raw(spark: SparkSession, source_dir: str) -> RawTables:
         dates=read_table(spark, source_dir, "dim_date"),
         stocks=read_table(spark, source_dir, "dim_stock"),
         prices=read_table(spark, source_dir, "daily_trade_prices"),
+        identity=input_identity(spark, source_dir),
     )
 
 
@@ -129,8 +131,8 @@ _MAX_FITS = 16
 
 def fit_cleaning(raw: RawTables) -> CleaningFit:
     """Medians and log decisions of the inputs; prices and trades are fitted concurrently."""
-    key = raw.fingerprint()
-    fit = _FITS.get(key)
+    key = raw.identity
+    fit = _FITS.get(key) if key else None
     if fit is None:
 
         def fit_prices():
@@ -144,7 +146,8 @@ def fit_cleaning(raw: RawTables) -> CleaningFit:
             fit = CleaningFit(medians, price_profiles, trades.result())
         if len(_FITS) >= _MAX_FITS:
             _FITS.pop(next(iter(_FITS)))
-        _FITS[key] = fit
+        if key:
+            _FITS[key] = fit
     return fit
 
 
@@ -168,25 +171,20 @@ def merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge(raw, clean(raw))
 
 
-# Stored copies of the merged table by (input fingerprint, path), written in this session.
-_STORED: dict[tuple, str] = {}
+# Identity of the inputs that each table stored in this session was made from.
+_STORED: dict[str, tuple] = {}
 
 
-def remember_stored(spark: SparkSession, source_dir: str, path: str) -> None:
-    """Record that ``path`` holds the merged table of the current ``source_dir`` inputs."""
-    _STORED[(load_raw(spark, source_dir).fingerprint(), path)] = path
+def remember_stored(path: str, identity: tuple) -> None:
+    """Record that the table at ``path`` was made from the inputs of this identity."""
+    _STORED[path] = identity
 
 
 def stored_if_current(spark: SparkSession, source_dir: str, path: str) -> DataFrame | None:
-    """The stored merged table when it was written from the current inputs, else None."""
-    key = (load_raw(spark, source_dir).fingerprint(), path)
-    if _STORED.get(key) != path:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        _STORED.pop(key, None)
+    """The table stored at ``path`` in this session if no input has changed since, else None."""
+    if path not in _STORED or _STORED[path] != input_identity(spark, source_dir):
         return None
+    return spark.read.parquet(path)
 
 
 def merged_source(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:

@@ -63,14 +63,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
 
-    A small table stored as one row group arrives as a single partition; written
-    as it is, every job reading the copy would run on one core. Only then is it
-    repartitioned (round-robin, which Spark makes deterministic on retry); a
+    A table read from few files may arrive as a single partition; written as it is,
+    every job reading the copy would run on one core. Only then is it repartitioned (round-robin, which Spark makes deterministic on retry); a
     large table already has many partitions and is returned unchanged, without
     a shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if len(df.inputFiles()) < target:
         return df.repartition(target)
     return df
 

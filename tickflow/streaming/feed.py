@@ -24,13 +24,9 @@ from tickflow.operators import encoding
 from tickflow.schemas import FEED_MESSAGE, MERGED_COLUMNS, TRADE_FEED
 
 MARKER = '"EOS"'
-_CORRUPT = "__corrupt"
-PARSE_SCHEMA = T.StructType(FEED_MESSAGE.fields + [T.StructField(_CORRUPT, T.StringType())])
-PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowNonNumericNumbers": "true",
-}
+# Every field is read as text and converted afterwards, so no odd value can fail a message or stop the stream.
+PARSE_SCHEMA = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in FEED_MESSAGE.fields]))
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
 def stream_path(path: str) -> str:
@@ -65,30 +61,37 @@ def read_feed_stream(
     return reader.parquet(stream_path(path))
 
 
+def trimmed(value: Column) -> Column:
+    """The value without whitespace of any kind at its ends."""
+    return F.regexp_replace(value, r"^\s+|\s+$", "")
+
+
 def is_marker(value: Column) -> Column:
-    return F.trim(value) == F.lit(MARKER)
+    return trimmed(value) == F.lit(MARKER)
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+def converted(text: Column, kind: T.DataType) -> Column:
+    """A field's text as ``kind``; null if it isn't one. Whole numbers may be written with a decimal point."""
+    if isinstance(kind, T.LongType):
+        return text.try_cast("decimal(38,6)").try_cast("bigint")
+    if isinstance(kind, T.DoubleType):
+        number = text.try_cast("double")
+        return F.when(~F.isnan(number), number)
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Feed rows (markers removed) with the parsed message in ``msg`` and a ``bad`` flag.
 
-    A value is bad when it is not a complete JSON object: the parser reports
-    it as corrupt, or it is not an object at all.
+    A value is bad when it is not exactly one complete JSON object. It is parsed as the only member of a list, so
+    text after the object makes it bad too.
     """
     body = feed.where(~is_marker(F.col("value")))
-    parsed = body.withColumn("msg", F.from_json("value", PARSE_SCHEMA, PARSE_OPTIONS))
-    text = F.trim(F.col("value"))
-    bad = (
-        F.col("msg").isNull()
-        | F.col(f"msg.{_CORRUPT}").isNotNull()
-        | ~text.startswith("{")
-        | ~text.endswith("}")
-    )
-    return parsed.withColumn("bad", bad)
+    text = trimmed(F.col("value"))
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PARSE_SCHEMA, PARSE_OPTIONS)
+    parsed = body.withColumn("members", members).withColumn("msg", F.get("members", F.lit(0)))
+    whole = (F.size("members") == 1) & F.col("msg").isNotNull() & text.startswith("{")
+    return parsed.withColumn("bad", ~F.coalesce(whole, F.lit(False))).drop("members")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -99,16 +102,12 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def trade_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per good message: ``keep`` feed columns and the 16 merged columns, read by name.
 
-    NaN numbers and missing keys become null; timestamp becomes a date.
+    NaN, missing keys and values of another kind become null; timestamp becomes a date.
     """
     keep = keep if keep is not None else ["msg_offset"]
     fields = []
     for f in FEED_MESSAGE.fields:
-        c = F.col(f"msg.{f.name}")
-        if f.name == "timestamp":
-            c = F.to_date(c)
-        elif isinstance(f.dataType, T.DoubleType):
-            c = nan_to_null(c)
+        c = converted(F.col(f"msg.{f.name}"), T.DateType() if f.name == "timestamp" else f.dataType)
         fields.append(c.alias(f.name))
     return parsed.where(~F.col("bad")).select(*[F.col(k) for k in keep], *fields).select(*keep, *MERGED_COLUMNS)
 

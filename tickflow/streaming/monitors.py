@@ -13,14 +13,14 @@ row twice:
 * latest: the previous batch's top-k merged with the new rows, top-k again;
 * dedup: a streaming aggregation keeps each transaction id's earliest
   message in the state store and emits an id once, in the batch that first
-  sees it (``run_dedup``); ``dedup_step`` is the stateless alternative that
-  checks the ids stored by earlier batches instead.
+  sees it (``run_dedup``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,8 +105,10 @@ def run_per_batch(
 def _stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing stored yet
+            return None
+        raise
 
 
 def latest_step(k: int, order_col: str = "msg_offset"):
@@ -192,22 +194,3 @@ def run_dedup(
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=interval).start()
-
-
-def dedup_step(key: str = "transaction_id", order_col: str = "msg_offset"):
-    """Per-batch step keeping each key's earliest message, unless an earlier batch stored the key."""
-
-    def step(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-        columns = batch.columns
-        keyed = batch.where(F.col(key).isNotNull())
-        first = keyed.groupBy(key).agg(F.min_by(F.struct(*columns), F.col(order_col)).alias("__r")).select("__r.*")
-        stored = _stored_batches(spark, path)
-        if stored is not None:
-            # Only the stored ids that occur in this batch matter: read the id column of
-            # earlier batches and keep those matching the batch's ids before the anti-join.
-            ids = broadcast_if_bounded(first.select(key), MAX_BROADCAST_IDS)
-            seen = stored.where(F.col("batch") < batch_id).select(key).join(ids, key, "left_semi")
-            first = first.join(seen, key, "left_anti")
-        return first.select(*columns)
-
-    return step
