@@ -94,3 +94,20 @@ def test_vocabularies(spark):
         .withColumn("stock_sector", F.col("stock_ticker")).withColumn("stock_industry", F.lit("Oil & Gas"))).collect()}
     assert lookup["stock_sector"] == "stock_sector_ STK001,stock_sector_STK002,stock_sector_stk001"
     assert lookup["customer_account_type"] == "" and lookup["stock_industry"] == "stock_industry_Oil & Gas"
+
+
+def test_fitted_lookup_codes_any_value(spark):
+    """Codes come from the lookup table; values it lacks, and nulls, give -1."""
+    df = _merged(spark, [_row(stock_ticker="new", day_name="Sunday"), _row(stock_ticker=None, day_name="Monday")])
+    table = spark.createDataFrame([("stock_ticker", "new", 7), ("day_name", "Sunday", 3)], encoding.LABEL_LOOKUP_SCHEMA)
+    encoded = encoding.encode_by_lookup(df, table)
+    assert encoded.columns == encoding.encode(df).columns
+    assert {(r.stock_ticker, r.day_name) for r in encoded.collect()} == {(7, 3), (-1, -1)}
+
+
+def test_positions_across_many_partitions(spark):
+    df = spark.range(5000).selectExpr("cast(id * 7919 % 5000 as string) AS stock_ticker").repartition(13)
+    rows = encoding.vocabulary_sorted(df, "stock_ticker").collect()
+    assert [r.stock_ticker for r in sorted(rows, key=lambda r: r.position)] == sorted(str(i) for i in range(5000))
+    assert sorted(r.position for r in rows) == list(range(5000))
+    assert encoding.vocabulary_sorted(df.limit(0), "stock_ticker").count() == 0

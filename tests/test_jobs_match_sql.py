@@ -82,6 +82,10 @@ CASES = {
     "adhoc_top_customers": (FJ.adhoc_top_customers, X.ADHOC_TOP_CUSTOMERS_SQL),
     "adhoc_sector_breakdown": (FJ.adhoc_sector_breakdown, X.ADHOC_SECTOR_BREAKDOWN_SQL),
     "reconcile_counts": (FJ.reconcile_counts, X.RECONCILE_COUNTS_SQL),
+    "portfolio_value_history": (J.portfolio_value_history, X.PORTFOLIO_VALUE_HISTORY_SQL),
+    "named_sql_batch": (J.named_sql_batch, X.NAMED_SQL_BATCH_SQL),
+    "stream_final_table": (FJ.stream_final_table, X.STREAM_FINAL_TABLE_SQL),
+    "stream_late_trades": (FJ.stream_late_trades, X.STREAM_LATE_TRADES_SQL),
     "trade_concentration": (FJ.trade_concentration, X.TRADE_CONCENTRATION_SQL),
     "daily_price_coverage": (FJ.daily_price_coverage, X.DAILY_PRICE_COVERAGE_SQL),
 }

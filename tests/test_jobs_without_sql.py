@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickflow.operators import encoding
+from tickflow.operators import dashboard, encoding
 from tickflow.operators.split import sample_size
 from tickflow.plans import feed_jobs as FJ
 from tickflow.plans import jobs as J
 from tickflow.plans import stages
 from tickflow.schemas import MERGED, MERGED_COLUMNS, TICKERS
+from tickflow.sources import sinks
 
 
 @pytest.fixture(scope="module")
@@ -35,23 +36,26 @@ def _multiset_equal(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _share(spark, source_dir, streamed):
+    return FJ._read_split(spark, source_dir).where(F.col("streamed") == streamed).drop("streamed")
+
+
 def test_split_is_exact_complete_and_reproducible(spark, odd_dir, warehouse):
     merged = stages.merged_trades(spark, odd_dir)
     n = merged.count()
     first = FJ.split_for_stream(spark, odd_dir)
     assert first.where("streamed").count() == sample_size(n, 0.05)
     assert _multiset_equal(first.drop("streamed"), merged)
-    batch = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=false")
+    batch = _share(spark, odd_dir, False)
     assert batch.count() == n - sample_size(n, 0.05)
-    # A rerun replaces the stored tables, so keep the first sample in memory to compare.
-    streamed_first = spark.createDataFrame(first.where("streamed").collect(), first.schema)
+    # A rerun leaves the result returned before readable.
     second = FJ.split_for_stream(spark, odd_dir).where("streamed")
-    assert _multiset_equal(streamed_first, second)
+    assert _multiset_equal(first.where("streamed"), second)
 
 
 def test_replay_parses_back_to_the_streamed_rows(spark, odd_dir, warehouse):
     published = FJ.publish_trade_replay(spark, odd_dir)
-    streamed = spark.read.parquet(f"{warehouse}/{os.listdir(warehouse)[0]}/split/all/streamed=true")
+    streamed = _share(spark, odd_dir, True)
     rows = published.collect()
     markers = [r for r in rows if r.value == '"EOS"']
     assert len(markers) == 1 and markers[0].seq == max(r.seq for r in rows)
@@ -68,9 +72,9 @@ def test_replay_parses_back_to_the_streamed_rows(spark, odd_dir, warehouse):
 
 def test_encoded_trades_decode_by_their_stored_lookup(spark, odd_dir, warehouse):
     encoded = FJ.encode_trades(spark, odd_dir)
-    folder = f"{warehouse}/{os.listdir(warehouse)[0]}"
-    batch = spark.read.parquet(f"{folder}/split/all/streamed=false")
-    codes = {(r.column_name, r.encoded_value): r.original_value for r in spark.read.parquet(f"{folder}/lookups/labels").collect()}
+    batch = _share(spark, odd_dir, False)
+    labels = sinks.read_current(spark, FJ._out(spark, odd_dir, "lookups/labels")).collect()
+    codes = {(r.column_name, r.encoded_value): r.original_value for r in labels}
     for column in ("day_name", "stock_ticker"):
         counts = {codes.get((column, r[column])): r["count"] for r in encoded.groupBy(column).count().collect()}
         assert counts == {r[column]: r["count"] for r in batch.groupBy(column).count().collect()}
@@ -156,7 +160,7 @@ def test_live_monitors_refresh_their_tables(spark, odd_dir, warehouse):
         for query in running.values():
             query.stop()
     base = FJ._out(spark, odd_dir, "stream")
-    tiers = {r.Tier: r.Count for r in spark.read.parquet(f"{base}/monitors/trade_size_tiers").collect()}
+    tiers = {r.Tier: r.Count for r in sinks.read_current(spark, f"{base}/monitors/trade_size_tiers").collect()}
     assert tiers == {r.Tier: r.Count for r in FJ.stream_trade_size_tiers(spark, odd_dir).collect()}
     live = [r.msg_offset for r in spark.read.parquet(f"{base}/live_latest").collect()]
     assert len(live) > 0
@@ -195,3 +199,45 @@ def test_stream_jobs_with_empty_or_clean_feed(spark, data_dir, feed_filter):
             spark.conf.set("spark.tickflow.warehouse", previous)
         else:
             spark.conf.unset("spark.tickflow.warehouse")
+
+
+def test_charts_of_a_selection(spark, odd_dir, warehouse):
+    """Each chart has the rows of its own function over the selected trades; an empty selection has none."""
+    selection = {"tickers": ["STK001", "STK002"], "start": "2024-01-01", "end": "2024-12-31"}
+    found = J.dashboard_for_selection(spark, odd_dir, selection).collect()
+    rows = dashboard.filter_trades(J.dashboard_dataset(spark, odd_dir), **selection)
+    for name, (chart, keys) in dashboard.CHARTS.items():
+        if name == "trade_size_tiers":
+            continue
+        want = {}
+        for r in chart(rows).collect():
+            groups = [None if x is None else str(x) for x in r[:keys]] + [None] * (2 - keys)
+            want |= {(*groups, c): v for c, v in zip(r.__fields__[keys:], r[keys:])}
+        got = {(r.group1, r.group2, r.measure): r.value for r in found if r.chart == name}
+        assert got.keys() == want.keys() and all(v == pytest.approx(want[k]) for k, v in got.items()), name
+    assert sinks.read_current(spark, FJ._out(spark, odd_dir, "selection/latest_trades")).count() <= 100
+    assert J.dashboard_for_selection(spark, odd_dir, selection | {"tickers": ["none"]}).count() == 0
+
+
+def test_failing_statement_is_named(spark, odd_dir, warehouse):
+    with pytest.raises(Exception, match="second"):
+        J.named_sql_batch(spark, odd_dir, {"first": "SELECT 1 AS a, 2 AS b", "second": "SELECT nothing FROM transactions"})
+
+
+def test_live_table_keeps_rows_and_history(spark, odd_dir, warehouse):
+    first = FJ.stream_final_table(spark, odd_dir)
+    n = first.count()
+    assert FJ.stream_final_table(spark, odd_dir).count() == n == FJ.read_live_table(spark, odd_dir).count()
+    assert first.where("source = 'history' AND msg_offset IS NOT NULL").count() == 0
+
+
+def test_database_tables_are_replaced_and_read_back(spark, odd_dir, warehouse, monkeypatch):
+    """A stand-in keeps the tables that would go to the database."""
+    tables = {}
+    monkeypatch.setattr(sinks, "jdbc_options", lambda *_: {"url": "stand-in"})
+    monkeypatch.setattr(sinks, "replace_jdbc_table", lambda df, table, options: tables.update({table: df}))
+    monkeypatch.setattr(sinks, "read_jdbc_table", lambda spark, table, options: tables[table])
+    stream = FJ.consume_feed_encode(spark, odd_dir)
+    assert tables["stockanalytics_encoded"].where("source = 'stream'").count() == stream.count()
+    options = J.filter_options(spark, odd_dir).where("option_type = 'sector'").count()
+    assert options == tables["avg_price_by_sector"].count()

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tickflow.functions.quantiles import approx_percentiles, exact_percentiles, kth_smallest, order_statistics
+from tickflow.functions.quantiles import approx_percentiles, exact_percentiles, grouped_percentiles, kth_smallest, order_statistics
 
 
 def _numpy_percentiles(values, probs):
@@ -73,3 +73,15 @@ def test_approx_within_rank_error(spark):
     q = approx_percentiles(df, ["x"], [0.25, 0.5, 0.75])["x"]
     for got, p in zip(q, [0.25, 0.5, 0.75]):
         assert abs(got - p * 9999) <= 0.01 * 10_000
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 50])
+def test_grouped_percentiles_of_many_groups(spark, limit):
+    """Groups above the limit are searched, the others aggregated; both are exact."""
+    values = {g: [float((i * 37 + g) % 101) for i in range(5 if g else 300)] for g in range(200)}
+    df = spark.createDataFrame([(g or None, v) for g, vs in values.items() for v in vs], "g long, v double")
+    got = grouped_percentiles(df, "g", "v", [0.25, 0.5], accuracy=100, collect_limit=limit).collect()
+    assert len(got) == 200
+    for r in got:
+        vs = values[r.g or 0]
+        assert (r.lo, r.hi) == (min(vs), max(vs)) and r.percentiles == pytest.approx(list(np.percentile(vs, [25, 50])))

@@ -1,4 +1,4 @@
-"""Column expressions shared by the batch and streaming jobs.
+"""Column expressions and a reshaping shared by the batch and streaming jobs.
 
 All are built from Spark's native functions, so they run inside whole-stage
 code generation; none calls back into Python.
@@ -6,7 +6,7 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.schemas import ALL_DAYS
@@ -107,3 +107,15 @@ def sum_to_cents(c: str | Column) -> Column:
 def sum_or_zero(c: str | Column) -> Column:
     """Sum ignoring nulls, 0 when there is nothing to add."""
     return F.coalesce(F.sum(col(c)), F.lit(0.0))
+
+
+def long_measures(df: DataFrame, keys: int) -> DataFrame:
+    """(group1, group2, measure, value): one row per row and column after the first ``keys`` (one or two) columns."""
+    names = [F.col(f"`{c}`") for c in df.columns]
+    second = names[1].cast("string") if keys > 1 else F.lit(None).cast("string")
+    measures = [
+        F.struct(F.lit(c).alias("measure"), x.cast("double").alias("value"))
+        for c, x in zip(df.columns[keys:], names[keys:], strict=True)
+    ]
+    long = df.select(names[0].cast("string").alias("group1"), second.alias("group2"), F.explode(F.array(*measures)).alias("m"))
+    return long.select("group1", "group2", "m.*")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 DEFAULT_COLLECT_LIMIT = 1_000_000  # values sorted in one task once a range is this small
-MAX_GROUPS = 10_000
+GROUPS_AT_ONCE = 64  # groups searched together, so the query text stays short
 
 
 @dataclass
@@ -46,6 +46,7 @@ class _Target:
     inside: int = 0  # values within the range
     value: float | None = None
     done: bool = False
+    misses: int = 0  # proposals that didn't hold the rank; each doubles the margin of the next
 
 
 def _value(column: str) -> Column:
@@ -74,9 +75,7 @@ def _counts(df: DataFrame, columns: list[str], group_col: str | None) -> list[tu
     if group_col is None:
         row = df.agg(*aggs).first()
         return [(None, c, int(row[f"n{i}"])) for i, c in enumerate(columns)]
-    rows = df.groupBy(group_col).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"exact percentiles support at most {MAX_GROUPS} groups")
+    rows = df.groupBy(group_col).agg(*aggs).collect()
     return [(r[group_col], c, int(r[f"n{i}"])) for r in rows for i, c in enumerate(columns)]
 
 
@@ -148,8 +147,9 @@ def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, accura
         q = by_rid[rid]
         for t in ts:
             x = (t.rank - t.below) / t.inside * GRID
-            i_a = max(0, math.floor(x - slack) - 1)
-            i_b = min(GRID, math.ceil(x + slack) + 1)
+            margin = (slack + 1) * 2**t.misses
+            i_a = max(0, math.floor(x - margin))
+            i_b = min(GRID, math.ceil(x + margin))
             bounds[id(t)] = (float(q[i_a]), float(q[i_b]))
 
     checks = []
@@ -174,7 +174,8 @@ def _narrow(df: DataFrame, targets: list[_Target], group_col: str | None, accura
         elif lea <= t.rank < ltb:
             t.lo, t.hi = math.nextafter(a, math.inf), math.nextafter(b, -math.inf)
             t.below, t.inside = lea, ltb - lea
-        # Otherwise the range stays as it was and is proposed again.
+        else:  # proposed again with a wider margin, in the end from the smallest to the largest value
+            t.misses += 1
 
 
 def _pick(df: DataFrame, targets: list[_Target], group_col: str | None) -> None:
@@ -203,10 +204,7 @@ def _pick(df: DataFrame, targets: list[_Target], group_col: str | None) -> None:
 
 def _search(df: DataFrame, targets: list[_Target], group_col: str | None, accuracy: int, collect_limit: int) -> None:
     """Narrow every target until its range is small, then pick all of them in one pass."""
-    for _ in range(64):
-        wide = [t for t in targets if not t.done and t.inside > collect_limit]
-        if not wide:
-            break
+    while wide := [t for t in targets if not t.done and t.inside > collect_limit]:
         _narrow(df, wide, group_col, accuracy)
     small = [t for t in targets if not t.done]
     if small:
@@ -227,7 +225,8 @@ def order_statistics(
     NaN counts as null; nulls are ignored. A column (or group) without values
     gives None for every probability. ``counts`` may give the non-null counts
     when they are already known, saving one pass: by column name, or by
-    (group, column) when grouped.
+    (group, column) when grouped. The result of a grouped search is held by the
+    caller, so it is for few groups; ``grouped_percentiles`` takes any number.
     """
     result: dict[tuple[object, str], list[float | None]] = {}
     targets: dict[tuple[object, str, int], _Target] = {}
@@ -261,6 +260,42 @@ def order_statistics(
     return result
 
 
+def grouped_percentiles(
+    df: DataFrame,
+    group_col: str,
+    column: str,
+    probabilities: list[float],
+    accuracy: int = DEFAULT_ACCURACY,
+    collect_limit: int = DEFAULT_COLLECT_LIMIT,
+) -> DataFrame:
+    """(``group_col``, ``lo``, ``percentiles``, ``hi``): smallest value, exact percentiles and largest value per group.
+
+    Groups of at most ``collect_limit`` values, however many there are, take one aggregation. The larger ones, few by
+    their size, are searched by narrowing. A group without values has nulls.
+    """
+    value = _value(column)
+    ends = [F.min(value).alias("lo"), F.max(value).alias("hi")]
+    large = df.groupBy(group_col).agg(F.count(value).alias("n"), *ends).where(F.col("n") > collect_limit).collect()
+    if not large:
+        return _small_groups(df, group_col, value, probabilities, ends)
+    rows = []
+    for start in range(0, len(large), GROUPS_AT_ONCE):
+        some = large[start : start + GROUPS_AT_ONCE]
+        counts = {(r[group_col], column): r["n"] for r in some}
+        found = order_statistics(df, [column], probabilities, group_col, accuracy, collect_limit, counts)
+        rows += [(r[group_col], r["lo"], found[(r[group_col], column)], r["hi"]) for r in some]
+    kind = df.schema[group_col].dataType.simpleString()
+    searched = df.sparkSession.createDataFrame(rows, f"`{group_col}` {kind}, lo double, percentiles array<double>, hi double")
+    names = F.broadcast(searched.select(F.col(group_col).alias("__large")))
+    rest = df.join(names, F.col(group_col).eqNullSafe(F.col("__large")), "left_anti")
+    return _small_groups(rest, group_col, value, probabilities, ends).unionByName(searched)
+
+
+def _small_groups(df: DataFrame, group_col: str, value: Column, probabilities: list[float], ends: list) -> DataFrame:
+    exact = F.percentile(value, F.array(*[F.lit(float(p)) for p in probabilities]))
+    return df.groupBy(group_col).agg(ends[0], exact.alias("percentiles"), ends[1])
+
+
 def kth_smallest(df: DataFrame, column: str, ranks: list[int], count: int | None = None,
                  accuracy: int = DEFAULT_ACCURACY, collect_limit: int = DEFAULT_COLLECT_LIMIT) -> dict[int, float]:
     """Values at the given 0-based ranks among the column's non-null values, keyed by rank."""

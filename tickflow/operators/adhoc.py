@@ -50,7 +50,7 @@ def check_query(spark: SparkSession, sql: str) -> str:
     try:
         spark.sql(f"DESCRIBE QUERY {text}")
     except Exception as e:
-        raise NotAQuery(f"not a single read-only query: {str(e).splitlines()[0][:200]}") from e
+        raise NotAQuery(f"not a single read-only query: {str(e).splitlines()[0]}") from e
     return text
 
 
@@ -60,8 +60,14 @@ def run_query(spark: SparkSession, sql: str) -> DataFrame:
 
 
 def run_named(spark: SparkSession, statements: dict[str, str]) -> dict[str, DataFrame]:
-    """Run a name-to-SQL map of read-only queries, returning the DataFrames by name."""
-    return {name: run_query(spark, sql) for name, sql in statements.items()}
+    """Run a name-to-SQL map of read-only queries, returning the DataFrames by name; an error names its statement."""
+    results = {}
+    for name, sql in statements.items():
+        try:
+            results[name] = run_query(spark, sql)
+        except NotAQuery as e:
+            raise NotAQuery(f"{name}: {e}") from e
+    return results
 
 
 # Sample questions answered over full_stocks.

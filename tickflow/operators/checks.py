@@ -38,14 +38,20 @@ def round_trip_differences(
     """Multiset difference of two versions of each row, both carried on one row.
 
     ``rows`` holds a struct column ``original`` with the first version and the
-    ``columns`` of the second. Each row is emitted as (+1, first) and
+    ``columns`` of the second. Rows whose versions are equal cancel out and are
+    dropped before the shuffle. Each other row is emitted as (+1, first) and
     (-1, second); one grouped sum over all columns (pre-aggregated per task)
     leaves each distinct row's surplus, expanded back into that many rows with
     ``side`` ``left`` (only in the first) or ``right`` (only in the second).
     """
+    # The one-element array keeps the expressions behind the second version from being repeated in the filter.
+    second = F.explode(F.array(F.struct(*columns))).alias("__second")
+    rows = rows.select(original, second).where(~F.col(original).eqNullSafe(F.col("__second")))
     pair = F.array(
-        F.struct(F.lit(1).alias("__s"), *[F.col(f"{original}.{c}").alias(c) for c in columns]),
-        F.struct(F.lit(-1).alias("__s"), *[F.col(c) for c in columns]),
+        *[
+            F.struct(F.lit(sign).alias("__s"), *[F.col(f"{version}.{c}").alias(c) for c in columns])
+            for sign, version in ((1, original), (-1, "__second"))
+        ]
     )
     signed = rows.select(F.explode(pair).alias("__p")).select("__p.*")
     surplus = signed.groupBy(*columns).agg(F.sum("__s").alias("__n")).where(F.col("__n") != 0)

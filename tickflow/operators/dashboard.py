@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow.functions.columns import day_type, size_tier, sum_or_zero
-from tickflow.functions.quantiles import MAX_GROUPS, order_statistics
+from tickflow.functions.quantiles import grouped_percentiles
 from tickflow.schemas import ALL_DAYS
 
 
@@ -184,22 +184,10 @@ def latest_trades(df: DataFrame, k: int = 100, order_cols: list[str] | None = No
     ).orderBy("position")
 
 
-DISTRIBUTION_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_account_type", T.StringType()),
-        T.StructField("min_amount", T.DoubleType()),
-        T.StructField("q1_amount", T.DoubleType()),
-        T.StructField("median_amount", T.DoubleType()),
-        T.StructField("q3_amount", T.DoubleType()),
-        T.StructField("max_amount", T.DoubleType()),
-    ]
-)
-
-
 def amount_distribution(df: DataFrame, group_col: str = "customer_account_type", exact: bool = True) -> DataFrame:
     """Box-plot statistics of trade amount per group: min, quartiles, median, max.
 
-    Exact quartiles come from the distributed order-statistic search;
+    Exact quartiles come from ``grouped_percentiles``, which takes groups of any number and size;
     approximate ones (rank error at most 1/10000) from one aggregation.
     """
     value = F.when(~F.isnan("total_trade_amount"), F.col("total_trade_amount"))
@@ -212,22 +200,15 @@ def amount_distribution(df: DataFrame, group_col: str = "customer_account_type",
             q[2].alias("q3_amount"),
             F.max(value).alias("max_amount"),
         ).withColumnRenamed(group_col, "customer_account_type").orderBy("customer_account_type")
-    spark: SparkSession = df.sparkSession
-    ends = (
-        df.groupBy(group_col)
-        .agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
-    )
-    if len(ends) > MAX_GROUPS:
-        raise ValueError(f"amount distribution supports at most {MAX_GROUPS} groups")
-    counts = {(r[group_col], "total_trade_amount"): r["n"] for r in ends}
-    quartiles = order_statistics(df, ["total_trade_amount"], [0.25, 0.5, 0.75], group_col, counts=counts)
-    rows = []
-    for r in ends:
-        q1, med, q3 = quartiles[(r[group_col], "total_trade_amount")]
-        rows.append((r[group_col], r["lo"], q1, med, q3, r["hi"]))
-    return spark.createDataFrame(rows, DISTRIBUTION_SCHEMA).orderBy("customer_account_type")
+    q = F.col("percentiles")
+    return grouped_percentiles(df, group_col, "total_trade_amount", [0.25, 0.5, 0.75]).select(
+        F.col(group_col).alias("customer_account_type"),
+        F.col("lo").alias("min_amount"),
+        q[0].alias("q1_amount"),
+        q[1].alias("median_amount"),
+        q[2].alias("q3_amount"),
+        F.col("hi").alias("max_amount"),
+    ).orderBy("customer_account_type")
 
 
 def filter_options(
@@ -249,3 +230,20 @@ def filter_options(
     )
     kind_order = F.array_position(F.array(F.lit("ticker"), F.lit("sector"), F.lit("account_type")), F.col("option_type"))
     return out.orderBy(kind_order, "value")
+
+
+# Each chart's table with the number of its key columns.
+CHARTS = {
+    "amount_by_ticker": (amount_by_ticker, 1),
+    "sector_price": (sector_price, 1),
+    "buy_sell_counts": (buy_sell_counts, 1),
+    "activity_by_weekday": (activity_by_weekday, 1),
+    "trades_per_customer": (trades_per_customer, 1),
+    "top_customers": (top_customers, 1),
+    "amount_distribution": (amount_distribution, 1),
+    "sector_price_by_type": (sector_price_by_type, 2),
+    "holiday_avg_amount": (holiday_avg_amount, 1),
+    "holiday_amount_share": (holiday_amount_share, 1),
+    "holiday_sector_amount": (holiday_sector_amount, 2),
+    "trade_size_tiers": (trade_size_tiers, 1),
+}

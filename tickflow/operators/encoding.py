@@ -23,11 +23,10 @@ from tickflow.functions.columns import (
     ticker_from_code,
     weekday_from_code,
 )
+from tickflow.operators.rows import with_position
+from tickflow.operators.star import broadcast_if_bounded
 from tickflow.schemas import FLAG_COLUMNS, LABEL_VOCABULARIES, MERGED_COLUMNS, ONE_HOT_VOCABULARIES
 
-# A fitted vocabulary larger than this is refused rather than collected.
-MAX_VOCABULARY = 100_000
-
 # Columns an encoded row keeps as they are, before and after the label codes.
 _PASS_THROUGH = ["transaction_id", "timestamp", "customer_id"]
 
@@ -83,6 +82,21 @@ def encode(
     return df.select(*out)
 
 
+def encode_by_lookup(df: DataFrame, label_table: DataFrame) -> DataFrame:
+    """``encode`` with the ticker and day codes of a fitted lookup table, of any size; other values give -1.
+
+    ``label_table`` has (column_name, original_value, encoded_value), each value once per column. It is joined, by
+    broadcast while its row count allows.
+    """
+    columns = list(LABEL_VOCABULARIES)
+    for c in columns:
+        codes = label_table.where(F.col("column_name") == c)
+        codes = codes.select(F.col("original_value").alias("__value"), F.col("encoded_value").alias(f"__{c}"))
+        df = df.join(broadcast_if_bounded(codes), F.col(c) == F.col("__value"), "left").drop("__value")
+    fitted = {c: F.coalesce(F.col(f"__{c}"), F.lit(-1)) for c in columns}
+    return encode(df).withColumns(fitted).drop(*[f"__{c}" for c in columns])
+
+
 def _one_hot_value(column: str, default: str | None, one_hot: dict[str, list[str]]):
     vocab = one_hot[column]
     return first_true([(F.col(indicator_name(column, v)), v) for v in vocab], default)
@@ -169,41 +183,21 @@ def decode(
 def vocabulary_first_seen(df: DataFrame, column: str, order_by: list[str]) -> DataFrame:
     """Distinct non-null values in order of their earliest row: (value, position).
 
-    Each value's earliest row is found by a min aggregation (pre-aggregated
-    per partition); only the distinct values, at most ``MAX_VOCABULARY``, are
-    collected and numbered.
+    Each value's earliest row is found by a min aggregation (pre-aggregated per partition).
     """
     first = (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.min(F.struct(*order_by)).alias("__first"))
     )
-    values = sorted(_bounded(first, column), key=lambda r: ([(x is None, x) for x in r["__first"]], r[column]))
-    return _numbered(df, column, [r[column] for r in values])
+    order = [F.asc_nulls_last(f"__first.{c}") for c in order_by] + [F.asc(column)]
+    return with_position(first, order).select(column, "position")
 
 
 def vocabulary_sorted(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values in ascending code-point order: (value, position)."""
     distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    values = sorted((r[column] for r in _bounded(distinct, column)), key=_code_points)
-    return _numbered(df, column, values)
-
-
-def _code_points(value: str) -> list[int]:
-    return [ord(ch) for ch in value]
-
-
-def _bounded(df: DataFrame, column: str) -> list:
-    rows = df.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {column} exceeds {MAX_VOCABULARY} values")
-    return rows
-
-
-def _numbered(df: DataFrame, column: str, values: list) -> DataFrame:
-    field = df.schema[column]
-    schema = T.StructType([T.StructField(column, field.dataType), T.StructField("position", T.IntegerType(), False)])
-    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
+    return with_position(distinct, [F.asc(column)])
 
 
 def one_hot_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -216,7 +210,6 @@ def one_hot_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     parts = []
     for c in columns:
         values = df.where(F.col(c).isNotNull()).select(F.col(c).alias("v")).distinct()
-        _bounded(values, c)
         parts.append(
             values.agg(
                 F.lit(c).alias("original_column"),
@@ -264,15 +257,16 @@ def vocabularies_from_lookups(label_table: DataFrame, one_hot_table: DataFrame)
 
     ``label_table`` has (column_name, original_value, encoded_value) and
     ``one_hot_table`` (original_column, new_columns). Label values are ordered by
-    code; indicator names lose their ``<column>_`` prefix. Both tables are small
-    and bounded before they are collected.
+    code; indicator names lose their ``<column>_`` prefix. The vocabularies become
+    part of the query text, so this is for lookups of a few thousand values; use
+    ``encode_by_lookup`` for larger ones.
     """
     labels: dict[str, list[str]] = {}
-    for r in sorted(_bounded(label_table, "label lookup"), key=lambda r: (r["column_name"], r["encoded_value"])):
+    for r in sorted(label_table.collect(), key=lambda r: (r["column_name"], r["encoded_value"])):
         if r["column_name"] not in FLAG_COLUMNS:
             labels.setdefault(r["column_name"], []).append(r["original_value"])
     one_hot: dict[str, list[str]] = {}
-    for r in _bounded(one_hot_table, "one-hot lookup"):
+    for r in one_hot_table.collect():
         prefix = r["original_column"] + "_"
         names = [n for n in (r["new_columns"] or "").split(",") if n]
         one_hot[r["original_column"]] = [n[len(prefix):] if n.startswith(prefix) else n for n in names]

@@ -16,15 +16,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickflow.functions.quantiles import kth_smallest
 from tickflow.operators.rows import COPY_CHUNK, replicate
 
 HASH_BITS = 53  # integers below 2**53 are exact as doubles
-MAX_TIED_VARIANTS = 10_000  # distinct rows that may share the cut-off hash
 
 
 def sample_size(n: int, fraction: float) -> int:
@@ -43,34 +41,25 @@ def row_hash(columns: list[str], seed: int) -> F.Column:
     return F.pmod(h, F.lit(2**HASH_BITS)).cast("double")
 
 
-def with_row_hash(df: DataFrame, seed: int = 42, name: str = "__h") -> DataFrame:
-    """``df`` with its seeded content hash, to be stored once before splitting a large table."""
-    return df.withColumn(name, row_hash(df.columns, seed))
-
-
 def split_sample(
-    df: DataFrame, fraction: float = 0.05, seed: int = 42, flag: str = "streamed", hash_col: str | None = None
+    df: DataFrame, fraction: float = 0.05, seed: int = 42, flag: str = "streamed", hashes: DataFrame | None = None
 ) -> DataFrame:
     """Every row of ``df`` once, plus a boolean ``flag`` set on exactly round(fraction * N) rows.
 
-    The search for the cut-off reads the hash several times; when ``df``
-    already carries it (``hash_col``, from ``with_row_hash``, ideally stored),
-    those passes read that one column instead of hashing every column again.
+    The search for the cut-off reads the hash of every row several times. ``hashes`` may give them as a stored table
+    of one column ``__h`` (``row_hashes``), which is then all that those passes read.
     """
-    if hash_col is None:
-        columns = df.columns
-        hashed = df.withColumn("__h", row_hash(columns, seed))
-    else:
-        columns = [c for c in df.columns if c != hash_col]
-        hashed = df.withColumnRenamed(hash_col, "__h")
-    n = hashed.count()
+    columns = df.columns
+    hashed = df.withColumn("__h", row_hash(columns, seed))
+    hashes = hashed.select("__h") if hashes is None else hashes
+    n = hashes.count()
     m = sample_size(n, fraction)
     if m == 0:
         return df.withColumn(flag, F.lit(False))
     if m == n:
         return df.withColumn(flag, F.lit(True))
-    cut = kth_smallest(hashed, "__h", [m - 1], count=n)[m - 1]
-    counts = hashed.agg(
+    cut = kth_smallest(hashes, "__h", [m - 1], count=n)[m - 1]
+    counts = hashes.agg(
         F.count_if(F.col("__h") < F.lit(cut)).alias("below"), F.count_if(F.col("__h") == F.lit(cut)).alias("tied")
     ).first()
     need = m - counts["below"]
@@ -80,6 +69,11 @@ def split_sample(
     return rest.unionByName(_mark_ties(hashed.where(F.col("__h") == F.lit(cut)), columns, need, seed, flag))
 
 
+def row_hashes(df: DataFrame, seed: int = 42) -> DataFrame:
+    """The content hash of every row as the one column ``__h``, to be stored before splitting a large table."""
+    return df.select(row_hash(df.columns, seed).alias("__h"))
+
+
 def _mark_ties(ties: DataFrame, columns: list[str], need: int, seed: int, flag: str) -> DataFrame:
     """Exactly ``need`` of the rows sharing the cut-off hash marked, by counts of identical rows.
 
@@ -90,20 +84,15 @@ def _mark_ties(ties: DataFrame, columns: list[str], need: int, seed: int, flag:
     order of a second seeded hash, and the copies are emitted again in chunks
     spread over tasks. The result is the same on every run and retry.
     """
-    second = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in columns]).alias("__h2")
-    variants = ties.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"), F.first(second).alias("__h2"))
-    rows = variants.limit(MAX_TIED_VARIANTS + 1).collect()
-    if len(rows) > MAX_TIED_VARIANTS:
-        raise ValueError("too many distinct rows share the cut-off hash")
-    plan, left = [], need
-    for r in sorted(rows, key=lambda r: (r["__h2"], str([r[c] for c in columns]))):
-        take = min(left, r["__n"])
-        left -= take
-        values = tuple(r[c] for c in columns)
-        plan += [values + (True, take), values + (False, r["__n"] - take)]
-    schema = T.StructType(
-        [ties.schema[c] for c in columns]
-        + [T.StructField(flag, T.BooleanType(), False), T.StructField("__copies", T.LongType(), False)]
+    second = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in columns])
+    variants = ties.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).withColumn("__h2", second)
+    # The window holds one row for each different content with the same 53-bit hash: one, but for collisions.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("__h2", *columns).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.lit(need) - F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+    taken = variants.withColumn("__take", F.greatest(F.lit(0), F.least("__n", left)))
+    shares = F.array(
+        F.struct(F.lit(True).alias(flag), F.col("__take").alias("__copies")),
+        F.struct(F.lit(False).alias(flag), (F.col("__n") - F.col("__take")).alias("__copies")),
     )
-    counted = ties.sparkSession.createDataFrame([p for p in plan if p[-1] > 0], schema)
+    counted = taken.select(*columns, F.explode(shares).alias("__share")).select(*columns, "__share.*")
     return replicate(counted, "__copies", COPY_CHUNK)

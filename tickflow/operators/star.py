@@ -18,7 +18,6 @@ from tickflow.schemas import MERGED_COLUMNS, TICKERS
 BROADCAST_MAX_ROWS = 2_000_000
 # Customers holding at least this share of trades are salted in a shuffle join.
 HOT_KEY_SHARE = 0.01
-HOT_KEY_LIMIT = 100
 SALTS = 64
 
 
@@ -61,15 +60,15 @@ def project_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = HOT_KEY_LIMIT) -> list:
-    """Non-null values of ``key`` holding at least ``share`` of the rows, busiest first, at most ``limit``.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Non-null values of ``key`` holding at least ``share`` of the rows, busiest first.
 
-    One aggregation pre-aggregated per task; only the few hot values are collected.
+    One aggregation pre-aggregated per task; only the hot values, at most 1/share of them, are collected.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     total = df.count()
     threshold = max(1, int(share * total))
-    hot = counts.where(F.col("__n") >= threshold).orderBy(F.desc("__n"), F.asc(key)).limit(limit).collect()
+    hot = counts.where(F.col("__n") >= threshold).orderBy(F.desc("__n"), F.asc(key)).collect()
     return [r[key] for r in hot]
 
 

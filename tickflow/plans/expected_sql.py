@@ -751,7 +751,74 @@ FROM daily_trade_prices UNPIVOT INCLUDE NULLS (stock_price FOR stock_ticker IN (
 GROUP BY ALL ORDER BY stock_ticker, month
 """
 
+PORTFOLIO_VALUE_HISTORY_SQL = "WITH filled AS (" + CLEAN_PRICES_SQL + """),
+prices AS (FROM filled UNPIVOT INCLUDE NULLS (price FOR stock_ticker IN (COLUMNS(* EXCLUDE (date))))),
+counted AS (
+    SELECT customer_id, stock_ticker, timestamp AS day, CASE transaction_type WHEN 'BUY' THEN quantity ELSE -quantity END AS q
+    FROM trades
+    WHERE customer_id IS NOT NULL AND quantity IS NOT NULL AND transaction_type IN ('BUY', 'SELL')
+      AND stock_ticker IN (SELECT stock_ticker FROM prices)
+),
+months AS (
+    SELECT customer_id, CAST(last_day(CAST(unnest(generate_series(date_trunc('month', min(day)),
+           (SELECT date_trunc('month', max(timestamp)) FROM trades), INTERVAL 1 MONTH)) AS DATE)) AS DATE) AS month_end
+    FROM counted GROUP BY customer_id
+),
+ends AS (SELECT DISTINCT month_end FROM months),
+latest AS (
+    SELECT month_end, stock_ticker, arg_max(price, (date, price)) AS price
+    FROM ends JOIN prices ON date <= month_end GROUP BY ALL
+),
+held AS (
+    SELECT customer_id, month_end, stock_ticker, sum(q) AS held
+    FROM months JOIN counted USING (customer_id) WHERE day <= month_end GROUP BY ALL
+)
+SELECT customer_id, month_end,
+       count(*) FILTER (WHERE held <> 0) AS open_positions,
+       count(*) FILTER (WHERE held <> 0 AND price IS NULL) AS unpriced_positions,
+       coalesce(sum(held * price) FILTER (WHERE held > 0), 0.0) AS long_value,
+       coalesce(sum(held * price) FILTER (WHERE held < 0), 0.0) AS short_value
+FROM held LEFT JOIN latest USING (month_end, stock_ticker) GROUP BY ALL
+"""
+
+NAMED_SQL_BATCH_SQL = MERGED_TRADES_CTE + """,
+years AS (SELECT CAST(year(timestamp) AS VARCHAR) AS label, count(*) AS trades, sum(total_trade_amount) AS amount FROM view GROUP BY ALL),
+types AS (
+    SELECT transaction_type AS label, count(*) AS trades, max(total_trade_amount) AS largest
+    FROM view WHERE quantity > 1000 GROUP BY ALL
+)
+SELECT 'turnover_by_year' AS statement, label, 'trades' AS measure, CAST(trades AS DOUBLE) AS value FROM years
+UNION ALL SELECT 'turnover_by_year', label, 'amount', amount FROM years
+UNION ALL SELECT 'large_trades_by_type', label, 'trades', trades FROM types
+UNION ALL SELECT 'large_trades_by_type', label, 'largest_amount', largest FROM types
+UNION ALL SELECT 'customers_by_ticker', stock_ticker, 'customers', count(DISTINCT customer_id) FROM view GROUP BY ALL
+"""
+
+STREAM_FINAL_TABLE_SQL = _FINAL_CTE + """
+SELECT 'history' AS source, CAST(NULL AS BIGINT) AS msg_offset, * FROM enc
+UNION ALL
+SELECT 'stream', * FROM stream_enc
+"""
+
+STREAM_LATE_TRADES_SQL = _FEED_CTE + """,
+firsts AS (
+    SELECT timestamp, CASE WHEN isnan(total_trade_amount) THEN NULL ELSE total_trade_amount END AS amount,
+           date_diff('day', timestamp, CAST(epoch_ms(epoch_ms(arrival_ts)) AS DATE)) AS delay
+    FROM msgs WHERE transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY msg_offset) = 1
+)
+SELECT timestamp, count(*) FILTER (WHERE delay <= 0) AS on_time_trades, count(*) FILTER (WHERE delay > 0) AS late_trades,
+       coalesce(sum(amount) FILTER (WHERE delay <= 0), 0.0) AS on_time_amount,
+       coalesce(sum(amount) FILTER (WHERE delay > 0), 0.0) AS late_amount,
+       CAST(greatest(max(delay), 0) AS INTEGER) AS longest_delay_days
+FROM firsts WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
 EXPECTED_SQL = {
+    "portfolio_value_history": PORTFOLIO_VALUE_HISTORY_SQL,
+    "named_sql_batch": NAMED_SQL_BATCH_SQL,
+    "stream_final_table": STREAM_FINAL_TABLE_SQL,
+    "stream_late_trades": STREAM_LATE_TRADES_SQL,
     "amount_by_tier_and_type": AMOUNT_BY_TIER_AND_TYPE_SQL,
     "volume_by_ticker": VOLUME_BY_TICKER_SQL,
     "avg_price_by_sector": AVG_PRICE_BY_SECTOR_SQL,

@@ -51,7 +51,7 @@ def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
         return stored
     identity = stages.input_identity(spark, source_dir)
     stored = sinks.write_and_reload(spread(stages.merged_trades(spark, source_dir)), path)
-    stages.remember_stored(path, identity)
+    stages.remember_stored(spark, path, identity)
     return stored
 
 
@@ -114,25 +114,32 @@ def split_for_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _split_stored(spark: SparkSession, source_dir: str, merged: DataFrame) -> DataFrame:
     """Mark the sample and store both shares in one write, partitioned by ``streamed``."""
-    path = _out(spark, source_dir, "split/all")
-    hashed = sinks.write_and_reload(split.with_row_hash(merged), _out(spark, source_dir, "work/merged_hashed"))
-    sinks.write_table(split.split_sample(hashed, hash_col="__h"), path, partition_by=["streamed"])
+    path, identity = _out(spark, source_dir, "split"), stages.input_identity(spark, source_dir)
+    hashes = sinks.write_and_reload(split.row_hashes(merged), _out(spark, source_dir, "work/row_hashes"))
+    sinks.write_table(split.split_sample(merged, hashes=hashes), path, partition_by=["streamed"])
     marked = _read_split(spark, source_dir)
     batch = marked.where(~F.col("streamed")).drop("streamed")
     days = encoding.vocabulary_first_seen(batch, "day_name", ["timestamp", "transaction_id"])
     tickers = encoding.vocabulary_sorted(batch, "stock_ticker")
     sinks.write_table(days, _out(spark, source_dir, "lookups/day_names"))
     sinks.write_table(tickers, _out(spark, source_dir, "lookups/tickers"))
+    stages.remember_stored(spark, path, identity)
     return marked
 
 
+def _ensure_split(spark: SparkSession, source_dir: str) -> None:
+    """Split the merged rows unless the stored split is from the present inputs."""
+    if stages.stored_if_current(spark, source_dir, _out(spark, source_dir, "split")) is None:
+        split_for_stream(spark, source_dir)
+
+
 SPLIT_SCHEMA = T.StructType(schemas.MERGED.fields + [T.StructField("streamed", T.BooleanType())])
 
 
 def _read_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored split, typed by its declared schema (also when a share is empty); filters on
     ``streamed`` prune to that share's folder."""
-    return spark.read.schema(SPLIT_SCHEMA).parquet(_out(spark, source_dir, "split/all"))
+    return sinks.read_current(spark, _out(spark, source_dir, "split"), SPLIT_SCHEMA)
 
 
 def vocab_first_seen_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,30 +174,28 @@ def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     Label codes are those of the stored lookup, so it decodes the rows. Indicator columns are always the fixed ones;
     the stored names also list odd spellings that the batch share holds.
     """
-    split_for_stream(spark, source_dir)
+    _ensure_split(spark, source_dir)
     return _encode_batch_share(spark, source_dir)
 
 
 def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = _read_split(spark, source_dir).where(~F.col("streamed")).drop("streamed")
-    days = spark.read.parquet(_out(spark, source_dir, "lookups/day_names"))
-    tickers = spark.read.parquet(_out(spark, source_dir, "lookups/tickers"))
+    days = sinks.read_current(spark, _out(spark, source_dir, "lookups/day_names"))
+    tickers = sinks.read_current(spark, _out(spark, source_dir, "lookups/tickers"))
     codes = sinks.write_and_reload(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
-    columns = sinks.write_and_reload(encoding.one_hot_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
-    fitted, _ = encoding.vocabularies_from_lookups(codes, columns)
-    encoded = encoding.encode(batch, labels=schemas.LABEL_VOCABULARIES | fitted)
-    return sinks.write_and_reload(encoded, _out(spark, source_dir, "encoded_batch"))
+    sinks.write_table(encoding.one_hot_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
+    return sinks.write_and_reload(encoding.encode_by_lookup(batch, codes), _out(spark, source_dir, "encoded_batch"))
 
 
 def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the streamed 5% as JSON messages followed by one end marker; return what was published."""
-    split_for_stream(spark, source_dir)
+    _ensure_split(spark, source_dir)
     return _publish_streamed_share(spark, source_dir)
 
 
 def _publish_streamed_share(spark: SparkSession, source_dir: str) -> DataFrame:
     streamed = _read_split(spark, source_dir).where(F.col("streamed")).select(*MERGED_COLUMNS)
-    topic = _out(spark, source_dir, "replay_topic")
+    topic = sinks.new_version(_out(spark, source_dir, "replay_topic"))
     feed.publish_replay(feed.replay_messages(streamed), path=topic)
     return spark.read.parquet(topic)
 
@@ -208,7 +213,17 @@ def _parsed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consume_feed_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the feed: drop markers, quarantine bad messages, append encoded trades to the stream history."""
+    """Stream the feed: drop markers, quarantine bad messages, append encoded trades to the stream history.
+
+    When a database is named, its final table is replaced with the history and all stream rows.
+    """
+    stream = _consume(spark, source_dir)
+    if sinks.jdbc_options(spark) is not None:
+        _publish_final(spark, source_dir, encoding.encode(stored_merged(spark, source_dir)), stream)
+    return stream
+
+
+def _consume(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = _parsed_feed(spark, source_dir)
     base = _out(spark, source_dir, "stream")
     encoded = feed.encode_messages(parsed)
@@ -237,7 +252,7 @@ def _stream_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def _monitor(spark: SparkSession, source_dir: str, name: str, aggregate: DataFrame) -> DataFrame:
     base = _out(spark, source_dir, "stream")
     monitors.run_complete(aggregate, f"{base}/monitors/{name}", f"{base}/_checkpoints/{name}")
-    return sinks.read_or_empty(spark, f"{base}/monitors/{name}", aggregate.schema)
+    return sinks.read_current(spark, f"{base}/monitors/{name}", aggregate.schema)
 
 
 def stream_trade_size_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,6 +356,21 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_or_empty(spark, f"{base}/dedup", schema).drop("batch")
 
 
+def stream_late_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trading day: trades and amount that arrived on the day itself, and those that came later.
+
+    The stream stores each transaction's first delivery; the days are summed over these, so a trade counts however
+    late it comes, and neither a redelivery nor a restart counts twice.
+    """
+    rows = feed.trade_rows(_parsed_feed(spark, source_dir), keep=["msg_offset", "arrival_ts"])
+    rows = rows.select("transaction_id", "msg_offset", "arrival_ts", "timestamp", "total_trade_amount")
+    base = _out(spark, source_dir, "stream")
+    monitors.run_dedup(rows, f"{base}/arrivals", f"{base}/_checkpoints/arrivals", corrections=True)
+    schema = T.StructType(rows.schema.fields + [T.StructField("batch", T.LongType())])
+    arrivals = monitors.earliest(sinks.read_or_empty(spark, f"{base}/arrivals", schema).drop("batch"))
+    return sinks.write_and_reload(monitors.late_trades(arrivals), f"{base}/monitors/late_trades")
+
+
 # ---------------------------------------------------------------------------
 # Final table and ad-hoc SQL
 
@@ -348,17 +378,41 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def final_encoded_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encoded history rows followed by the encoded stream rows, stored and loaded into the database."""
     apply_recommended_conf(spark)
-    identity = stages.input_identity(spark, source_dir)
     merged = stages.merged_source(spark, source_dir, _out(spark, source_dir, "merged_trades"))
-    history = stages.with_source(encoding.encode(merged), "history")
-    stream = stages.with_source(consume_feed_encode(spark, source_dir).drop("msg_offset"), "stream")
-    final = history.unionByName(stream)
-    path = _out(spark, source_dir, "final_encoded")
+    return _publish_final(spark, source_dir, encoding.encode(merged), _consume(spark, source_dir))
+
+
+def _publish_final(spark: SparkSession, source_dir: str, history: DataFrame, stream: DataFrame) -> DataFrame:
+    path, identity = _out(spark, source_dir, "final_encoded"), stages.input_identity(spark, source_dir)
+    stream = stages.with_source(stream.drop("msg_offset"), "stream")
+    final = stages.with_source(history, "history").unionByName(stream)
     published = sinks.publish(final, path, table="stockanalytics_encoded")
-    stages.remember_stored(path, identity)
+    stages.remember_stored(spark, path, identity)
     return published
 
 
+def stream_final_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the live final table: the encoded history, stored once, and every trade that the consumer appends.
+
+    ``read_live_table`` gives its rows at any time, also while a consumer runs.
+    """
+    path = _out(spark, source_dir, "live_history")
+    if stages.stored_if_current(spark, source_dir, path) is None:
+        identity = stages.input_identity(spark, source_dir)
+        sinks.write_table(encoding.encode(stored_merged(spark, source_dir)), path)
+        stages.remember_stored(spark, path, identity)
+    _consume(spark, source_dir)
+    return read_live_table(spark, source_dir)
+
+
+def read_live_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live final table as it stands: all history rows, and the stream rows of every finished micro-batch."""
+    history = sinks.read_current(spark, _out(spark, source_dir, "live_history"))
+    history = history.select(F.lit(None).cast("bigint").alias("msg_offset"), *history.columns)
+    stream = sinks.read_or_empty(spark, _out(spark, source_dir, "stream") + "/encoded", history.schema)
+    return stages.with_source(history, "history").unionByName(stages.with_source(stream, "stream"))
+
+
 def _final(spark: SparkSession, source_dir: str) -> DataFrame:
     """The final table, made anew unless it is stored and no input has changed since."""
     stored = stages.stored_if_current(spark, source_dir, _out(spark, source_dir, "final_encoded"))
@@ -408,12 +462,12 @@ def adhoc_sector_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row and column counts of the raw trades, merged, encoded, streamed and final tables."""
+    """Row and column counts of the raw trades and of the stored merged, encoded, streamed and final tables."""
     trades = read_stored(spark, source_dir, "trades")
-    merged = stages.merged_source(spark, source_dir, _out(spark, source_dir, "merged_trades"))
-    encoded = encoding.encode(merged)
-    stream = consume_feed_encode(spark, source_dir)
-    final = final_encoded_table(spark, source_dir).drop("source")
+    merged = stored_merged(spark, source_dir)
+    encoded = jobs.encode_with_saved_lookups(spark, source_dir)
+    stream = _consume(spark, source_dir)
+    final = _publish_final(spark, source_dir, encoded, stream).drop("source")
     stage_list = [
         ("trades", trades, len(trades.columns)),
         ("merged", merged, len(merged.columns)),
@@ -434,12 +488,8 @@ def daily_trade_run(spark: SparkSession, source_dir: str) -> DataFrame:
     _encode_batch_share(spark, source_dir)
     _publish_streamed_share(spark, source_dir)
     history = sinks.write_and_reload(encoding.encode(merged), _out(spark, source_dir, "encoded_trades"))
-    stream = consume_feed_encode(spark, source_dir)
-    final = sinks.publish(
-        stages.with_source(history, "history").unionByName(stages.with_source(stream.drop("msg_offset"), "stream")),
-        _out(spark, source_dir, "final_encoded"),
-        table="stockanalytics_encoded",
-    )
+    stream = _consume(spark, source_dir)
+    final = _publish_final(spark, source_dir, history, stream)
     sinks.write_table(encoding.decode(history), _out(spark, source_dir, "readable_trades"))
     view = sinks.write_and_reload(encoding.analytics_view(history), _out(spark, source_dir, "analytics_view"))
     jobs.publish_results(spark, source_dir, view)

@@ -8,15 +8,18 @@ results write them below the session's shared warehouse (see
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickflow.operators import analytics, cleaning, dashboard, encoding, star
+from tickflow.functions.columns import long_measures
+from tickflow.operators import analytics, cleaning, dashboard, encoding, portfolio, star
 from tickflow.plans import stages
 from tickflow.schemas import TICKERS
 from tickflow.session import apply_recommended_conf, output_dir
 from tickflow.sources import sinks
-from tickflow.sources.tables import read_table, spread
+from tickflow.sources.tables import import_csv, read_table, spread
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -152,10 +155,23 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = star.integrate_trades(trades, raw.customers, raw.dates, raw.stocks, prices)
     path = _out(spark, source_dir, "merged_trades")
     stored = sinks.publish(spread(merged), path, table="stockanalytics")
-    stages.remember_stored(path, raw.identity)
+    stages.remember_stored(spark, path, raw.identity)
     return stored
 
 
+def merge_csv_inputs(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The merged trade table straight from headed CSV files ``<table>.csv``, the form in which raw inputs arrive."""
+    typed = sinks.new_version(_out(spark, csv_dir, "from_csv"))
+    return build_merged_trades(spark, import_csv(spark, csv_dir, typed))
+
+
+def portfolio_value_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of every customer's holdings at each month's end, at the latest filled prices."""
+    apply_recommended_conf(spark)
+    filled = stages.fill_prices(read_table(spark, source_dir, "daily_trade_prices")).prices
+    return portfolio.value_history(read_table(spark, source_dir, "trades"), star.unpivot_prices(filled))
+
+
 # ---------------------------------------------------------------------------
 # Encoding and decoding
 
@@ -264,6 +280,23 @@ def publish_results(spark: SparkSession, source_dir: str, view: DataFrame) -> di
         return {name: f.result() for name, f in futures.items()}
 
 
+def named_sql_batch(spark: SparkSession, source_dir: str, statements: dict[str, str] | None = None) -> DataFrame:
+    """Run a caller's named SQL statements over the view ``transactions`` and store each result under its name.
+
+    Each statement returns a label column and numeric columns. Returns all results in one long relation (statement,
+    label, measure, value). A statement that fails raises an error that names it.
+    """
+    view = sinks.write_and_reload(_view(spark, source_dir), _out(spark, source_dir, "analytics_view"))
+    results = []
+    for name, result in analytics.run_sql_batch(view, statements or analytics.TURNOVER_STATEMENTS).items():
+        try:
+            stored = sinks.publish(result, _out(spark, source_dir, f"statements/{name}"), name)
+        except Exception as e:
+            raise RuntimeError(f"statement {name} failed") from e
+        results.append(long_measures(stored, 1).select(F.lit(name).alias("statement"), F.col("group1").alias("label"), "measure", "value"))
+    return reduce(DataFrame.unionByName, results)
+
+
 # ---------------------------------------------------------------------------
 # Dashboard
 
@@ -373,12 +406,41 @@ def filtered_trades(spark: SparkSession, source_dir: str, selection: dict | None
     return stored
 
 
+# The selection that a refresh of the whole dashboard uses by default.
+DASHBOARD_SELECTION = {
+    "tickers": [],
+    "sectors": ["Technology", "Energy"],
+    "account_types": ["Retail"],
+    "start": "2024-01-01",
+    "end": "2024-12-31",
+}
+
+
+def dashboard_for_selection(spark: SparkSession, source_dir: str, selection: dict | None = None) -> DataFrame:
+    """Every dashboard chart over only the trades that pass the selection, in one long relation.
+
+    The selected rows are also exported as CSV, and the latest 100 of them stored with the row count.
+    """
+    selection = DASHBOARD_SELECTION if selection is None else selection
+    rows = dashboard.filter_trades(_dashboard(spark, source_dir), **selection)
+    rows = sinks.write_and_reload(rows, _out(spark, source_dir, "selection/rows"))
+    sinks.export_csv(rows, _out(spark, source_dir, "exports/selection"), skip_empty=False, stamp=True)
+    readable = dashboard.filter_trades(_readable(spark, source_dir), **selection)
+    readable = sinks.write_and_reload(readable, _out(spark, source_dir, "selection/readable"))
+    sinks.write_table(dashboard.latest_trades(readable), _out(spark, source_dir, "selection/latest_trades"))
+    charts = [
+        long_measures(chart(readable if name == "trade_size_tiers" else rows), keys).select(F.lit(name).alias("chart"), "*")
+        for name, (chart, keys) in dashboard.CHARTS.items()
+    ]
+    return reduce(DataFrame.unionByName, charts)
+
+
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Filter choices read back from the published analytical results."""
+    """Filter choices read back from the published analytical results, in the database when one is named."""
     view = _view(spark, source_dir)
     names = ["volume_by_ticker", "avg_price_by_sector", "avg_amount_by_account"]
     for name in names:
         query = analytics.ANALYTICS[name][0]
         sinks.publish(query(view), _out(spark, source_dir, f"results/{name}"), table=name)
-    published = [spark.read.parquet(_out(spark, source_dir, f"results/{n}")) for n in names]
+    published = [sinks.read_published(spark, _out(spark, source_dir, f"results/{n}"), n) for n in names]
     return dashboard.filter_options(spark, *published)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import cleaning, encoding, star
 from tickflow.schemas import RAW_TABLES, TICKERS
+from tickflow.sources import sinks
 from tickflow.sources.tables import read_table, table_path
 
 TRADE_MEASURES = ["quantity", "average_trade_size", "cumulative_portfolio_value"]
@@ -171,20 +172,21 @@ def merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge(raw, clean(raw))
 
 
-# Identity of the inputs that each table stored in this session was made from.
-_STORED: dict[str, tuple] = {}
+# For each table stored in this session: the identity of its inputs and the folder of that version.
+_STORED: dict[str, tuple[tuple, str]] = {}
 
 
-def remember_stored(path: str, identity: tuple) -> None:
-    """Record that the table at ``path`` was made from the inputs of this identity."""
-    _STORED[path] = identity
+def remember_stored(spark: SparkSession, path: str, identity: tuple) -> None:
+    """Record that the current version of the table at ``path`` was made from the inputs of this identity."""
+    _STORED[path] = identity, sinks.current_version(spark, path)
 
 
 def stored_if_current(spark: SparkSession, source_dir: str, path: str) -> DataFrame | None:
     """The table stored at ``path`` in this session if no input has changed since, else None."""
-    if path not in _STORED or _STORED[path] != input_identity(spark, source_dir):
+    identity, folder = _STORED.get(path, (None, None))
+    if folder is None or identity != input_identity(spark, source_dir):
         return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(folder)
 
 
 def merged_source(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:

@@ -3,14 +3,15 @@
 Jobs write every stage's output (lookups, cleaned tables, stream sinks and
 their checkpoints) below one shared folder. It is taken from the session:
 ``spark.tickflow.warehouse`` when set, else a ``tickflow`` folder inside the
-cluster's ``spark.checkpoint.dir``, else one inside ``spark.sql.warehouse.dir``.
-Each must name storage that every executor can reach.
+cluster's ``spark.checkpoint.dir``. Each must name storage that every executor
+can reach. Only a local session may leave both unset; it gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,11 @@ def warehouse_root(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/") + "/tickflow"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tickflow"
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {WAREHOUSE_KEY} or spark.checkpoint.dir to a folder that all executors share")
+    spark.conf.set(WAREHOUSE_KEY, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return spark.conf.get(WAREHOUSE_KEY)
 
 
 def dataset_tag(source_dir: str) -> str:

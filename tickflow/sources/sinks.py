@@ -1,7 +1,10 @@
 """Writers and readers for stage outputs: Parquet tables, CSV exports and JDBC tables.
 
 Every writer runs on the executors; nothing is pulled to the driver to be
-written. A database target is optional: jobs replace a database table only
+written. A stored table is a folder of versions: each write adds one and never
+touches the earlier ones, so a DataFrame read from the table stays readable
+while later jobs replace it. Old versions are left to the storage's own
+clean-up rules. A database target is optional: jobs replace a database table only
 when the caller names a JDBC URL (session setting ``spark.tickflow.jdbc.url``
 or an argument), and always keep a Parquet copy in the shared warehouse.
 """
@@ -9,6 +12,7 @@ or an argument), and always keep a Parquet copy in the shared warehouse.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +24,55 @@ JDBC_PASSWORD_KEY = "spark.tickflow.jdbc.password"
 JDBC_DRIVER_KEY = "spark.tickflow.jdbc.driver"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def new_version(path: str) -> str:
+    """A folder for the next version of the table at ``path``; later ones sort last."""
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest completely written version of the table at ``path``, or None."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    table = hadoop.Path(path)
+    store = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(table):
+        return None
+    names = sorted((f.getPath().getName() for f in store.listStatus(table)), reverse=True)
+    for name in names:
+        if name.startswith("v") and store.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")):
+            return f"{path}/{name}"
+    return None
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Make the rows of ``df`` the current version of the Parquet table at ``path``; returns its folder."""
+    folder = new_version(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    return folder
 
 
 def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the stored copy, which also cuts the lineage."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_table(df, path))
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current version of the table at ``path``; with a ``schema``, no rows when it has none yet."""
+    folder = current_version(spark, path)
+    if folder is None:
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written to {path}")
+        return spark.createDataFrame([], schema)
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(folder)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path`` read with ``schema``; no rows when nothing has been written there yet."""
+    """The stream output at ``path`` read with ``schema``; no rows when nothing has been written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -130,6 +160,12 @@ def read_jdbc_table(
     return reader.load()
 
 
+def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A published table: from the database when one is named, else its current Parquet version."""
+    options = jdbc_options(spark)
+    return read_current(spark, path) if options is None else read_jdbc_table(spark, table, options)
+
+
 def publish(df: DataFrame, path: str, table: str | None = None, jdbc_url: str | None = None) -> DataFrame:
     """Store ``df`` as a Parquet table and, when a database is named, replace its table too.
 

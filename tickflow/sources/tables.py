@@ -2,7 +2,8 @@
 
 Each table is read from ``<source_dir>/<name>.parquet`` and checked against its
 declared schema: a missing, extra, renamed or retyped column fails the read.
-NaN in a double column is turned into null on entry, so every later step sees
+The tables may also arrive as headed CSV files; ``import_csv`` turns a folder of
+them into typed Parquet tables that every job can read. NaN in a double column is turned into null on entry, so every later step sees
 one kind of missing value.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.schemas import RAW_TABLES
+from tickflow.schemas import BATCH_TABLES, RAW_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -60,6 +61,29 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return nan_as_null(read_stored(spark, source_dir, name))
 
 
+def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
+    """The table in ``<csv_dir>/<name>.csv`` (a file or folder) with its declared types.
+
+    A header other than the declared names fails at once, a value that does not fit its column's type fails the job
+    that reads it. Text is kept as it is, line breaks included; an empty field is null, quoted or not.
+    """
+    declared, path = RAW_TABLES[name], f"{csv_dir.rstrip('/')}/{name}.csv"
+    reader = spark.read.options(multiLine=True, escape='"', mode="FAILFAST", dateFormat="yyyy-MM-dd", encoding="UTF-8")
+    header = reader.csv(path, schema=", ".join(f"c{i} string" for i in range(len(declared)))).first()
+    if header is None or list(header) != declared.fieldNames():
+        raise SchemaMismatch(f"{name}: expected the header {declared.fieldNames()}, found {header and list(header)}")
+    df = reader.csv(path, schema=declared, header=True, enforceSchema=False)
+    texts = [f.name for f in declared.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in texts})
+
+
+def import_csv(spark: SparkSession, csv_dir: str, target: str, names: list[str] = BATCH_TABLES) -> str:
+    """Store the CSV tables of ``csv_dir`` as Parquet below ``target``, a new folder for jobs to read; returns it."""
+    for name in names:
+        read_csv_table(spark, csv_dir, name).write.parquet(table_path(target, name))
+    return target
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread over at least ``min_partitions`` tasks (default: the session's parallelism).
 

@@ -51,7 +51,8 @@ def read_feed_stream(
             .load()
         )
         return raw.select(
-            F.col("offset").alias("msg_offset"),
+            # Offsets count within a partition; with its number (below 65,536) added they identify a message.
+            F.shiftleft("offset", 16).bitwiseOR(F.col("partition").cast("bigint")).alias("msg_offset"),
             F.col("timestamp").alias("arrival_ts"),
             F.col("value").cast("string").alias("value"),
         )
@@ -155,7 +156,7 @@ def publish_replay(messages: DataFrame, path: str | None = None, kafka_options:
     """Publish the messages, then one end marker, so the marker is the last message sent.
 
     Messages carry no key. With ``kafka_options`` (bootstrap servers and topic)
-    they go to Kafka, where offsets order them; otherwise to a Parquet topic
+    they go to Kafka, whose tasks write side by side, so only the marker's place is certain; otherwise to a Parquet topic
     folder, replaced, where the marker's seq is one more than the largest.
     """
     spark = messages.sparkSession

@@ -25,9 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import size_tier, sum_to_cents
-from tickflow.operators.star import broadcast_if_bounded
-
-MAX_BROADCAST_IDS = 5_000_000  # a batch's ids are broadcast below this count
+from tickflow.sources import sinks
 
 
 def trade_size_tiers(trades: DataFrame) -> DataFrame:
@@ -62,10 +60,10 @@ def amount_by_tier_and_type(trades: DataFrame) -> DataFrame:
 def run_complete(
     aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"
 ):
-    """Keep the complete result of a streaming aggregation in a Parquet table, replaced per trigger."""
+    """Keep the complete result of a streaming aggregation in a stored table, replaced per trigger."""
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        sinks.write_table(batch, path)
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     if available_now:
@@ -175,12 +173,18 @@ def run_dedup(
     order_col: str = "msg_offset",
     available_now: bool = True,
     interval: str = "30 seconds",
+    corrections: bool = False,
 ):
-    """Append each key's first delivery to ``path`` once, one folder per micro-batch (replaced on retry)."""
+    """Append each key's first delivery to ``path`` once, one folder per micro-batch (replaced on retry).
+
+    With ``corrections``, a key's first delivery is appended again whenever more of its messages arrive, so that
+    ``earliest`` also finds one that was read after a later delivery.
+    """
     columns = stream.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("__first_seen") == F.col("__last_seen")).select("__first.*").select(*columns)
+        new = batch if corrections else batch.where(F.col("__first_seen") == F.col("__last_seen"))
+        new = new.select("__first.*").select(*columns)
         new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     writer = (
@@ -194,3 +198,31 @@ def run_dedup(
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=interval).start()
+
+
+def earliest(rows: DataFrame, key: str = "transaction_id", order_col: str = "msg_offset") -> DataFrame:
+    """The row with the smallest ``order_col`` of each key."""
+    first = rows.groupBy(key).agg(F.min_by(F.struct(*rows.columns), order_col).alias("first"))
+    return first.select("first.*")
+
+
+def late_trades(trades: DataFrame) -> DataFrame:
+    """Per ``timestamp`` day: trades and amount that arrived on that day (UTC) or before, and those that came later.
+
+    Trades without a valid day are left out; missing amounts add nothing.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_seconds("arrival_ts") / 86400).cast("int"))
+    delay = F.datediff(arrived, F.col("timestamp"))
+    late, amount = delay > 0, F.when(~F.isnan("total_trade_amount"), F.col("total_trade_amount"))
+    zero = F.lit(0.0)
+    return (
+        trades.where(F.col("timestamp").isNotNull())
+        .groupBy("timestamp")
+        .agg(
+            F.count_if(~late).alias("on_time_trades"),
+            F.count_if(late).alias("late_trades"),
+            F.coalesce(F.sum(F.when(~late, amount)), zero).alias("on_time_amount"),
+            F.coalesce(F.sum(F.when(late, amount)), zero).alias("late_amount"),
+            F.greatest(F.max(delay), F.lit(0)).alias("longest_delay_days"),
+        )
+    )
