@@ -383,7 +383,7 @@ def final_encoded_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish_final(spark: SparkSession, source_dir: str, history: DataFrame, stream: DataFrame) -> DataFrame:
-    path, identity = _out(spark, source_dir, "final_encoded"), stages.input_identity(spark, source_dir)
+    path, identity = _out(spark, source_dir, "final_encoded"), stages.input_identity(spark, source_dir, RAW_TABLES)
     stream = stages.with_source(stream.drop("msg_offset"), "stream")
     final = stages.with_source(history, "history").unionByName(stream)
     published = sinks.publish(final, path, table="stockanalytics_encoded")
@@ -415,7 +415,7 @@ def read_live_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _final(spark: SparkSession, source_dir: str) -> DataFrame:
     """The final table, made anew unless it is stored and no input has changed since."""
-    stored = stages.stored_if_current(spark, source_dir, _out(spark, source_dir, "final_encoded"))
+    stored = stages.stored_if_current(spark, source_dir, _out(spark, source_dir, "final_encoded"), RAW_TABLES)
     return final_encoded_table(spark, source_dir) if stored is None else stored
 
 

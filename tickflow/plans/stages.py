@@ -9,6 +9,7 @@ pushes the filters it does not need.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import cleaning, encoding, star
-from tickflow.schemas import RAW_TABLES, TICKERS
+from tickflow.schemas import BATCH_TABLES, TICKERS
 from tickflow.sources import sinks
 from tickflow.sources.tables import read_table, table_path
 
@@ -45,14 +46,14 @@ class RawTables:
         }
 
 
-def input_identity(spark: SparkSession, source_dir: str) -> tuple:
-    """Identity of all input files: their number, and a sum over the hashes of path, size and time.
+def input_identity(spark: SparkSession, source_dir: str, tables: Iterable[str] = BATCH_TABLES) -> tuple:
+    """Identity of the files of ``tables``: their number, and a sum over the hashes of path, size and time.
 
     Spark lists the files, without reading them, so this works on any store that it reads.
     """
     files = [
         spark.read.format("binaryFile").load(table_path(source_dir, name)).select("path", "length", "modificationTime")
-        for name in RAW_TABLES
+        for name in tables
     ]
     listed = reduce(DataFrame.unionAll, files)
     return tuple(listed.agg(F.count("*"), F.sum(F.xxhash64(*listed.columns).cast("decimal(38,0)"))).first())
@@ -181,10 +182,12 @@ def remember_stored(spark: SparkSession, path: str, identity: tuple) -> None:
     _STORED[path] = identity, sinks.current_version(spark, path)
 
 
-def stored_if_current(spark: SparkSession, source_dir: str, path: str) -> DataFrame | None:
-    """The table stored at ``path`` in this session if no input has changed since, else None."""
+def stored_if_current(
+    spark: SparkSession, source_dir: str, path: str, tables: Iterable[str] = BATCH_TABLES
+) -> DataFrame | None:
+    """The table stored at ``path`` in this session if no file of ``tables`` has changed since, else None."""
     identity, folder = _STORED.get(path, (None, None))
-    if folder is None or identity != input_identity(spark, source_dir):
+    if folder is None or identity != input_identity(spark, source_dir, tables):
         return None
     return spark.read.parquet(folder)
 
