@@ -30,8 +30,8 @@ def value_history(trades: DataFrame, prices_long: DataFrame, tickers: list[str]
     """One row per customer and month, from the customer's first trade to the last month of ``trades``.
 
     A holding is what was bought less what was sold up to the month's end; its price is the ticker's latest one up to
-    then (the highest, if a day repeats). Trades without customer, quantity or day, with another ticker or another type than BUY and SELL
-    don't count. Holdings without a price are counted and add no value.
+    then (the highest, if a day repeats). Trades without customer, quantity or day, with another ticker or another
+    type than BUY and SELL don't count. Holdings without a price are counted and add no value.
     """
     last = trades.agg(F.max(month_number("timestamp"))).first()[0]
     bought = F.when(F.col("transaction_type") == "BUY", F.col("quantity"))

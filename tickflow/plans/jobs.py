@@ -293,7 +293,8 @@ def named_sql_batch(spark: SparkSession, source_dir: str, statements: dict[str,
             stored = sinks.publish(result, _out(spark, source_dir, f"statements/{name}"), name)
         except Exception as e:
             raise RuntimeError(f"statement {name} failed") from e
-        results.append(long_measures(stored, 1).select(F.lit(name).alias("statement"), F.col("group1").alias("label"), "measure", "value"))
+        labelled = long_measures(stored, 1).select(F.col("group1").alias("label"), "measure", "value")
+        results.append(labelled.select(F.lit(name).alias("statement"), "*"))
     return reduce(DataFrame.unionByName, results)
 
 
