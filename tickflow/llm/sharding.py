@@ -5,7 +5,6 @@ Balancing edits only this table: it moves slots from the fullest shards to the e
 new version, so readers of an older version are never disturbed.
 """
 
-import heapq
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
