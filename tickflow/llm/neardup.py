@@ -4,8 +4,8 @@ Texts with equal shingle sets are merged first, so thousands of exact copies cos
 remaining texts are sorted once for each band of coordinates, starting with that band. Near-duplicates stand close
 to each other in such an order, and each text is paired only with the most similar of those just before it, however
 large its bucket is: the number of pairs grows with the texts, not with their square. Pairs are confirmed on the full
-texts. A second search then pairs only texts that aren't connected yet, which finds the links that larger groups of
-copies hide in the first.
+texts. Larger groups of copies can hide links from a search, so each further one pairs only texts that aren't connected
+yet, with twice as many neighbours each, until a search confirms nothing new.
 """
 
 import hashlib
@@ -29,8 +29,8 @@ BAND = 4
 #: Texts before a text in an order that are looked at.
 REACH = 64
 
-#: Pairs that a text gets from each order, in the first and in the second search.
-PAIRS = (4, 8)
+#: Pairs that a text gets from each order in the first search; each further search allows twice as many.
+PAIRS = 4
 
 #: Pairs that agree in fewer coordinates are not verified: four standard deviations below the wanted similarity.
 LOWEST = 0.68
@@ -194,16 +194,18 @@ def near_duplicates(docs: DataFrame, *, percent: int = PERCENT) -> DataFrame:
     rows = stored(sketch_documents(docs), "sketches")
     texts = rows.where("set_key is not null and doc_id is not null").groupBy("set_key")
     texts = stored(texts.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.first("sketch").alias("sketch")), "texts")
-    parts, tried, links = texts.select("id", F.col("id").alias("part")).limit(0), None, None
-    for pairs in PAIRS:
+    parts, tried, links, pairs = texts.select("id", F.col("id").alias("part")).limit(0), None, None, PAIRS
+    while True:
         nodes = texts.join(small_or_shuffled(stored(parts, "parts")), "id", "left")
         nodes = nodes.select("id", "sketch", F.coalesce("part", "id").alias("part"))
         found = candidate_pairs(nodes, pairs)
         found = stored(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "pairs")
         confirmed = stored(confirm(found, docs, percent), "confirmed")
-        tried = found
+        if confirmed.isEmpty():
+            break
+        tried = found if tried is None else tried.unionByName(found)
         links = confirmed if links is None else links.unionByName(confirmed)
-        parts = connect(links)
+        parts, pairs = connect(links), 2 * pairs
     moved = texts.join(small_or_shuffled(stored(parts, "parts")), "id", "left").where("n > 1 or part != id")
     moved = moved.select("set_key", F.coalesce("part", "id").alias("part"))
     joined = rows.join(small_or_shuffled(stored(moved, "moved")), "set_key", "left")
