@@ -122,6 +122,22 @@ def test_near_duplicates(docs, no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_links_hidden_in_a_large_group(spark):
+    """Thousands of variants of a made-up text, and texts that are near-duplicates of just one variant each."""
+
+    def changed(words, *places):
+        return [f"new{places[0]}x{i}" if i in places[1:] else w for i, w in enumerate(words)]
+
+    base = prose(3, 304, words=5000).split()
+    variants = [changed(base, i, 5 + i % 50) for i in range(3000)]
+    linked = [
+        changed(variants[49 * i], 10_000 + i, *[100 + 2 * i + k for k in (0, 4, 8, 12, 16, 19)]) for i in range(60)
+    ]
+    texts = [(i, " ".join(x)) for i, x in enumerate([base, *variants, *linked])]
+    found = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
+
+
 def test_long_chain_of_links(spark):
     """Each link only joins neighbours; all must get the smallest id."""
     order = [(i * 37) % 101 for i in range(101)]

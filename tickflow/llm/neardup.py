@@ -4,8 +4,8 @@ Texts with equal shingle sets are merged first, so thousands of exact copies cos
 remaining texts are sorted once for each band of coordinates, starting with that band. Near-duplicates stand close
 to each other in such an order, and each text is paired only with the most similar of those just before it, however
 large its bucket is: the number of pairs grows with the texts, not with their square. Pairs are confirmed on the full
-texts. Larger groups of copies can hide links from a search, so each further one pairs only texts that aren't connected
-yet, with twice as many neighbours each, until a search confirms nothing new.
+texts. This connects most groups but can miss links in large ones. So at the end, every text is compared with all texts
+of its buckets that it isn't connected with yet, in blocks that are spread over the tasks.
 """
 
 import hashlib
@@ -29,8 +29,11 @@ BAND = 4
 #: Texts before a text in an order that are looked at.
 REACH = 64
 
-#: Pairs that a text gets from each order in the first search; each further search allows twice as many.
-PAIRS = 4
+#: Pairs that a text gets from each order in each search by neighbours. More of them only leave less to compare at the end.
+PAIRS = (4, 8)
+
+#: Texts of a bucket that one task holds at a time while others are compared with them.
+BLOCK = 512
 
 #: Pairs that agree in fewer coordinates are not verified: four standard deviations below the wanted similarity.
 LOWEST = 0.68
@@ -46,6 +49,7 @@ _ROW = pa.schema(
     ]
 )
 _ROW_DDL = "edge bigint, band int, lane binary, id bigint, part bigint, other bigint"
+_LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -156,6 +160,85 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return checked.where("alike").select("a", "b")
 
 
+class Block:
+    """Texts of one bucket, indexed by shingle, that further texts are compared with."""
+
+    def __init__(self, ids: np.ndarray, parts: np.ndarray, common: np.ndarray, lanes: np.ndarray, sets: list[np.ndarray]):
+        self.ids, self.parts, self.common, self.lanes = ids, parts, common, lanes
+        self.sizes = np.array([len(x) for x in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owner = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def links(self, key: int, part: int, band: int, lane: np.ndarray, own: np.ndarray, percent: int) -> np.ndarray:
+        """One near-duplicate of a text from each other part. Pairs that an earlier band also has are left to that band."""
+        wanted = (self.parts != part) & (self.common | (self.ids > key))
+        wanted &= (self.lanes == lane).argmax(1) == band
+        if not wanted.any():
+            return self.ids[:0]
+        start = np.searchsorted(self.shingles, own, "left")
+        times = np.searchsorted(self.shingles, own, "right") - start
+        at = np.repeat(start - np.cumsum(times) + times, times) + np.arange(times.sum())
+        shared = np.bincount(self.owner[at], minlength=len(self.ids))
+        found = np.nonzero(wanted & (100 * shared >= percent * (self.sizes + len(own) - shared)))[0]
+        return self.ids[found[np.unique(self.parts[found], return_index=True)[1]]]
+
+
+def compare_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function over rows sorted by block, the texts that it holds first, that returns links with those that visit it."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held, block = None, [], None
+        for batch in batches:
+            places, visits, bands, common, ids, parts = (batch[c].to_numpy(zero_copy_only=False) for c in range(6))
+            lanes = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(len(ids), -1)
+            sets = shingle_sets(batch["text"].cast(pa.large_binary()).to_pylist())
+            one, two = [], []
+            for k in range(len(ids)):
+                if places[k] != place:
+                    place, held, block = places[k], [], None
+                if not visits[k]:
+                    held.append((ids[k], parts[k], common[k], lanes[k], sets[k]))
+                    continue
+                if block is None:
+                    *columns, own = zip(*held, strict=True)
+                    block = Block(*map(np.array, columns), list(own))
+                for other in block.links(ids[k], parts[k], bands[k], lanes[k], sets[k], percent):
+                    one.append(min(ids[k], other))
+                    two.append(max(ids[k], other))
+            yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], schema=_LINK)
+
+    return scan
+
+
+def remaining_links(sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (``a`` < ``b``) between all ``part`` that hold near-duplicates with a common band bucket.
+
+    Every text of a bucket is held by one block. Those outside the bucket's most common part visit all its blocks, so
+    each pair of different parts meets, and a large group that is already connected isn't compared with itself.
+    """
+    band = F.explode(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)))
+    rows = sketches.select(band.alias("band"), "id", "part", "sketch")
+    rows = rows.withColumn("bucket", F.expr(f"substring(sketch, band * {BAND} + 1, {BAND})"))
+    counts = rows.groupBy("band", "bucket", "part").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("band", "bucket").agg(
+        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "part"))["part"].alias("most")
+    )
+    mixed = stored(mixed.where("parts > 1").select("band", "bucket", "n", "most"), "mixed-buckets")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = rows.join(small_or_shuffled(mixed), ["band", "bucket"]).withColumn("common", F.col("part") == F.col("most"))
+    own = F.array(F.struct(F.pmod(F.xxhash64("id"), blocks).alias("block"), F.lit(False).alias("visits")))
+    visits = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda x: F.struct(x.alias("block"), F.lit(True).alias("visits")))
+    rows = rows.withColumn("x", F.explode(F.when(F.col("common"), own).otherwise(F.concat(own, visits))))
+    place = F.xxhash64("band", "bucket", "x.block").alias("place")
+    rows = stored(rows.select(place, "x.visits", "band", "common", "id", "part", "sketch"), "visits")
+    ids = stored(rows.select("id").distinct(), "visiting")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(small_or_shuffled(ids), "id", "left_semi")
+    rows = rows.join(texts.dropDuplicates(["id"]), "id").select(*rows.columns, "text")
+    rows = rows.repartition("place").sortWithinPartitions("place", "visits")
+    return rows.mapInArrow(compare_blocks(percent), "a bigint, b bigint").distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """(``id``, ``part``) of every linked id, ``part`` being the smallest id that links lead to.
 
@@ -194,18 +277,18 @@ def near_duplicates(docs: DataFrame, *, percent: int = PERCENT) -> DataFrame:
     rows = stored(sketch_documents(docs), "sketches")
     texts = rows.where("set_key is not null and doc_id is not null").groupBy("set_key")
     texts = stored(texts.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.first("sketch").alias("sketch")), "texts")
-    parts, tried, links, pairs = texts.select("id", F.col("id").alias("part")).limit(0), None, None, PAIRS
-    while True:
+    parts, links = texts.select("id", F.col("id").alias("part")).limit(0), None
+    for pairs in (*PAIRS, None):
         nodes = texts.join(small_or_shuffled(stored(parts, "parts")), "id", "left")
         nodes = nodes.select("id", "sketch", F.coalesce("part", "id").alias("part"))
-        found = candidate_pairs(nodes, pairs)
-        found = stored(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "pairs")
-        confirmed = stored(confirm(found, docs, percent), "confirmed")
-        if confirmed.isEmpty():
-            break
-        tried = found if tried is None else tried.unionByName(found)
-        links = confirmed if links is None else links.unionByName(confirmed)
-        parts, pairs = connect(links), 2 * pairs
+        if pairs:
+            found = confirm(stored(candidate_pairs(nodes, pairs), "pairs"), docs, percent)
+        else:
+            found = remaining_links(stored(nodes, "nodes"), docs, percent)
+        found = stored(found, "confirmed")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            parts = connect(links)
     moved = texts.join(small_or_shuffled(stored(parts, "parts")), "id", "left").where("n > 1 or part != id")
     moved = moved.select("set_key", F.coalesce("part", "id").alias("part"))
     joined = rows.join(small_or_shuffled(stored(moved, "moved")), "set_key", "left")
