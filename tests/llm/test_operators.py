@@ -59,6 +59,16 @@ def test_quality_limits_follow_the_group(spark):
     assert kept == {r[0] for r in code + news}
 
 
+def test_quality_limits_withstand_junk(spark):
+    """Made-up sources of which 15 % and 30 % are texts full of symbols."""
+    rows = []
+    for source, junk in (("some", 15), ("much", 30)):
+        texts = [prose(i, 80) if i >= junk else " ".join(f"{w} <|>" for w in prose(i, 80).split()) for i in range(100)]
+        rows += [(i >= junk, text, "en", source) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "good boolean, text string, lang string, source string")
+    assert quality.judge_quality(table, min_group=20).where("kept != good").count() == 0
+
+
 def test_secrets(docs, no_docs):
     for row in secrets.scan_secrets(docs).collect():
         assert spans(row["secrets"]) == plain.secrets(row["text"])

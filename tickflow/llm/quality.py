@@ -25,11 +25,11 @@ BANDS = 1000
 #: Groups with fewer documents use a wider group's limits.
 MIN_GROUP = 200
 
-#: A limit lies this many times the distance between median and outer quantile beyond that quantile ...
-REACH = 3.0
-OUTER = 0.9
+#: A limit lies this many times the median distance from the median away from the median. Both stay close to what good
+#: texts show as long as these are the majority of a group; outer quantiles would follow a smaller share of junk.
+REACH = 8.0
 
-#: ... and at least this far from it, so that a group of near-identical texts doesn't reject small differences.
+#: A limit is at least this far from the median, so that a group of near-identical texts doesn't reject small differences.
 SLACK = {"word_length": 2.0, "symbol_share": 0.05, "dup_lines_per_word": 0.05, "repeat_share": 0.35}
 
 _SYMBOLS = b"#*$%&|<>"
@@ -116,14 +116,20 @@ def fit_limits(docs: DataFrame, counts: Column, *, min_group: int = MIN_GROUP) -
     def quantiles(keys: list[str]) -> DataFrame:
         by = [*keys, "ratio"]
         merged = bands.groupBy(*by, "band").agg(F.sum("n").alias("n"))
-        below = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
-        rank = F.sum("n").over(below) / F.sum("n").over(Window.partitionBy(*by))
-        named = {"low": 1 - OUTER, "mid": 0.5, "high": OUTER}
-        at = [(F.min(F.when(F.col("rank") >= q, F.col("band"))) / BANDS).alias(name) for name, q in named.items()]
-        out = merged.withColumn("rank", rank).groupBy(*by).agg(F.sum("n").alias("n"), *at)
+        group = Window.partitionBy(*by)
+
+        def upper_half(value: str) -> Column:
+            below = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+            return F.when(2 * F.sum("n").over(below) >= F.sum("n").over(group), F.col(value))
+
+        out = merged.withColumn("half", upper_half("band")).withColumn("mid", F.min("half").over(group))
+        out = out.withColumn("away", F.abs(F.col("band") - F.col("mid"))).withColumn("half", upper_half("away"))
+        out = out.groupBy(*by).agg(
+            F.sum("n").alias("n"), (F.first("mid") / BANDS).alias("mid"), (F.min("half") / BANDS).alias("away")
+        )
         slack = F.create_map(*[F.lit(x) for pair in SLACK.items() for x in pair])[F.col("ratio")]
-        lower = F.col("low") - F.greatest(REACH * (F.col("mid") - F.col("low")), slack)
-        upper = F.col("high") + F.greatest(REACH * (F.col("high") - F.col("mid")), slack)
+        distance = F.greatest(REACH * F.col("away"), slack)
+        lower, upper = F.col("mid") - distance, F.col("mid") + distance
         limits = F.map_from_entries(F.collect_list(F.struct("ratio", F.struct(lower.alias("low"), upper.alias("high")))))
         return out.groupBy(*keys).agg(F.max("n").alias("n"), limits.alias("limits"))
 
