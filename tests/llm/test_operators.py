@@ -148,6 +148,22 @@ def test_links_hidden_in_a_large_group(spark):
     assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
 
 
+@pytest.fixture(scope="module")
+def distant_pairs(spark):
+    """Made-up pairs that share 80.2 % of their shingles, but whose sketches agree in only 41 or 42 of 64 places."""
+    texts = []
+    for seed in (63, 143, 470):
+        words = prose(seed, 1004, words=5000).split()
+        other = [*words[:300], *prose(seed + 9000, 106, words=7000).split(), *words[406:]]
+        texts += [(seed, " ".join(words)), (seed + 1000, " ".join(other))]
+    return spark.createDataFrame(texts, "doc_id bigint, text string")
+
+
+def test_near_duplicates_with_distant_sketches(distant_pairs):
+    kept = neardup.drop_near_duplicates(distant_pairs, percent=80).collect()
+    assert {r["doc_id"] for r in kept} == {63, 143, 470}
+
+
 def test_long_chain_of_links(spark):
     """Each link only joins neighbours; all must get the smallest id."""
     order = [(i * 37) % 101 for i in range(101)]

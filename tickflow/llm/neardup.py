@@ -32,11 +32,12 @@ REACH = 64
 #: Pairs that a text gets from each order in each search by neighbours. More of them only leave less to compare at the end.
 PAIRS = (4, 8)
 
-#: Texts of a bucket that one task holds at a time while others are compared with them.
+#: Texts whose shingle sets a task holds at a time, also while others of their bucket are compared with them.
 BLOCK = 512
 
-#: Pairs that agree in fewer coordinates are not verified: four standard deviations below the wanted similarity.
-LOWEST = 0.68
+#: A search by neighbours leaves out pairs whose sketches agree in a share this many standard deviations below the wanted
+#: similarity. None is lost: the comparison at the end has no such bound.
+DEVIATIONS = 4
 
 _ROW = pa.schema(
     [
@@ -56,9 +57,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``set_key``, ``sketch``) of each row; the last two are null without words."""
 
     def sketch(texts: list) -> list:
-        sets = shingle_sets(texts)
-        keys = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
-        return [(len(x), key, lane) for x, key, lane in zip(sets, keys, sketch_sets(sets), strict=True)]
+        out = []
+        for start in range(0, len(texts), BLOCK):  # a whole batch of shingle sets would take much memory
+            sets = shingle_sets(texts[start : start + BLOCK])
+            keys = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
+            out += [(len(x), key, lane) for x, key, lane in zip(sets, keys, sketch_sets(sets), strict=True)]
+        return out
 
     found = text_function(sketch, "struct<n:bigint,set_key:binary,sketch:binary>")(F.col("text"))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), found.alias("x")).select(
@@ -66,11 +70,17 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def lowest_agreement(percent: int) -> float:
+    """Share of equal coordinates below which two texts hardly reach ``percent``."""
+    wanted = percent / 100
+    return wanted - DEVIATIONS * (wanted * (1 - wanted) / COORDINATES) ** 0.5
+
+
+def similar_neighbours(pairs: int, lowest: float, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Function over sorted sketches that pairs each with the most similar of those just before it.
 
-    Only sketches of one band bucket and of different parts are paired. With ``edges``, the rows of
-    the buckets that the partition's ends cut through are also returned, numbered by the boundary that they lie at, so
+    Only sketches of one band bucket and of different parts that agree in a share ``lowest`` are paired. With
+    ``edges``, the rows of the buckets that the partition's ends cut through are also returned, numbered by the boundary that they lie at, so
     that pairs across two partitions can be found too.
     """
 
@@ -96,7 +106,7 @@ def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordB
                 alike = (lanes[before] == lanes[k]).mean(1)
                 alike[parts[before] == parts[k]] = 0
                 best = np.argsort(-alike, kind="stable")[:pairs]
-                for j in best[alike[best] >= LOWEST] + before.start:
+                for j in best[alike[best] >= max(lowest, 1 / COORDINATES)] + before.start:
                     one.append(min(ids[j], ids[k]))
                     two.append(max(ids[j], ids[k]))
             if one:
@@ -113,11 +123,12 @@ def similar_neighbours(pairs: int, edges: bool) -> Callable[[Iterator[pa.RecordB
     return scan
 
 
-def candidate_pairs(sketches: DataFrame, pairs: int) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, pairs: int, percent: int) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of similar ``id`` with different ``part`` from all band orders.
 
     The orders are split over tasks by range, so a bucket of any size is shared by as many tasks as it needs.
     """
+    lowest = lowest_agreement(percent)
     band = F.explode(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)))
     rows = sketches.select(F.lit(0).cast("bigint").alias("edge"), band.alias("band"), "sketch", "id", "part")
     lane = F.concat(
@@ -126,9 +137,9 @@ def candidate_pairs(sketches: DataFrame, pairs: int) -> DataFrame:
     rows = rows.select("edge", "band", lane.alias("lane"), "id", "part")
     order = ["edge", "band", "lane", "id"]
     scanned = rows.repartitionByRange("band", "lane", "id").sortWithinPartitions(*order)
-    scanned = stored(scanned.mapInArrow(similar_neighbours(pairs, True), _ROW_DDL), "neighbours")
+    scanned = stored(scanned.mapInArrow(similar_neighbours(pairs, lowest, True), _ROW_DDL), "neighbours")
     across = scanned.where("other is null").select(*_ROW.names[:5]).repartition("edge").sortWithinPartitions(*order)
-    across = across.mapInArrow(similar_neighbours(pairs, False), _ROW_DDL)
+    across = across.mapInArrow(similar_neighbours(pairs, lowest, False), _ROW_DDL)
     both = scanned.where("other is not null").unionByName(across)
     return both.select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
 
@@ -189,7 +200,7 @@ def compare_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, held, block = None, [], None
-        for batch in batches:
+        for batch in (whole.slice(k, BLOCK) for whole in batches for k in range(0, whole.num_rows, BLOCK)):
             places, visits, bands, common, ids, parts = (batch[c].to_numpy(zero_copy_only=False) for c in range(6))
             lanes = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(len(ids), -1)
             sets = shingle_sets(batch["text"].cast(pa.large_binary()).to_pylist())
@@ -282,7 +293,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = PERCENT) -> DataFrame:
         nodes = texts.join(small_or_shuffled(stored(parts, "parts")), "id", "left")
         nodes = nodes.select("id", "sketch", F.coalesce("part", "id").alias("part"))
         if pairs:
-            found = confirm(stored(candidate_pairs(nodes, pairs), "pairs"), docs, percent)
+            found = confirm(stored(candidate_pairs(nodes, pairs, percent), "pairs"), docs, percent)
         else:
             found = remaining_links(stored(nodes, "nodes"), docs, percent)
         found = stored(found, "confirmed")
