@@ -23,9 +23,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return cleaned.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
+#: Documents that share at least this percentage of their shingles would teach a model the same text twice.
+NEAR_PERCENT = 80
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return neardup.drop_near_duplicates(docs)
+    return neardup.drop_near_duplicates(docs, percent=NEAR_PERCENT)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import plain
 import pytest
 from plain import prose
 
+import corpus_pipeline
 from tickflow.llm import chat, decontamination, language, lines, neardup, packing, pii, quality, secrets, sharding
 
 
@@ -164,6 +165,11 @@ def test_near_duplicates_with_distant_sketches(distant_pairs):
     assert {r["doc_id"] for r in kept} == {63, 143, 470}
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark, distant_pairs):
+    kept = corpus_pipeline.near_dedup(spark, distant_pairs, "").collect()
+    assert {r["doc_id"] for r in kept} == {63, 143, 470}
+
+
 def test_long_chain_of_links(spark):
     """Each link only joins neighbours; all must get the smallest id."""
     order = [(i * 37) % 101 for i in range(101)]
