@@ -84,8 +84,11 @@ def test_encoded_trades_decode_by_their_stored_lookup(spark, odd_dir, warehouse)
 
 def test_changed_inputs_are_noticed(spark, odd_dir, warehouse, tmp_path):
     """A stored table is used again only while every input file is the same."""
-    copy = str(tmp_path / "inputs")
-    shutil.copytree(odd_dir, copy)
+    copy = tmp_path / "inputs"
+    copy.mkdir()  # not copied as a whole, since the copy of a read-only folder is read-only
+    for file in os.listdir(odd_dir):
+        shutil.copyfile(os.path.join(odd_dir, file), copy / file)
+    copy = str(copy)
     J.build_merged_trades(spark, copy)
     path = FJ._out(spark, copy, "merged_trades")
     assert stages.stored_if_current(spark, copy, path) is not None
