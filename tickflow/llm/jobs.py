@@ -7,7 +7,7 @@ two systems can be compared without moving texts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import decontamination, language, lines, neardup, packing, pii, quality, secrets, sharding
+from tickflow.llm import decontamination, language, lines, manifest, neardup, packing, pii, quality, search, secrets, sharding, simhash
 from tickflow.llm.common import hex_digest, new_path
 
 SHARDS = 24
@@ -124,3 +124,24 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, one row for each piece."""
     return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def near_fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in few bits."""
+    found = simhash.near_fingerprints(read(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def manifest_check(docs: DataFrame, now: DataFrame) -> DataFrame:
+    """How each document of ``now`` stands against the manifest of ``docs``, with digests as lowercase hex text."""
+    checked = manifest.check_documents(manifest.build_manifest(docs), now)
+    digests = {c: F.lower(F.hex(c)) for c in ("leaf", "subroot", "root", "folded_root")}
+    proof = F.lower(F.hex(manifest.digest_of(F.col("neighbours"))))
+    return checked.withColumns(digests | {"proof_sha256": proof}).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )
