@@ -1,9 +1,13 @@
 """Plain readings, in a few lines each, of what the corpus operators return."""
 
+import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import xxhash
+
 SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -115,3 +119,81 @@ def near_groups(docs, percent=85):
                 if linked and group[b] < group[a]:
                     group[a], changed = group[b], True
     return group
+
+
+def fingerprint(text):
+    """The bits that over half of the hashes of a text's four-word runs have."""
+    own = words(lower(text or ""))
+    runs = [" ".join(own[i : i + 4]) for i in range(max(1, len(own) - 3))] if own else []
+    hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def fingerprint_groups(docs):
+    """Smallest id that pairs of fingerprints with at most four different bits lead to, for each document (id, text)."""
+    prints = {doc: fingerprint(text) for doc, text in docs}
+    group = {doc: doc for doc in prints}
+    for a in prints:
+        for b in prints:
+            if (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {doc: new if x == old else x for doc, x in group.items()}
+    return group
+
+
+def ranked(docs, items, most=10):
+    """(item, rank, document, score) for documents and items of (id, text)."""
+    term = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    bags = [(doc, Counter(re.findall(term, lower(text or "")))) for doc, text in docs]
+    n, total = sum(bool(bag) for _, bag in bags), sum(bag.total() for _, bag in bags)
+    holders = Counter(x for _, bag in bags for x in bag)
+    out = []
+    for item, text in items:
+        scores = []
+        for doc, bag in bags:
+            length, score = 25 + 75 * bag.total() * n // max(1, total), 0
+            for x in re.findall(term, lower(text or "")):
+                weight = math.floor(1000 * math.log((2 * n + 2) / (2 * holders[x] + 1)))
+                score += weight * (10**9 * bag[x] // (1000 * bag[x] + 8 * length))
+            scores += [(-score, doc)] if score > 0 else []
+        out += [(item, i + 1, doc, -score) for i, (score, doc) in enumerate(sorted(scores)[:most])]
+    return sorted(out)
+
+
+def digest(parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(row):
+    return digest("-" if x is None else f"{len(str(x).encode())}:{x}" for x in row)
+
+
+def levels(nodes):
+    out = [nodes]
+    while len(out[-1]) > 1:
+        out.append([digest(out[-1][i : i + 8]) for i in range(0, len(out[-1]), 8)])
+    return out
+
+
+def manifest_check(docs, now):
+    """(leaf, subroot, root, digest of the proof, root that follows from ``now``) of each id.
+
+    Both map an id to its row (id, source, lang, n_chars, text).
+    """
+    groups = defaultdict(list)
+    for doc in sorted(docs):
+        groups[docs[doc][2]].append(doc)
+    order = sorted(groups, key=lambda x: (x is not None, (x or "").encode()))
+    trees = [levels([leaf(docs[doc]) for doc in groups[lang]]) for lang in order]
+    top, out = levels([tree[-1][0] for tree in trees]), {}
+    for number, lang in enumerate(order):
+        for place, doc in enumerate(groups[lang]):
+            proof, folded = [], leaf(now[doc])
+            for tree, at in ((trees[number], place), (top, number)):
+                for level in tree[:-1]:
+                    run, own = level[at // 8 * 8 : at // 8 * 8 + 8], at % 8
+                    proof += run[:own] + run[own + 1 :]
+                    folded = digest([*run[:own], folded, *run[own + 1 :]])
+                    at //= 8
+            out[doc] = (leaf(docs[doc]), trees[number][-1][0], top[-1][0], digest(proof), folded)
+    return out
