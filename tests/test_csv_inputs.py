@@ -14,7 +14,9 @@ def _file(folder, name, *lines):
 
 def test_text_is_kept_and_empty_fields_are_null(spark, tmp_path):
     _file(tmp_path, "dim_stock", STOCK_HEADER, '1, STK001 ,"A, ""B""\nLtd",,"",x')
-    row = read_csv_table(spark, str(tmp_path), "dim_stock").first()
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv_table(spark, str(tmp_path), "dim_stock").collect()
+    row = read_csv_table(spark, str(tmp_path), "dim_stock", multi_line=True).first()
     assert tuple(row) == (1, " STK001 ", 'A, "B"\nLtd', None, None, "x")
 
 

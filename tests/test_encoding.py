@@ -97,12 +97,20 @@ def test_vocabularies(spark):
 
 
 def test_fitted_lookup_codes_any_value(spark):
-    """Codes come from the lookup table; values it lacks, and nulls, give -1."""
-    df = _merged(spark, [_row(stock_ticker="new", day_name="Sunday"), _row(stock_ticker=None, day_name="Monday")])
+    """Codes and indicators come from the lookup tables; values without a code, and nulls, give -1."""
+    rows = [
+        _row(stock_ticker="new", day_name="Sunday", transaction_type="buy", stock_sector="Space, deep"),
+        _row(stock_ticker=None, day_name="Monday", transaction_type="BUY", stock_sector=None),
+    ]
+    df = _merged(spark, rows)
     table = spark.createDataFrame([("stock_ticker", "new", 7), ("day_name", "Sunday", 3)], encoding.LABEL_LOOKUP_SCHEMA)
-    encoded = encoding.encode_by_lookup(df, table)
-    assert encoded.columns == encoding.encode(df).columns
+    names = encoding.indicator_lookup(df)
+    encoded = encoding.encode_by_lookup(df, table, names)
+    assert encoded.columns[:12] == encoding.encode(df, one_hot={}).columns
+    assert set(encoded.columns[12:]) == {r.new_column for r in names.collect()}
     assert {(r.stock_ticker, r.day_name) for r in encoded.collect()} == {(7, 3), (-1, -1)}
+    own = {(r["transaction_type_BUY"], r["transaction_type_buy_2"], r["stock_sector_Space, deep"]) for r in encoded.collect()}
+    assert own == {(False, True, True), (True, False, False)}
 
 
 def test_positions_across_many_partitions(spark):

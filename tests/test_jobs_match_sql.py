@@ -17,8 +17,16 @@ import pytest
 from tickflow.plans import expected_sql as X
 from tickflow.plans import feed_jobs as FJ
 from tickflow.plans import jobs as J
+from tickflow.plans import trade_jobs as TJ
+from tickflow.plans import trade_sql as TX
 
 CASES = {
+    "running_positions": (TJ.running_positions, TX.RUNNING_POSITIONS_SQL),
+    "feed_previous_trades": (TJ.feed_previous_trades, TX.FEED_PREVIOUS_TRADES_SQL),
+    "realized_gains": (TJ.realized_gains, TX.REALIZED_GAINS_SQL),
+    "portfolio_value_at_risk": (TJ.portfolio_value_at_risk, TX.PORTFOLIO_VALUE_AT_RISK_SQL),
+    "repair_trades": (TJ.repair_trades, TX.REPAIR_TRADES_SQL),
+    "stream_quick_resales": (FJ.stream_quick_resales, TX.STREAM_QUICK_RESALES_SQL),
     "null_profile": (J.null_profile, X.NULL_PROFILE_SQL),
     "median_fit": (J.median_fit, X.MEDIAN_FIT_SQL),
     "imputation_lookup": (J.imputation_lookup, X.IMPUTATION_LOOKUP_SQL),

@@ -15,7 +15,7 @@ from tickflow.operators.split import sample_size
 from tickflow.plans import feed_jobs as FJ
 from tickflow.plans import jobs as J
 from tickflow.plans import stages
-from tickflow.schemas import MERGED, MERGED_COLUMNS, TICKERS
+from tickflow.schemas import MERGED, MERGED_COLUMNS, ONE_HOT_VOCABULARIES, TICKERS
 from tickflow.sources import sinks
 
 
@@ -78,6 +78,13 @@ def test_encoded_trades_decode_by_their_stored_lookup(spark, odd_dir, warehouse)
     for column in ("day_name", "stock_ticker"):
         counts = {codes.get((column, r[column])): r["count"] for r in encoded.groupBy(column).count().collect()}
         assert counts == {r[column]: r["count"] for r in batch.groupBy(column).count().collect()}
+    names = sinks.read_current(spark, FJ._out(spark, odd_dir, "lookups/one_hot")).collect()
+    assert {r.new_column for r in names} == set(encoded.columns[12:])
+    for column in ONE_HOT_VOCABULARIES:
+        own = [r for r in names if r.original_column == column]
+        set_flags = encoded.agg(*[F.count_if(F.col(f"`{r.new_column}`")).alias(str(i)) for i, r in enumerate(own)]).first()
+        want = {r[column]: r["count"] for r in batch.where(F.col(column).isNotNull()).groupBy(column).count().collect()}
+        assert {r.original_value: set_flags[i] for i, r in enumerate(own)} == want
     measures = ["transaction_id", "timestamp", "customer_id", "total_trade_amount"]
     assert _multiset_equal(encoded.select(*measures), encoding.encode(batch).select(*measures))
 

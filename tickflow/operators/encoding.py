@@ -82,19 +82,27 @@ def encode(
     return df.select(*out)
 
 
-def encode_by_lookup(df: DataFrame, label_table: DataFrame) -> DataFrame:
-    """``encode`` with the ticker and day codes of a fitted lookup table, of any size; other values give -1.
+def encode_by_lookup(df: DataFrame, label_table: DataFrame, indicator_table: DataFrame) -> DataFrame:
+    """``encode`` with the codes and indicator columns of fitted lookup tables.
 
-    ``label_table`` has (column_name, original_value, encoded_value), each value once per column. It is joined, by
-    broadcast while its row count allows.
+    ``label_table`` has (column_name, original_value, encoded_value), each value once per column; other values give
+    -1. It may have any size and is joined, by broadcast while its row count allows. ``indicator_table`` comes from
+    ``indicator_lookup`` and has one row for each indicator column.
     """
+    names = indicator_table.orderBy("original_column", "original_value").collect()
+    order = list(ONE_HOT_VOCABULARIES)
+    names.sort(key=lambda r: order.index(r["original_column"]))
+    flags = [F.coalesce(F.col(r["original_column"]) == F.lit(r["original_value"]), F.lit(False)).alias(r["new_column"]) for r in names]
+    df = df.withColumn("__indicators", F.struct(F.lit(True), *flags))
     columns = list(LABEL_VOCABULARIES)
     for c in columns:
         codes = label_table.where(F.col("column_name") == c)
         codes = codes.select(F.col("original_value").alias("__value"), F.col("encoded_value").alias(f"__{c}"))
         df = df.join(broadcast_if_bounded(codes), F.col(c) == F.col("__value"), "left").drop("__value")
     fitted = {c: F.coalesce(F.col(f"__{c}"), F.lit(-1)) for c in columns}
-    return encode(df).withColumns(fitted).drop(*[f"__{c}" for c in columns])
+    encoded = encode(df, one_hot={}).withColumns(fitted).drop(*[f"__{c}" for c in columns])
+    kept = [c for c in encoded.columns if c != "__indicators"]
+    return encoded.select(*kept, *[F.col("__indicators")[r["new_column"]].alias(r["new_column"]) for r in names])
 
 
 def _one_hot_value(column: str, default: str | None, one_hot: dict[str, list[str]]):
@@ -227,6 +235,27 @@ def one_hot_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return out
 
 
+def indicator_lookup(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The indicator column of every value that the one-hot columns hold: (original_column, original_value, new_column).
+
+    A column is named ``column + '_' + value``, with the value exactly as stored. Where two names differ in case only,
+    which a table can't hold, the later one in code-point order gets a number. Each value becomes a column, so the
+    values are few enough to be named in one place.
+    """
+    columns = columns or list(ONE_HOT_VOCABULARIES)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    found = df.select(pairs.alias("x")).select("x.*").where("value IS NOT NULL").distinct().orderBy("column", "value")
+    rows, taken = [], set()
+    for column, value in found.collect():
+        name, n = f"{column}_{value}", 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{column}_{value}_{n}"
+        taken.add(name.lower())
+        rows.append((column, value, name))
+    return df.sparkSession.createDataFrame(rows, "original_column string, original_value string, new_column string")
+
+
 LABEL_LOOKUP_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType()),

@@ -36,7 +36,7 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 # Raised by hand when stored stream output or its checkpoints can't be continued by newer code.
-STREAM_VERSION = 1
+STREAM_VERSION = 2
 
 
 def stored_merged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,8 +171,8 @@ def label_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the lookups on the 95% batch share, store them and the encoded batch rows.
 
-    Label codes are those of the stored lookup, so it decodes the rows. Indicator columns are always the fixed ones;
-    the stored names also list odd spellings that the batch share holds.
+    Label codes and indicator columns are those of the stored lookups, so these decode the rows. A new sector or an
+    odd spelling gets an indicator of its own.
     """
     _ensure_split(spark, source_dir)
     return _encode_batch_share(spark, source_dir)
@@ -183,8 +183,8 @@ def _encode_batch_share(spark: SparkSession, source_dir: str) -> DataFrame:
     days = sinks.read_current(spark, _out(spark, source_dir, "lookups/day_names"))
     tickers = sinks.read_current(spark, _out(spark, source_dir, "lookups/tickers"))
     codes = sinks.write_and_reload(encoding.label_lookup(spark, days, tickers), _out(spark, source_dir, "lookups/labels"))
-    sinks.write_table(encoding.one_hot_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
-    return sinks.write_and_reload(encoding.encode_by_lookup(batch, codes), _out(spark, source_dir, "encoded_batch"))
+    names = sinks.write_and_reload(encoding.indicator_lookup(batch), _out(spark, source_dir, "lookups/one_hot"))
+    return sinks.write_and_reload(encoding.encode_by_lookup(batch, codes, names), _out(spark, source_dir, "encoded_batch"))
 
 
 def publish_trade_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,25 +224,21 @@ def consume_feed_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _consume(spark: SparkSession, source_dir: str) -> DataFrame:
-    parsed = _parsed_feed(spark, source_dir)
+    messages = _route_feed(spark, source_dir)
+    return messages.where(~F.col("bad")).drop("bad", "arrival_ts", "value")
+
+
+def _route_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read and parse new messages once, append them to the stored ones, and return all of these."""
     base = _out(spark, source_dir, "stream")
-    encoded = feed.encode_messages(parsed)
-    queries = [
-        feed.start_to_files(feed.quarantine(parsed), f"{base}/quarantine", f"{base}/_checkpoints/quarantine"),
-        feed.start_to_files(encoded, f"{base}/encoded", f"{base}/_checkpoints/encoded"),
-    ]
-    for q in queries:
-        q.awaitTermination()
-    return sinks.read_or_empty(spark, f"{base}/encoded", encoded.schema)
+    routed = feed.routed_messages(_parsed_feed(spark, source_dir))
+    feed.run_to_files(routed, f"{base}/messages", f"{base}/_checkpoints/messages", partition_by=["bad"])
+    return sinks.read_or_empty(spark, f"{base}/messages", routed.schema)
 
 
 def feed_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined feed messages: neither an end marker nor a complete JSON object."""
-    parsed = _parsed_feed(spark, source_dir)
-    base = _out(spark, source_dir, "stream")
-    bad = feed.quarantine(parsed)
-    feed.run_to_files(bad, f"{base}/quarantine", f"{base}/_checkpoints/quarantine")
-    return sinks.read_or_empty(spark, f"{base}/quarantine", bad.schema)
+    return feed.quarantine(_route_feed(spark, source_dir))
 
 
 def _stream_trades(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,6 +352,16 @@ def stream_dedup_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_or_empty(spark, f"{base}/dedup", schema).drop("batch")
 
 
+def stream_quick_resales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live watch: what customers bought on a day and sold again within seven days.
+
+    The result table is replaced after each trigger, so it can be read while the stream runs.
+    """
+    base = _out(spark, source_dir, "stream")
+    monitors.run_quick_resales(_stream_trades(spark, source_dir), f"{base}/resales", f"{base}/_checkpoints/resales")
+    return sinks.read_current(spark, f"{base}/resales/result", monitors.RESALES)
+
+
 def stream_late_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trading day: trades and amount that arrived on the day itself, and those that came later.
 
@@ -409,7 +415,9 @@ def read_live_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live final table as it stands: all history rows, and the stream rows of every finished micro-batch."""
     history = sinks.read_current(spark, _out(spark, source_dir, "live_history"))
     history = history.select(F.lit(None).cast("bigint").alias("msg_offset"), *history.columns)
-    stream = sinks.read_or_empty(spark, _out(spark, source_dir, "stream") + "/encoded", history.schema)
+    schema = T.StructType([*history.schema.fields, T.StructField("bad", T.BooleanType())])
+    stream = sinks.read_or_empty(spark, _out(spark, source_dir, "stream") + "/messages", schema)
+    stream = stream.where(~F.col("bad")).drop("bad")
     return stages.with_source(history, "history").unionByName(stages.with_source(stream, "stream"))
 
 

@@ -159,10 +159,13 @@ def build_merged_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-def merge_csv_inputs(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The merged trade table straight from headed CSV files ``<table>.csv``, the form in which raw inputs arrive."""
+def merge_csv_inputs(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
+    """The merged trade table straight from headed CSV files ``<table>.csv``, the form in which raw inputs arrive.
+
+    Set ``multi_line`` if fields hold line breaks in quotes.
+    """
     typed = sinks.new_version(_out(spark, csv_dir, "from_csv"))
-    return build_merged_trades(spark, import_csv(spark, csv_dir, typed))
+    return build_merged_trades(spark, import_csv(spark, csv_dir, typed, multi_line=multi_line))
 
 
 def portfolio_value_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,14 +61,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return nan_as_null(read_stored(spark, source_dir, name))
 
 
-def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, csv_dir: str, name: str, multi_line: bool = False) -> DataFrame:
     """The table in ``<csv_dir>/<name>.csv`` (a file or folder) with its declared types.
 
     A header other than the declared names fails at once, a value that does not fit its column's type fails the job
-    that reads it. Text is kept as it is, line breaks included; an empty field is null, quoted or not.
+    that reads it. Text is kept as it is; an empty field is null, quoted or not. A large file is read by many tasks.
+    That isn't possible if fields have line breaks in quotes: then the job fails, unless ``multi_line`` is set, which
+    reads such files, each by one task.
     """
     declared, path = RAW_TABLES[name], f"{csv_dir.rstrip('/')}/{name}.csv"
-    reader = spark.read.options(multiLine=True, escape='"', mode="FAILFAST", dateFormat="yyyy-MM-dd", encoding="UTF-8")
+    reader = spark.read.options(multiLine=multi_line, escape='"', mode="FAILFAST", dateFormat="yyyy-MM-dd", encoding="UTF-8")
     header = reader.csv(path, schema=", ".join(f"c{i} string" for i in range(len(declared)))).first()
     if header is None or list(header) != declared.fieldNames():
         raise SchemaMismatch(f"{name}: expected the header {declared.fieldNames()}, found {header and list(header)}")
@@ -77,10 +79,12 @@ def read_csv_table(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in texts})
 
 
-def import_csv(spark: SparkSession, csv_dir: str, target: str, names: list[str] = BATCH_TABLES) -> str:
+def import_csv(
+    spark: SparkSession, csv_dir: str, target: str, names: list[str] = BATCH_TABLES, multi_line: bool = False
+) -> str:
     """Store the CSV tables of ``csv_dir`` as Parquet below ``target``, a new folder for jobs to read; returns it."""
     for name in names:
-        read_csv_table(spark, csv_dir, name).write.parquet(table_path(target, name))
+        read_csv_table(spark, csv_dir, name, multi_line).write.parquet(table_path(target, name))
     return target
 
 

@@ -64,7 +64,7 @@ def read_feed_stream(
 
 def trimmed(value: Column) -> Column:
     """The value without whitespace of any kind at its ends."""
-    return F.regexp_replace(value, r"^\s+|\s+$", "")
+    return F.btrim(value, F.lit(" \t\n\x0b\f\r"))
 
 
 def is_marker(value: Column) -> Column:
@@ -85,12 +85,13 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     """Feed rows (markers removed) with the parsed message in ``msg`` and a ``bad`` flag.
 
     A value is bad when it is not exactly one complete JSON object. It is parsed as the only member of a list, so
-    text after the object makes it bad too.
+    text after the object makes it bad too; a null value is bad as well. Exploding the parsed list as one member keeps
+    the optimizer from parsing again for each column and filter that reads it.
     """
-    body = feed.where(~is_marker(F.col("value")))
+    body = feed.where(~F.coalesce(is_marker(F.col("value")), F.lit(False)))
     text = trimmed(F.col("value"))
     members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), PARSE_SCHEMA, PARSE_OPTIONS)
-    parsed = body.withColumn("members", members).withColumn("msg", F.get("members", F.lit(0)))
+    parsed = body.select("*", F.explode(F.array(members)).alias("members")).withColumn("msg", F.get("members", F.lit(0)))
     whole = (F.size("members") == 1) & F.col("msg").isNotNull() & text.startswith("{")
     return parsed.withColumn("bad", ~F.coalesce(whole, F.lit(False))).drop("members")
 
@@ -101,16 +102,20 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def trade_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per good message: ``keep`` feed columns and the 16 merged columns, read by name.
+    """One row per good message: ``keep`` feed columns and the 16 merged columns, read by name."""
+    return trade_fields(parsed.where(~F.col("bad")), keep if keep is not None else ["msg_offset"])
+
+
+def trade_fields(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the 16 merged columns of every message, all null for a bad one.
 
     NaN, missing keys and values of another kind become null; timestamp becomes a date.
     """
-    keep = keep if keep is not None else ["msg_offset"]
     fields = []
     for f in FEED_MESSAGE.fields:
         c = converted(F.col(f"msg.{f.name}"), T.DateType() if f.name == "timestamp" else f.dataType)
         fields.append(c.alias(f.name))
-    return parsed.where(~F.col("bad")).select(*[F.col(k) for k in keep], *fields).select(*keep, *MERGED_COLUMNS)
+    return parsed.select(*[F.col(k) for k in keep], *fields).select(*keep, *MERGED_COLUMNS)
 
 
 def encode_messages(parsed: DataFrame) -> DataFrame:
@@ -118,14 +123,27 @@ def encode_messages(parsed: DataFrame) -> DataFrame:
     return encoding.encode(trade_rows(parsed))
 
 
-def run_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str | None = None):
+def routed_messages(parsed: DataFrame) -> DataFrame:
+    """All messages for one table with a folder of ``bad`` ones, which keep their text, and one of encoded trades."""
+    routed = parsed.withColumn("value", F.when(F.col("bad"), F.col("value")))
+    return encoding.encode(trade_fields(routed, ["bad", "arrival_ts", "value", "msg_offset"]))
+
+
+def run_to_files(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    partition_by: list[str] = (),
+):
     """Append a streaming DataFrame to a checkpointed Parquet file sink.
 
     With ``available_now`` the query processes what is there and stops;
     otherwise it keeps running on a processing-time trigger and is returned.
     """
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
+    writer = writer.outputMode("append").partitionBy(*partition_by)
     if available_now:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -133,12 +151,6 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, available_now: bool
     return writer.trigger(processingTime=interval or "30 seconds").start()
 
 
-def start_to_files(df: DataFrame, path: str, checkpoint: str):
-    """Start appending a streaming DataFrame to a checkpointed Parquet sink; process what is there, then stop."""
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(availableNow=True).start()
-
-
 def replay_messages(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Rows as JSON messages (seq, value), ``seq`` increasing in a reproducible order.
 

@@ -174,18 +174,22 @@ def run_dedup(
     available_now: bool = True,
     interval: str = "30 seconds",
     corrections: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda new: new,
+    finish: Callable[[SparkSession], None] = lambda spark: None,
 ):
     """Append each key's first delivery to ``path`` once, one folder per micro-batch (replaced on retry).
 
     With ``corrections``, a key's first delivery is appended again whenever more of its messages arrive, so that
-    ``earliest`` also finds one that was read after a later delivery.
+    ``earliest`` also finds one that was read after a later delivery. ``prepare`` changes what is stored of a
+    micro-batch, and ``finish`` runs after it is stored.
     """
     columns = stream.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch if corrections else batch.where(F.col("__first_seen") == F.col("__last_seen"))
-        new = new.select("__first.*").select(*columns)
+        new = prepare(new.select("__first.*").select(*columns))
         new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        finish(batch.sparkSession)
 
     writer = (
         first_deliveries(stream, key, order_col)
@@ -226,3 +230,54 @@ def late_trades(trades: DataFrame) -> DataFrame:
             F.greatest(F.max(delay), F.lit(0)).alias("longest_delay_days"),
         )
     )
+
+
+#: Days after a purchase in which a sale counts as quick.
+QUICK_DAYS = 7
+
+RESALES = (
+    "customer_id bigint, stock_ticker string, buy_date date, bought_quantity bigint, sold_quantity bigint, last_sale_date date"
+)
+
+
+def bought_and_sold(trades: DataFrame) -> DataFrame:
+    """Quantities bought and sold by customer, ticker and day; each is null where there was no such trade."""
+    counted = trades.where(F.col("transaction_type").isin("BUY", "SELL"))
+    counted = counted.select("customer_id", "stock_ticker", "timestamp", "transaction_type", F.col("quantity").try_cast("bigint").alias("quantity"))
+    kinds = {"bought": "BUY", "sold": "SELL"}
+    return counted.dropna().groupBy("customer_id", "stock_ticker", "timestamp").agg(
+        *[F.sum(F.when(F.col("transaction_type") == kind, F.col("quantity"))).alias(name) for name, kind in kinds.items()]
+    )
+
+
+def quick_resales(days: DataFrame) -> DataFrame:
+    """What was bought on a day and what its customer sold of that stock from then until seven days later.
+
+    ``days`` has sums of ``bought_and_sold``, in any number of parts. A sale goes to each day that it may follow, so one
+    grouping brings both sides together.
+    """
+    bought = days.where("bought IS NOT NULL").select("customer_id", "stock_ticker", F.col("timestamp").alias("buy_date"), "bought")
+    day = F.explode(F.sequence(F.date_sub("timestamp", QUICK_DAYS), "timestamp")).alias("buy_date")
+    sold = days.where("sold IS NOT NULL").select("customer_id", "stock_ticker", day, "sold", F.col("timestamp").alias("last_sale_date"))
+    both = bought.unionByName(sold, allowMissingColumns=True).groupBy("customer_id", "stock_ticker", "buy_date")
+    summed = both.agg(
+        F.sum("bought").alias("bought_quantity"), F.sum("sold").alias("sold_quantity"), F.max("last_sale_date").alias("last_sale_date")
+    )
+    return summed.dropna()
+
+
+def run_quick_resales(trades: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"):
+    """Keep ``path``/result current: the quick resales among all first deliveries so far.
+
+    Each micro-batch adds its own sums, so a trade counts however late it comes and a restart counts nothing twice.
+    """
+    days = "customer_id bigint, stock_ticker string, timestamp date, bought bigint, sold bigint"
+
+    def replace(spark: SparkSession) -> None:
+        sinks.write_table(quick_resales(sinks.read_or_empty(spark, f"{path}/days", days)), f"{path}/result")
+
+    columns = ["transaction_id", "msg_offset", "timestamp", "customer_id", "stock_ticker", "transaction_type", "quantity"]
+    return run_dedup(
+        trades.select(*columns), f"{path}/days", checkpoint,
+        available_now=available_now, interval=interval, prepare=bought_and_sold, finish=replace,
+    )
