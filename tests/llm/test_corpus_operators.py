@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import plain
 import pytest
 from plain import prose
@@ -149,6 +150,30 @@ def test_links_hidden_in_a_large_group(spark):
     assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
 
 
+def test_boilerplate_is_not_compared(spark):
+    """Made-up texts that share 62 % of their shingles: all have common buckets, but only two can be near-duplicates."""
+    shared = prose(1, 200, words=5000)
+    texts = [(i, f"{shared} {prose(i + 10, 64, words=9000)}", i) for i in range(300)]
+    texts += [(300, texts[7][1].replace(" ", " and ", 1), 300)]
+    table = spark.createDataFrame(texts, "id bigint, text string, part bigint")
+    assert {r["id"] for r in neardup.still_possible(table, 85).collect()} == {7, 300}
+    found = neardup.near_duplicates(table.withColumnRenamed("id", "doc_id")).where("not kept").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in found] == [(300, 7)]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_share_a_rare_shingle(percent):
+    """Whatever the counters say, the rarest shingles of two texts meet if the texts are near-duplicates."""
+    counts = np.random.default_rng(1).integers(0, 9, 1 << neardup.COUNTER_BITS)
+    base = prose(2, 104).split()
+    for changed in range(25):
+        other = [*base[:50], *prose(changed + 5, changed, words=9000).split(), *base[50 + changed :]]
+        one, two = (plain.shingles(" ".join(x)) for x in (base, other))
+        if 100 * len(one & two) >= percent * len(one | two):
+            first, second = neardup.rarest_shingles(counts, percent)([" ".join(x).encode() for x in (base, other)])
+            assert set(first.tolist()) & set(second.tolist())
+
+
 @pytest.fixture(scope="module")
 def distant_pairs(spark):
     """Made-up pairs that share 80.2 % of their shingles, but whose sketches agree in only 41 or 42 of 64 places."""

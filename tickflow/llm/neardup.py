@@ -4,8 +4,10 @@ Texts with equal shingle sets are merged first, so thousands of exact copies cos
 remaining texts are sorted once for each band of coordinates, starting with that band. Near-duplicates stand close
 to each other in such an order, and each text is paired only with the most similar of those just before it, however
 large its bucket is: the number of pairs grows with the texts, not with their square. Pairs are confirmed on the full
-texts. This connects most groups but can miss links in large ones. So at the end, every text is compared with all texts
-of its buckets that it isn't connected with yet, in blocks that are spread over the tasks.
+texts. This connects most groups but can miss links in large ones. So at the end, texts are compared with all texts of
+their buckets that they aren't connected with yet, in blocks that are spread over the tasks. Only texts that can still
+have such a link take part: near-duplicates always share one of their rarest shingles, so texts that merely have the same
+boilerplate are left out, however many they are.
 """
 
 import hashlib
@@ -35,6 +37,14 @@ PAIRS = (4, 8)
 #: Texts whose shingle sets a task holds at a time, also while others of their bucket are compared with them.
 BLOCK = 512
 
+#: Texts that visit a block in one task.
+VISITORS = 4096
+
+#: Counters for how often shingles occur; a shingle's first bits choose its counter. Collisions only cost time.
+COUNTER_BITS = 18
+_COUNTERS = 1 << COUNTER_BITS
+_PART = 1 << 12
+
 #: A search by neighbours leaves out pairs whose sketches agree in a share this many standard deviations below the wanted
 #: similarity. None is lost: the comparison at the end has no such bound.
 DEVIATIONS = 4
@@ -163,7 +173,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(small_or_shuffled(ids), "id", "left_semi")
-    texts = stored(texts.dropDuplicates(["id"]), "paired-texts")
+    texts = stored(texts.groupBy("id").agg(F.min("text").alias("text")), "paired-texts")
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     checked = pairs.join(one, "a").join(other, "b").withColumn(
         "alike", text_function(alike, "boolean")(F.col("text_a"), F.col("text_b"))
@@ -222,30 +232,97 @@ def compare_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return scan
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts have a shingle that falls on each counter: a table of fixed size, whatever the number of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            for k in range(0, len(texts), BLOCK):
+                slots = np.concatenate(shingle_sets(texts[k : k + BLOCK])) >> np.uint64(64 - COUNTER_BITS)
+                total += np.bincount(slots.astype(np.int64), minlength=_COUNTERS)
+        parts = [total[k : k + _PART].tobytes() for k in range(0, _COUNTERS, _PART)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+        sums = [x.tobytes() for x in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(sums, pa.binary())], ["part", "counts"])
+
+    ddl = "part int, counts binary"
+    summed = texts.select("text").mapInArrow(count, ddl).repartition("part").mapInArrow(add, ddl).orderBy("part").collect()
+    return np.frombuffer(b"".join(row["counts"] for row in summed), np.int64)
+
+
+def rarest_shingles(counts: np.ndarray, percent: int) -> Callable[[list], list]:
+    """Function over texts that returns so many of the rarest shingles of each that near-duplicates have one in common.
+
+    A near-duplicate of a text shares at least ``percent`` % of its shingles. So if both are in the same order, one of
+    the shared ones comes before the last ``percent`` % of either.
+    """
+
+    def rarest(texts: list) -> list:
+        out = []
+        for k in range(0, len(texts), BLOCK):
+            for own in shingle_sets(texts[k : k + BLOCK]):
+                order = np.lexsort((own, counts[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
+                out.append(own[order[: len(own) + percent * len(own) // -100 + 1]].view(np.int64))
+        return out
+
+    return rarest
+
+
+def still_possible(texts: DataFrame, percent: int) -> DataFrame:
+    """The ``id`` of (id, part, text) rows that share one of their rarest shingles with a text of another part."""
+    rarest = text_function(rarest_shingles(shingle_counts(texts), percent), "array<bigint>")(F.col("text"))
+    keys = stored(texts.select("id", "part", rarest.alias("keys")).select("id", "part", F.explode("keys").alias("key")), "rarest")
+    shared = keys.groupBy("key").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("key")
+    return keys.join(small_or_shuffled(stored(shared, "shared")), "key", "left_semi").select("id").distinct()
+
+
+def in_mixed_buckets(rows: DataFrame) -> DataFrame:
+    """Rows of the band buckets that hold more than one part, with the bucket's size ``n`` and commonest part ``most``."""
+    counts = rows.groupBy("band", "bucket", "part").agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", "part"))
+    mixed = counts.groupBy("band", "bucket").agg(
+        F.sum("n").alias("n"), F.count("*").alias("parts"), most["part"].alias("most"), most["n"].alias("n_most")
+    )
+    mixed = stored(mixed.where("parts > 1").drop("parts"), "mixed-buckets")
+    return rows.join(small_or_shuffled(mixed), ["band", "bucket"])
+
+
 def remaining_links(sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Links (``a`` < ``b``) between all ``part`` that hold near-duplicates with a common band bucket.
 
     Every text of a bucket is held by one block. Those outside the bucket's most common part visit all its blocks, so
-    each pair of different parts meets, and a large group that is already connected isn't compared with itself.
+    each pair of different parts meets, and a large group that is already connected isn't compared with itself. The
+    visitors of a block are split over tasks, each of which holds the block.
     """
     band = F.explode(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)))
     rows = sketches.select(band.alias("band"), "id", "part", "sketch")
     rows = rows.withColumn("bucket", F.expr(f"substring(sketch, band * {BAND} + 1, {BAND})"))
-    counts = rows.groupBy("band", "bucket", "part").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("band", "bucket").agg(
-        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "part"))["part"].alias("most")
-    )
-    mixed = stored(mixed.where("parts > 1").select("band", "bucket", "n", "most"), "mixed-buckets")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    rows = rows.join(small_or_shuffled(mixed), ["band", "bucket"]).withColumn("common", F.col("part") == F.col("most"))
-    own = F.array(F.struct(F.pmod(F.xxhash64("id"), blocks).alias("block"), F.lit(False).alias("visits")))
-    visits = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda x: F.struct(x.alias("block"), F.lit(True).alias("visits")))
+    ids = stored(in_mixed_buckets(rows).select("id", "part").distinct(), "visiting")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(small_or_shuffled(ids), "id")
+    texts = stored(texts.groupBy("id", "part").agg(F.min("text").alias("text")), "visiting-texts")
+    able = small_or_shuffled(stored(still_possible(texts, percent), "still-possible"))
+
+    rows = in_mixed_buckets(rows.join(able, "id", "left_semi")).withColumn("common", F.col("part") == F.col("most"))
+    zero, blocks, tasks = F.lit(0).cast("bigint"), F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("n_most")) / VISITORS)
+    number = F.xxhash64("id")
+
+    def places(numbers, place, visits: bool):
+        return F.transform(numbers, lambda x: F.struct(*place(x), F.lit(visits).alias("visits")))
+
+    own = places(F.sequence(zero, tasks - 1), lambda x: (F.pmod(number, blocks).alias("block"), x.alias("task")), False)
+    visits = places(F.sequence(zero, blocks - 1), lambda x: (x.alias("block"), F.pmod(number, tasks).alias("task")), True)
     rows = rows.withColumn("x", F.explode(F.when(F.col("common"), own).otherwise(F.concat(own, visits))))
-    place = F.xxhash64("band", "bucket", "x.block").alias("place")
+    place = F.xxhash64("band", "bucket", "x.block", "x.task").alias("place")
     rows = stored(rows.select(place, "x.visits", "band", "common", "id", "part", "sketch"), "visits")
-    ids = stored(rows.select("id").distinct(), "visiting")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(small_or_shuffled(ids), "id", "left_semi")
-    rows = rows.join(texts.dropDuplicates(["id"]), "id").select(*rows.columns, "text")
+    rows = rows.join(texts.select("id", "text").join(able, "id", "left_semi"), "id").select(*rows.columns, "text")
     rows = rows.repartition("place").sortWithinPartitions("place", "visits")
     return rows.mapInArrow(compare_blocks(percent), "a bigint, b bigint").distinct()
 
@@ -282,7 +359,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = PERCENT) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links between near-duplicates lead to, and only that document
     is kept. A text of fewer than five words is one shingle; a null or empty text has none and is linked with
-    nothing. Rows that share a ``doc_id`` are one document, whose first text counts. Rows without ``doc_id`` are
+    nothing. Rows that share a ``doc_id`` are one document, whose smallest text counts. Rows without ``doc_id`` are
     linked with nothing and kept. An empty table gives an empty result.
     """
     rows = stored(sketch_documents(docs), "sketches")
