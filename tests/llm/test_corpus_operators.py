@@ -8,6 +8,7 @@ import numpy as np
 import plain
 import pytest
 from plain import prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickflow.llm import chat, decontamination, language, lines, neardup, packing, pii, quality, secrets, sharding
@@ -40,7 +41,7 @@ def test_benchmark_text(spark, docs, pass_bytes):
 
 
 def test_quality(docs, no_docs):
-    judged = quality.judge_quality(docs, min_group=3).collect()
+    judged = quality.judge_quality(docs).collect()
     assert len(judged) == docs.count()
     for row in judged:
         want = plain.quality_counts(row["text"])
@@ -57,10 +58,30 @@ def test_quality_limits_follow_the_group(spark):
     news = [(100 + i, prose(i, 160), "en", "news") for i in range(60)]
     odd = [(999, code[0][1], "en", "news")]
     table = spark.createDataFrame(code + news + odd, "doc_id bigint, text string, lang string, source string")
-    kept = {r["doc_id"] for r in quality.judge_quality(table, min_group=20).where("kept").collect()}
+    kept = {r["doc_id"] for r in quality.judge_quality(table).where("kept").collect()}
     assert kept == {r[0] for r in code + news}
 
 
+@pytest.mark.parametrize("value", sorted(quality.TOLERANCE))
+def test_quality_limits_move_with_the_spread(spark, value):
+    """Made-up counts of two sources with the same middle; the values of one lie three times as far apart."""
+    rows = []
+    for source, step in (("narrow", 1), ("broad", 3)):
+        for i in range(-20, 21):
+            x = i * step
+            words = round(2 ** (10 + x / 20)) if value == "doublings" else 1000
+            chars = 5000 + 20 * x if value == "word_length" else 5 * words
+            counts = {"symbol_share": 800 + 10 * x, "dup_lines_per_word": 100 + x, "repeat_share": 200 + 3 * x}
+            own = [counts[k] if value == k else 0 for k in ("symbol_share", "dup_lines_per_word", "repeat_share")]
+            rows.append(("en", source, words, chars, *own))
+    names = ", ".join(f"{c} bigint" for c in quality.COUNTS)
+    table = spark.createDataFrame(rows, f"lang string, source string, {names}")
+    limits = {r["g_source"]: r["limits"][value] for r in quality.fit_limits(table, F.struct(*quality.COUNTS)).collect()}
+    spread = {k: x["distance"] - quality.TOLERANCE[value] for k, x in limits.items()}
+    assert limits["narrow"]["mid"] == pytest.approx(limits["broad"]["mid"], rel=0.02)
+    assert spread["broad"] > 2 * spread["narrow"] > 0
+
+
 def test_quality_limits_withstand_junk(spark):
     """Made-up sources of which 15 % and 30 % are texts full of symbols."""
     rows = []
@@ -68,7 +89,7 @@ def test_quality_limits_withstand_junk(spark):
         texts = [prose(i, 80) if i >= junk else " ".join(f"{w} <|>" for w in prose(i, 80).split()) for i in range(100)]
         rows += [(i >= junk, text, "en", source) for i, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "good boolean, text string, lang string, source string")
-    assert quality.judge_quality(table, min_group=20).where("kept != good").count() == 0
+    assert quality.judge_quality(table).where("kept != good").count() == 0
 
 
 def test_secrets(docs, no_docs):
