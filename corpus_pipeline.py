@@ -12,8 +12,11 @@ from tickflow.llm.common import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules of their language and source."""
-    return quality.keep_good(docs)
+    """Documents that pass the quality rules of their language and source, which also say how short a text may be.
+
+    Texts without words go. Null languages and sources have rules of their own; repeated rows share their fate.
+    """
+    return quality.keep_good(docs, min_words=1)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
