@@ -257,9 +257,20 @@ def test_shards(docs, no_docs, tmp_path):
         shards[row["shard"]].append(row["slot"])
     assert len(placed) == docs.count()
     assert all(sorted(x) == list(range(len(x))) for x in shards.values())
+    twice = sharding.balance(sharding.with_slots(docs.repartition(7)), 3, str(tmp_path / "again")).collect()
+    assert {(r["doc_id"], r["shard"], r["slot"]) for r in placed} == {(r["doc_id"], r["shard"], r["slot"]) for r in twice}
     assert sharding.balance(sharding.with_slots(no_docs), 3, str(tmp_path / "none")).count() == 0
 
 
+def test_shards_are_near_equal(spark, tmp_path):
+    """Made-up documents of very different sizes."""
+    rows = [(i, "x" * (i * 7919 % 2000)) for i in range(20_000)]
+    slotted = sharding.with_slots(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    placed = sharding.balance(slotted, 5, str(tmp_path / "map"))
+    loads = [r["size"] for r in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(loads) == 5 and max(loads) - min(loads) < 0.001 * sum(loads)
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(240)}
     first = sharding.rebalanced(sharding.even_map(6, 240), sizes, 6)

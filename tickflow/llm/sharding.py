@@ -15,7 +15,7 @@ SLOTS = 4096
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
 
-MAP_SCHEMA = "version int, slot int, shard int, bytes bigint"
+MAP_SCHEMA = "version int, slot int, shard int, bytes bigint, begins bigint"
 
 
 def document_bytes() -> Column:
@@ -69,16 +69,22 @@ def rebalanced(shard_of: list[int], sizes: dict[int, int], shards: int) -> list[
         result[slot] = empty
 
 
-def save_map(spark: SparkSession, path: str, version: int, shard_of: list[int], sizes: dict[int, int]) -> None:
-    """Store one version of a map; an existing version is never overwritten."""
-    rows = [(version, slot, shard, sizes.get(slot, 0)) for slot, shard in enumerate(shard_of)]
-    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.parquet(f"{path}/v{version:06d}")
+def save_map(spark: SparkSession, path: str, version: int, shard_of: list[int], sizes: dict[int, tuple[int, int]]) -> None:
+    """Store one version of a map, with the bytes of each slot and where its documents begin in the shard.
 
+    An existing version is never overwritten.
+    """
+    entries, begins = [], [0] * (max(shard_of) + 1)
+    for slot, shard in enumerate(shard_of):
+        size, rows = sizes.get(slot, (0, 0))
+        entries.append((version, slot, shard, size, begins[shard]))
+        begins[shard] += rows
+    spark.createDataFrame(entries, MAP_SCHEMA).coalesce(1).write.parquet(f"{path}/v{version:06d}")
 
-def load_map(spark: SparkSession, path: str, version: int) -> list[int]:
-    """Shard of every slot in one stored version."""
-    rows = spark.read.schema(MAP_SCHEMA).parquet(f"{path}/v{version:06d}").orderBy("slot").collect()
-    return [row["shard"] for row in rows]
+
+def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One stored version of a map: a row for each slot."""
+    return spark.read.schema(MAP_SCHEMA).parquet(f"{path}/v{version:06d}")
 
 
 def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -86,23 +92,20 @@ def with_slots(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     return docs.withColumns({"size": document_bytes(), "virtual_slot": virtual_slot(slots)})
 
 
-def place(docs: DataFrame, shard_of: list[int], sizes: dict[int, tuple[int, int]]) -> DataFrame:
+def place(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``docs`` (from ``with_slots``) with its ``shard`` and ``slot``, the document's place in the shard, from 0.
 
-    Places have no gaps. Those of a virtual slot follow each other, so they are numbered slot by slot in parallel:
-    each task orders one slot's documents by ``doc_id`` and adds the rows of the shard's earlier slots. Null texts
-    and ids are placed like others; repeated rows get places of their own.
+    Places have no gaps. Those of a virtual slot follow each other, so they are numbered slot by slot in parallel: each
+    task orders one slot's documents by ``doc_id`` and adds where the slot begins. Rows that share an id are in the order
+    of their hashes, so only rows equal in all columns can change places. Null texts and ids are placed like others;
+    repeated rows get places of their own. The map has a fixed number of rows and is sent to every task.
     """
-    first, rows = {}, [0] * (max(shard_of) + 1)
-    for slot, shard in enumerate(shard_of):
-        first[slot] = rows[shard]
-        rows[shard] += sizes.get(slot, (0, 0))[1]
-    shards = F.array(*[F.lit(x) for x in shard_of])
-    starts = F.array(*[F.lit(first[slot]).cast("bigint") for slot in range(len(shard_of))])
-    within = Window.partitionBy("virtual_slot").orderBy("doc_id", "size")
-    return docs.withColumn("slot", F.row_number().over(within) - 1 + F.get(starts, F.col("virtual_slot"))).withColumn(
-        "shard", F.get(shards, F.col("virtual_slot"))
-    )
+    entries = slot_map.select(F.col("slot").alias("of_slot"), F.col("shard").alias("in_shard"), "begins")
+    within = Window.partitionBy("virtual_slot").orderBy("doc_id", "size", F.xxhash64(*docs.columns))
+    numbered = docs.withColumn("within", F.row_number().over(within) - 1)
+    joined = numbered.join(F.broadcast(entries), F.col("virtual_slot") == F.col("of_slot"))
+    added = {"slot": F.col("within") + F.col("begins"), "shard": F.col("in_shard")}
+    return joined.withColumns(added).select(*[c for c in docs.columns if c not in added], *added)
 
 
 def balance(docs: DataFrame, shards: int, path: str) -> DataFrame:
@@ -115,6 +118,6 @@ def balance(docs: DataFrame, shards: int, path: str) -> DataFrame:
     sizes = slot_sizes(docs)
     weights = {slot: size for slot, (size, _) in sizes.items()}
     first = even_map(shards)
-    save_map(spark, path, 1, first, weights)
-    save_map(spark, path, 2, rebalanced(first, weights, shards), weights)
-    return place(docs, load_map(spark, path, 2), sizes)
+    save_map(spark, path, 1, first, sizes)
+    save_map(spark, path, 2, rebalanced(first, weights, shards), sizes)
+    return place(docs, load_map(spark, path, 2))
