@@ -129,6 +129,21 @@ def test_model_finds_numbers_without_country_code(spark):
     assert found[rows[1][0]] == []
 
 
+def test_model_finds_spelled_out_addresses(spark):
+    """Invented addresses in words that the model wasn't trained on, and sentences that hold the same words."""
+    names, hosts = ["zoe", "m.kant", "ivan42", "li-na"], ["north", "lake", "post-box", "quick7"]
+    forms = ["{0} at {1} dot example dot com", "{0} (at) {1} (dot) org", "{0} [at] {1} [dot] example [dot] net", "{0} AT {1} DOT com"]
+    cues = ["please mail {} soon", "you can ask {} about it", "{}", "Send bills to {}, not to me"]
+    good = [(cue.format(form.format(n, h)), form.format(n, h)) for form in forms for n, h in zip(names, hosts, strict=True) for cue in cues]
+    bad = ["he stared at the blue dot for hours", "be there at nine on the dot", "a dot matrix printer at work", "look at this dot. It moves",
+           "we stood at one dot and ran to the other dot at once", "dot", "at dot", "the dot com crash at that time"]
+    table = spark.createDataFrame([*good, *[(x, None) for x in bad]], "text string, address string")
+    rows = [(r["text"], r["address"], spans(r["personal"]["added"])) for r in pii.find_personal_data(table).collect()]
+    right = sum(address is not None and address in [text[s:e] for _, s, e in found] for text, address, found in rows)
+    proposed = sum(len(found) for _, _, found in rows)
+    assert right >= 0.9 * len(good) and right >= 0.95 * proposed
+
+
 def test_random_field_learns_its_table():
     model = pii.RandomField(pii.labelled_runs())
     assert all(list(model.decode([run])[0]) == labels for run, labels in pii.labelled_runs())

@@ -1,7 +1,8 @@
 """Personal data: exact patterns, and a conditional random field for forms that the patterns don't cover.
 
-The random field labels words that hold a digit or an at sign; all others are outside by definition, so each run of
-such words is decoded by itself, with its neighbours as features. It is trained on the small labelled table below and
+The random field labels words that hold a digit or an at sign, and those around a spelled-out dot, as in an address that
+is written to be heard; all others are outside by definition, so each run of such words is decoded by itself, with its
+neighbours as features. It is trained on the small labelled table below and
 decoded by Viterbi's algorithm for whole batches of runs at once. What it proposes must still look like its kind: a
 card number needs a right check digit, an address valid parts, a phone number 7 to 15 digits.
 """
@@ -43,6 +44,15 @@ card card{4111 1111 1111 1111} was charged
 visa card{4111-1111-1111-1111} ends soon
 paid with card{4012888888881881} online
 number card{5500005555555559} on file
+write to email{ann at example dot org} please
+my mail is email{b.roy (at) post (dot) example (dot) com} thanks
+or email{carla [at] shop [dot] example [dot] net} for prices
+reach email{dana77 AT mail DOT example DOT org} any time
+send it to email{erik dot lund at example dot com} today
+she looked at the red dot on the map
+a polka dot dress at the shop
+they met at noon on the dot and left
+the dot at the end of a line
 call phone{+1 (415) 555-0133} card{4111111111111111} ip{192.0.2.44} all mine
 in 2019 there were 12 cases
 on 2024-05-17 at 10:45 we met
@@ -66,6 +76,9 @@ between 100 and 200 or 300-400 items
 
 _MARK = re.compile(r"(\w+)\{([^}]*)\}")
 _VALUE = re.compile(rb"[0-9@]+")
+_DOT = re.compile(rb"(?<![^\s(\[{<])dot(?![^\s)\]}>])", re.I)
+_BRACKETS = b"()[]{}<>"
+_SPOKEN = {b"at": b"@", b"dot": b"."}
 _DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -123,18 +136,36 @@ def pattern_spans(text: bytes) -> list[tuple[str, int, int]]:
     return spans
 
 
+def word_around(text: bytes, at: int) -> tuple[int, int]:
+    """Start and end of the word that holds a position; both are the same on white space."""
+    start = end = at
+    while start and text[start - 1] not in _SPACE and text[at] not in _SPACE:
+        start -= 1
+    while end < len(text) and text[end] not in _SPACE:
+        end += 1
+    return start, end
+
+
 def value_runs(text: bytes) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit or an at sign, as (start, end) of each word."""
-    runs: list[list[tuple[int, int]]] = []
-    done = -1
+    """Runs of neighbouring words that may be personal data, as (start, end) of each word.
+
+    These are words that hold a digit or an at sign, and a spelled-out dot with three words before and one after it.
+    """
+    words, done = set(), -1
     for m in _VALUE.finditer(text):
-        if m.start() < done:
-            continue
-        start, done = m.start(), m.end()
-        while start and text[start - 1] not in _SPACE:
-            start -= 1
-        while done < len(text) and text[done] not in _SPACE:
-            done += 1
+        if m.start() >= done:
+            start, done = word_around(text, m.start())
+            words.add((start, done))
+    for m in _DOT.finditer(text):
+        around = [word_around(text, m.start())]
+        for _ in range(3):
+            if around[0][0] > 1:
+                around.insert(0, word_around(text, around[0][0] - 2))
+        if around[-1][1] + 1 < len(text):
+            around.append(word_around(text, around[-1][1] + 1))
+        words.update(x for x in around if x[0] < x[1])
+    runs: list[list[tuple[int, int]]] = []
+    for start, done in sorted(words):
         if runs and start - runs[-1][-1][1] == 1:
             runs[-1].append((start, done))
         else:
@@ -143,9 +174,11 @@ def value_runs(text: bytes) -> list[list[tuple[int, int]]]:
 
 
 def word_before(text: bytes, start: int) -> str:
-    """The last word before a position, in lower case and without punctuation; long ones are cut, as cues are short."""
-    before = text[max(0, start - 24) : start].split()
-    return before[-1].strip(_EDGES).lower().decode("latin-1") if before else ""
+    """The last word before a position, in lower case and without punctuation."""
+    while start and text[start - 1] in _SPACE:
+        start -= 1
+    begin, end = word_around(text, start - 1) if start else (0, 0)
+    return text[begin:end].strip(_EDGES).lower().decode("latin-1")
 
 
 def run_features(text: bytes, run: list[tuple[int, int]]) -> list[list[str]]:
@@ -153,13 +186,18 @@ def run_features(text: bytes, run: list[tuple[int, int]]) -> list[list[str]]:
     out, cue = [], word_before(text, run[0][0])
     for i, (start, end) in enumerate(run):
         word = text[start:end].strip(_EDGES)
-        shape = word[:40].translate(_SHAPE).decode("latin-1")
+        shape = word.translate(_SHAPE).decode("latin-1")
         short = re.sub(r"(.)\1+", r"\1", shape)
         digits = sum(c == "d" for c in shape)
         before = "" if not i else "+"
         out.append(["", f"shape {shape}", f"short {short}", f"digits {digits}", f"short {short} {before}"])
         if not i:
             out[-1].append(f"cue {cue}")
+    spoken = [text[start:end].strip(_BRACKETS).lower() for start, end in run]
+    for i, own in enumerate(out):
+        for step in (-3, -2, -1, 0, 1, 2):
+            if 0 <= i + step < len(run) and spoken[i + step] in _SPOKEN:
+                own.append(f"{spoken[i + step].decode()} {step}")
     return out
 
 
@@ -241,7 +279,8 @@ def plausible(kind: str, value: bytes) -> bool:
     """Whether a proposed value can be of its kind."""
     digits = digits_of(value)
     if kind == "email":
-        return _EMAIL.fullmatch(value) is not None
+        parts = [_SPOKEN.get(x.strip(_BRACKETS).lower(), x) for x in value.split()]
+        return _EMAIL.fullmatch(b"".join(parts)) is not None
     if kind == "ip":
         parts = value.split(b".")
         return len(parts) == 4 and all(p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts)
