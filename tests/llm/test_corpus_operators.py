@@ -310,6 +310,9 @@ def test_languages(spark, no_docs):
     tests = spark.createDataFrame([(text(x, i), x) for x in sounds for i in range(50, 70)], "text string, lang string")
     found = language.identify_language(tests, model).collect()
     assert all(r["lang_pred"] == r["lang"] and 0 <= r["score"] <= 1 for r in found)
+    copies = table.unionByName(table).unionByName(table)
+    again = language.fit_language_model(copies)
+    assert np.allclose(again.weights, model.weights, atol=1e-4) and again.languages == model.languages
     none = spark.createDataFrame([(None,), ("",), ("12 34!",)], "text string")
     assert [(r["lang_pred"], r["score"]) for r in language.identify_language(none, model).collect()] == [("und", 0.0)] * 3
     assert language.fit_language_model(no_docs) is None

@@ -81,7 +81,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """A model learned from ``text`` and ``lang`` of ``labelled``; None if no row has both.
 
-    The sample is drawn by a hash of the text, so it is the same in every run. What reaches the driver is its
+    The sample is drawn by a hash of the text, so it is the same in every run, and holds each text once for a language,
+    however many copies there are. What reaches the driver is its
     trigram counts: ``sample_rows`` rows of bounded size, whatever the size of the table or of a text.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
@@ -92,7 +93,7 @@ def fit_language_model(labelled: DataFrame, *, sample_rows: int = SAMPLE_ROWS) -
     share = F.create_map(*[F.lit(v) for k in languages for v in (k, sample_rows / len(languages) / sizes[k])])
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
     packed = text_function(lambda texts: [trigram_counts(x).astype(np.float16).tobytes() for x in texts], "binary")
-    sample = rows.where(chance < share[F.col("lang")]).select("lang", packed(F.col("text")).alias("x")).collect()
+    sample = rows.where(chance < share[F.col("lang")]).distinct().select("lang", packed(F.col("text")).alias("x")).collect()
     if not sample:
         return None
     x = np.empty((len(sample), BUCKETS), np.float32)
