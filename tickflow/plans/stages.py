@@ -9,10 +9,10 @@ pushes the filters it does not need.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,12 @@ class RawTables:
     dates: DataFrame
     stocks: DataFrame
     prices: DataFrame
-    identity: tuple | None = None  # of the stored files, see ``input_identity``
+    list_inputs: Callable[[], tuple | None] = lambda: None
+
+    @cached_property
+    def identity(self) -> tuple | None:
+        """Identity of the stored files, listed when first asked for; see ``input_identity``."""
+        return self.list_inputs()
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -66,7 +71,7 @@ def load_raw(spark: SparkSession, source_dir: str) -> RawTables:
         dates=read_table(spark, source_dir, "dim_date"),
         stocks=read_table(spark, source_dir, "dim_stock"),
         prices=read_table(spark, source_dir, "daily_trade_prices"),
-        identity=input_identity(spark, source_dir),
+        list_inputs=lambda: input_identity(spark, source_dir),
     )
 
 
