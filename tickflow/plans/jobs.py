@@ -264,17 +264,20 @@ def amount_by_tier_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the ten queries over one stored copy of the view; store each result as its own table.
+    """Run the ten queries over the view; store each result as its own table.
 
     Returns the ten results in one long relation (result_name, group1, group2, value).
     """
-    view = sinks.write_and_reload(_view(spark, source_dir), _out(spark, source_dir, "analytics_view"))
-    return analytics.combine_results(publish_results(spark, source_dir, view))
+    return analytics.combine_results(publish_results(spark, source_dir, _view(spark, source_dir)))
 
 
 def publish_results(spark: SparkSession, source_dir: str, view: DataFrame) -> dict[str, DataFrame]:
-    """Store each of the ten results as its own table; the small jobs run concurrently."""
-    results = analytics.run_analytics(view)
+    """Store each of the ten results as its own table; the small jobs run concurrently.
+
+    Trades are read twice: for the customers, and for a stored summary that gives the other nine results.
+    """
+    summary = sinks.write_and_reload(analytics.summarise(view), _out(spark, source_dir, "analytics_summary"))
+    results = analytics.results_from_summary(summary) | {"active_customers": analytics.active_customers(view)}
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {
             name: pool.submit(sinks.publish, result, _out(spark, source_dir, f"results/{name}"), name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import corrections, ledger, repair, risk, star
+from tickflow.operators import corrections, ledger, reach, repair, risk, star
 from tickflow.plans import feed_jobs, stages
 from tickflow.session import apply_recommended_conf, output_dir
 from tickflow.sources import sinks
@@ -40,6 +40,16 @@ def portfolio_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.value_at_risk(read_table(spark, source_dir, "trades"), prices)
 
 
+def customers_by_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different customers of each stock in the last 1, 3 and 12 months, month by month.
+
+    The daily sketches behind it are stored; ``reach.customers_between`` answers for any other range from them.
+    """
+    apply_recommended_conf(spark)
+    sketches = reach.customers_by_day(read_table(spark, source_dir, "trades"))
+    return reach.trailing_customers(sinks.write_and_reload(sketches, output_dir(spark, source_dir, "customer_sketches")))
+
+
 def repair_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """All trades with spellings repaired and repeats removed; doubtful ones stored apart, with their problem."""
     apply_recommended_conf(spark)
