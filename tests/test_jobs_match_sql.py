@@ -21,6 +21,9 @@ from tickflow.plans import trade_jobs as TJ
 from tickflow.plans import trade_sql as TX
 
 CASES = {
+    "price_comovement": (TJ.price_comovement, TX.PRICE_COMOVEMENT_SQL),
+    "trading_sessions": (FJ.trading_sessions, TX.TRADING_SESSIONS_SQL),
+    "amount_by_combination": (J.amount_by_combination, TX.AMOUNT_BY_COMBINATION_SQL),
     "running_positions": (TJ.running_positions, TX.RUNNING_POSITIONS_SQL),
     "feed_previous_trades": (TJ.feed_previous_trades, TX.FEED_PREVIOUS_TRADES_SQL),
     "realized_gains": (TJ.realized_gains, TX.REALIZED_GAINS_SQL),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import encoding
 from tickflow.schemas import FEED_MESSAGE, MERGED, MERGED_COLUMNS, TRADE_FEED
+from tickflow.sources import sinks
 from tickflow.streaming import feed, monitors
 
 
@@ -128,3 +129,32 @@ def test_odd_messages(spark):
     assert got[0].timestamp is None and got[0].quantity == 3
     assert got[1].customer_id == 5 and got[1].quantity == 3
     assert got[2].stock_price is None and got[2].is_holiday is True
+
+
+def test_replaced_results_are_removed_while_a_query_runs(spark, fresh_warehouse):
+    topic = os.path.join(fresh_warehouse, "topic")
+    for i in range(6):
+        _write_feed(spark, topic, "part1", [(i, _message(i))])
+    rows = feed.trade_rows(feed.parse_messages(feed.read_feed_stream(spark, f"{topic}/*", max_files_per_trigger=1)))
+
+    def folders(name):
+        return [f for f in os.listdir(f"{fresh_warehouse}/{name}") if not f.startswith((".", "_"))]
+
+    for name, seconds, left in [("at_once", 0, 1), ("later", 600, 6)]:
+        counts, latest = f"{name}_counts", f"{name}_latest"
+        monitors.run_complete(
+            monitors.volume_by_ticker(rows), f"{fresh_warehouse}/{counts}", f"{fresh_warehouse}/c/{counts}", readable_seconds=seconds
+        )
+        monitors.run_per_batch(
+            rows, f"{fresh_warehouse}/{latest}", f"{fresh_warehouse}/c/{latest}", monitors.latest_step(4), readable_seconds=seconds
+        )
+        assert len(folders(counts)) == left and len(folders(latest)) == left
+        assert sinks.read_current(spark, f"{fresh_warehouse}/{counts}").first().trade_count == 6
+        assert [r.msg_offset for r in monitors.read_latest(spark, f"{fresh_warehouse}/{latest}", 4).collect()] == [5, 4, 3, 2]
+
+    # Another run removes nothing that it hasn't written itself.
+    _write_feed(spark, topic, "part1", [(6, _message(6))])
+    monitors.run_complete(
+        monitors.volume_by_ticker(rows), f"{fresh_warehouse}/later_counts", f"{fresh_warehouse}/c/later_counts", readable_seconds=0
+    )
+    assert len(folders("later_counts")) == 7

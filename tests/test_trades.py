@@ -1,11 +1,12 @@
 """Jobs about single trades, on small made-up rows where a key is spread over many tasks or a batch is applied twice."""
 
 import datetime as dt
+import decimal
 import random
 
 import pytest
 
-from tickflow.operators import corrections, ledger, repair, risk, scans
+from tickflow.operators import analytics, corrections, ledger, repair, risk, scans
 from tickflow.plans import trade_jobs
 from tickflow.schemas import RAW_TABLES
 
@@ -107,3 +108,32 @@ def test_month_without_trades_left(spark, tmp_path):
     gone = spark.createDataFrame([(1,)], "transaction_id bigint")
     assert [r.trades for r in trade_jobs.correct_trade_table(spark, path, table(spark, []), gone).collect()] == [1]
     assert set(corrections._folders(spark, f"{path}/trades")) == {"2024-02"}
+
+
+def test_prices_that_move_together(spark):
+    """Made-up prices: B moves as A does, C against it with a day missing, and D never moves."""
+    a = [10.0, 11.0, 9.9, 12.0, 12.0]
+    c = [10.0, 9.0, None, 8.0, 8.5]
+    columns = {"A": a, "B": [2 * x for x in a], "C": c, "D": [5.0] * 5}
+    rows = [(DAY + dt.timedelta(k), t, p) for t, prices in columns.items() for k, p in enumerate(prices)]
+    prices = spark.createDataFrame(rows + rows[:3], "date date, stock_ticker string, stock_price double")
+    found = {(r.ticker, r.other_ticker): (r.days, r.correlation) for r in risk.comovement(prices, list("ABCD")).collect()}
+    assert len(found) == 6 and found["A", "B"] == (4, pytest.approx(1))
+    # C has changes on the first and the last day only: down, then up, while A rose and then stood still.
+    assert found["A", "C"] == (2, pytest.approx(-1))
+    assert found["A", "D"] == (4, None)
+    nothing = risk.comovement(prices.limit(0), list("ABCD")).collect()
+    assert len(nothing) == 6 and all(r.days == 0 and r.correlation is None for r in nothing)
+
+
+def test_amounts_of_all_combinations(spark):
+    """Made-up trades, one without a sector: missing values have rows of their own beside the subtotals."""
+    rows = [("Energy", "Low", "BUY", "Retail", 0.1), (None, "Low", "BUY", "Retail", 0.2), ("Energy", "Low", "SELL", "Retail", None)]
+    trades = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in analytics.COMBINED) + ", total_trade_amount double")
+    found = {(r.combined, r.stock_sector, r.transaction_type): (r.trades, r.total_amount) for r in analytics.amount_by_combination(trades).collect()}
+    amount = decimal.Decimal
+    assert found["", None, None] == (3, amount("0.30"))
+    assert found["stock_sector", None, None] == (1, amount("0.20"))
+    assert found["stock_sector", "Energy", None] == (2, amount("0.10"))
+    assert found["transaction_type", None, "SELL"] == (1, None)
+    assert len({combined for combined, _, _ in found}) == 16

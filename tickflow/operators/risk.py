@@ -1,12 +1,13 @@
-"""What present portfolios could lose in a day, by replaying past price changes on them."""
+"""What present portfolios could lose in a day, by replaying past price changes on them, and how prices move together."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.ledger import POSITION, signed_quantity
@@ -31,6 +32,31 @@ def daily_changes(prices_long: DataFrame, tickers: list[str]) -> np.ndarray:
     return np.nan_to_num(changes).T
 
 
+def comovement(prices_long: DataFrame, tickers: list[str] = TICKERS) -> DataFrame:
+    """How alike the prices of each two tickers move: ``correlation`` of their daily changes, and the ``days`` it rests on.
+
+    A change is relative to the table's date before. Where either price is missing or not above 0 the change is missing,
+    and a pair uses all days on which both have one. The correlation is null for fewer than two days and for a price
+    that never changes. All pairs are worked out in one pass over the dates.
+    """
+    price = F.when(~F.isnan("stock_price") & (F.col("stock_price") > 0), F.col("stock_price"))
+    daily = prices_long.groupBy("stock_ticker", "date").agg(F.max(price).alias("price"))
+    before = F.lag("price").over(Window.partitionBy("stock_ticker").orderBy("date"))
+    changes = daily.select("date", "stock_ticker", (F.col("price") / before - 1).alias("change"))
+    dates = changes.groupBy("date").pivot("stock_ticker", tickers).agg(F.max("change"))
+
+    def pair(a: str, b: str) -> Column:
+        both = F.col(a) + F.col(b)
+        spread = F.stddev_pop(F.when(both.isNotNull(), F.col(a))) * F.stddev_pop(F.when(both.isNotNull(), F.col(b)))
+        correlation = F.try_divide(F.covar_pop(a, b), spread)
+        return F.struct(
+            F.lit(a).alias("ticker"), F.lit(b).alias("other_ticker"), F.count(both).alias("days"), correlation.alias("correlation")
+        )
+
+    pairs = [pair(a, b) for a, b in combinations(tickers, 2)]
+    return dates.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
 def value_at_risk(trades: DataFrame, prices_long: DataFrame, tickers: list[str] = TICKERS) -> DataFrame:
     """``gross_value``, ``value_at_risk`` and ``expected_shortfall`` of each customer with a priced position.
 

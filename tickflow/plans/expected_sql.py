@@ -555,7 +555,7 @@ INGEST_RAW_TABLES_SQL = "\nUNION ALL\n".join(
 )
 
 # Parsed feed messages: markers dropped, NaN tokens read as null, non-objects quarantined.
-_FEED_CTE = """
+FEED_CTE = """
 WITH
 f AS (
     SELECT msg_offset, arrival_ts, value, regexp_replace(value, ':\\s*NaN', ': null', 'g') AS j
@@ -593,45 +593,45 @@ stream_enc AS (
 )
 """
 
-FEED_PARSE_ERRORS_SQL = _FEED_CTE + """
+FEED_PARSE_ERRORS_SQL = FEED_CTE + """
 SELECT msg_offset, arrival_ts, value FROM classified WHERE bad
 """
 
-CONSUME_FEED_ENCODE_SQL = _FEED_CTE + """
+CONSUME_FEED_ENCODE_SQL = FEED_CTE + """
 SELECT * FROM stream_enc
 """
 
-STREAM_TRADE_SIZE_TIERS_SQL = _FEED_CTE + """
+STREAM_TRADE_SIZE_TIERS_SQL = FEED_CTE + """
 SELECT CASE WHEN quantity > 5000 THEN 'High' WHEN quantity > 1000 THEN 'Medium' ELSE 'Low' END AS Tier,
        count(*) AS Count FROM msgs GROUP BY ALL
 """
 
-STREAM_FILTERED_COUNT_SQL = _FEED_CTE + """
+STREAM_FILTERED_COUNT_SQL = FEED_CTE + """
 SELECT count(*) AS row_count FROM msgs
 WHERE stock_ticker IN ('STK001', 'STK005') AND customer_account_type = 'Retail'
   AND timestamp BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'
 """
 
-STREAM_VOLUME_BY_TICKER_SQL = _FEED_CTE + """
+STREAM_VOLUME_BY_TICKER_SQL = FEED_CTE + """
 SELECT stock_ticker, CAST(sum(CAST(quantity AS BIGINT)) AS BIGINT) AS total_quantity, count(*) AS trade_count
 FROM msgs GROUP BY ALL
 """
 
-STREAM_AMOUNT_BY_TIER_AND_TYPE_SQL = _FEED_CTE + """
+STREAM_AMOUNT_BY_TIER_AND_TYPE_SQL = FEED_CTE + """
 SELECT stock_liquidity_tier, transaction_type,
        CAST(round(sum(CAST(total_trade_amount AS DECIMAL(28,6))), 2) AS DECIMAL(20,2)) AS total_amount,
        count(*) AS trade_count
 FROM msgs GROUP BY ALL
 """
 
-STREAM_LATEST_TRADES_SQL = _FEED_CTE + """
+STREAM_LATEST_TRADES_SQL = FEED_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY msg_offset DESC) AS INTEGER) AS position, msg_offset, arrival_ts,
        transaction_id, timestamp, customer_id, stock_ticker, transaction_type, CAST(quantity AS BIGINT) AS quantity,
        total_trade_amount
 FROM msgs ORDER BY msg_offset DESC LIMIT 100
 """
 
-STREAM_DEDUP_TRADES_SQL = _FEED_CTE + """
+STREAM_DEDUP_TRADES_SQL = FEED_CTE + """
 SELECT transaction_id, msg_offset, timestamp, customer_id, stock_ticker, transaction_type,
        CAST(quantity AS BIGINT) AS quantity, stock_price, total_trade_amount
 FROM msgs WHERE transaction_id IS NOT NULL
@@ -639,7 +639,7 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY msg_offset) = 1
 """
 
 _FINAL_CTE = MERGED_TRADES_CTE + """,
-""" + _FEED_CTE.replace("WITH\n", "", 1) + """,
+""" + FEED_CTE.replace("WITH\n", "", 1) + """,
 final AS (
     SELECT 'history' AS source, * FROM enc
     UNION ALL
@@ -800,7 +800,7 @@ UNION ALL
 SELECT 'stream', * FROM stream_enc
 """
 
-STREAM_LATE_TRADES_SQL = _FEED_CTE + """,
+STREAM_LATE_TRADES_SQL = FEED_CTE + """,
 firsts AS (
     SELECT timestamp, CASE WHEN isnan(total_trade_amount) THEN NULL ELSE total_trade_amount END AS amount,
            date_diff('day', timestamp, CAST(epoch_ms(epoch_ms(arrival_ts)) AS DATE)) AS delay

@@ -17,7 +17,7 @@ from tickflow.schemas import MERGED_COLUMNS, RAW_TABLES
 from tickflow.session import apply_recommended_conf, output_dir
 from tickflow.sources import sinks
 from tickflow.sources.tables import count_nan_cells, nan_as_null, read_stored, spread, table_path
-from tickflow.streaming import feed, monitors
+from tickflow.streaming import feed, monitors, sessions
 
 STREAM_SELECTION = {
     "tickers": ["STK001", "STK005"],
@@ -362,6 +362,16 @@ def stream_quick_resales(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_current(spark, f"{base}/resales/result", monitors.RESALES)
 
 
+def trading_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished trading sessions of each customer in the feed: days on end with pauses of at most three days.
+
+    Trades that arrive more than a week after their day are stored apart, below ``stream/sessions/late``.
+    """
+    base = _out(spark, source_dir, "stream")
+    sessions.run_sessions(_stream_trades(spark, source_dir), f"{base}/sessions", f"{base}/_checkpoints/sessions")
+    return sinks.read_or_empty(spark, f"{base}/sessions/finished", sessions.SESSIONS)
+
+
 def stream_late_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trading day: trades and amount that arrived on the day itself, and those that came later.
 

@@ -263,6 +263,11 @@ def amount_by_tier_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.amount_by_tier_and_type(_view(spark, source_dir))
 
 
+def amount_by_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trades and amount for every combination of sector, tier, type and account, with all subtotals."""
+    return analytics.amount_by_combination(_dashboard(spark, source_dir))
+
+
 def publish_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the ten queries over the view; store each result as its own table.
 

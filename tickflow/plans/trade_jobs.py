@@ -40,6 +40,11 @@ def portfolio_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return risk.value_at_risk(read_table(spark, source_dir, "trades"), prices)
 
 
+def price_comovement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How alike the prices of each two stocks move from day to day."""
+    return risk.comovement(star.unpivot_prices(read_table(spark, source_dir, "daily_trade_prices")))
+
+
 def customers_by_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Different customers of each stock in the last 1, 3 and 12 months, month by month.
 

@@ -1,6 +1,6 @@
 """What the jobs about single trades return, as DuckDB statements over the raw tables."""
 
-from tickflow.plans.expected_sql import CLEAN_PRICES_SQL, STREAM_DEDUP_TRADES_SQL
+from tickflow.plans.expected_sql import CLEAN_PRICES_SQL, FEED_CTE, MERGED_TRADES_CTE, STREAM_DEDUP_TRADES_SQL
 
 RUNNING_POSITIONS_SQL = """
 SELECT transaction_id, timestamp, customer_id, stock_ticker, transaction_type, quantity,
@@ -124,7 +124,53 @@ FROM days b JOIN days s ON b.type = 'BUY' AND s.type = 'SELL' AND b.customer_id
 GROUP BY b.customer_id, b.stock_ticker, b.day
 """
 
+PRICE_COMOVEMENT_SQL = """
+WITH long AS (FROM daily_trade_prices UNPIVOT INCLUDE NULLS (price FOR stock_ticker IN (COLUMNS(* EXCLUDE (date))))),
+prices AS (
+    SELECT stock_ticker, date, max(price) FILTER (WHERE price > 0 AND NOT isnan(price)) AS price FROM long GROUP BY ALL
+),
+changes AS (
+    SELECT stock_ticker, date, price / lag(price) OVER (PARTITION BY stock_ticker ORDER BY date) - 1 AS change FROM prices
+)
+SELECT a.stock_ticker AS ticker, b.stock_ticker AS other_ticker, count(a.change + b.change) AS days,
+       corr(a.change, b.change) AS correlation
+FROM changes a JOIN changes b ON a.date = b.date AND a.stock_ticker < b.stock_ticker GROUP BY ALL
+"""
+
+TRADING_SESSIONS_SQL = FEED_CTE + """,
+timely AS (
+    SELECT customer_id, timestamp AS day, total_trade_amount AS amount
+    FROM msgs
+    WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
+      AND date_diff('day', timestamp, CAST(epoch_ms(epoch_ms(arrival_ts)) AS DATE)) BETWEEN 0 AND 7
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY msg_offset) = 1
+),
+begun AS (
+    SELECT *, coalesce(day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) > 3, true) AS begins FROM timely
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY customer_id ORDER BY day) AS session FROM begun
+)
+SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(*) AS trades,
+       CAST(round(sum(CAST(CASE WHEN NOT isnan(amount) THEN amount END AS DECIMAL(28,6))), 2) AS DECIMAL(20,2)) AS total_amount
+FROM numbered GROUP BY customer_id, session
+HAVING max(day) + INTERVAL 84 HOURS <= (SELECT max(day) FROM timely) - INTERVAL 8 DAYS
+"""
+
+AMOUNT_BY_COMBINATION_SQL = MERGED_TRADES_CTE + """
+SELECT stock_sector, stock_liquidity_tier, transaction_type, customer_account_type,
+       concat_ws(',', CASE grouping(stock_sector) WHEN 0 THEN 'stock_sector' END,
+                 CASE grouping(stock_liquidity_tier) WHEN 0 THEN 'stock_liquidity_tier' END,
+                 CASE grouping(transaction_type) WHEN 0 THEN 'transaction_type' END,
+                 CASE grouping(customer_account_type) WHEN 0 THEN 'customer_account_type' END) AS combined,
+       count(*) AS trades, CAST(round(sum(CAST(total_trade_amount AS DECIMAL(28,6))), 2) AS DECIMAL(20,2)) AS total_amount
+FROM dash GROUP BY CUBE (stock_sector, stock_liquidity_tier, transaction_type, customer_account_type)
+"""
+
 TRADE_SQL = {
+    "price_comovement": PRICE_COMOVEMENT_SQL,
+    "trading_sessions": TRADING_SESSIONS_SQL,
+    "amount_by_combination": AMOUNT_BY_COMBINATION_SQL,
     "running_positions": RUNNING_POSITIONS_SQL,
     "feed_previous_trades": FEED_PREVIOUS_TRADES_SQL,
     "realized_gains": REALIZED_GAINS_SQL,

@@ -4,7 +4,8 @@ Every writer runs on the executors; nothing is pulled to the driver to be
 written. A stored table is a folder of versions: each write adds one and never
 touches the earlier ones, so a DataFrame read from the table stays readable
 while later jobs replace it. Old versions are left to the storage's own
-clean-up rules. A database target is optional: jobs replace a database table only
+clean-up rules, except that a running stream query removes those it has replaced
+itself (``Replaced``). A database target is optional: jobs replace a database table only
 when the caller names a JDBC URL (session setting ``spark.tickflow.jdbc.url``
 or an argument), and always keep a Parquet copy in the shared warehouse.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections import deque
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +32,49 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/v{time.time_ns():020d}"
 
 
+def _store(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it takes them."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> Iterator[str]:
+    """Names of completely written folders in ``path`` that start with ``prefix``, the last name first."""
+    store, folder = _store(spark, path)
+    if not store.exists(folder):
+        return
+    for name in sorted((f.getPath().getName() for f in store.listStatus(folder)), reverse=True):
+        if name.startswith(prefix) and store.exists(_store(spark, f"{path}/{name}/_SUCCESS")[1]):
+            yield name
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest completely written version of the table at ``path``, or None."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    table = hadoop.Path(path)
-    store = table.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not store.exists(table):
-        return None
-    names = sorted((f.getPath().getName() for f in store.listStatus(table)), reverse=True)
-    for name in names:
-        if name.startswith("v") and store.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")):
-            return f"{path}/{name}"
-    return None
+    name = next(complete_folders(spark, path, "v"), None)
+    return None if name is None else f"{path}/{name}"
+
+
+#: Seconds for which a replaced result of a running query stays readable.
+READABLE_SECONDS = 3600
+
+
+class Replaced:
+    """Removes the results of a running query some time after newer ones have replaced them.
+
+    It only knows folders that the query has written since it was started; those of earlier runs stay.
+    """
+
+    def __init__(self, readable_seconds: float = READABLE_SECONDS):
+        self.readable_seconds = readable_seconds
+        self._written: deque[tuple[float, str]] = deque()
+
+    def add(self, spark: SparkSession, folder: str) -> None:
+        """Note a folder that was just written; it replaces the one before."""
+        now = time.monotonic()
+        self._written.append((now, folder))
+        while len(self._written) > 1 and now - self._written[1][0] >= self.readable_seconds:
+            store, old = _store(spark, self._written.popleft()[1])
+            store.delete(old, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

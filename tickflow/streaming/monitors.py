@@ -14,13 +14,15 @@ row twice:
 * dedup: a streaming aggregation keeps each transaction id's earliest
   message in the state store and emits an id once, in the batch that first
   sees it (``run_dedup``).
+
+A running query removes results that newer ones replaced, once readers have had
+time to finish (``sinks.Replaced``), so it never leaves more than an hour's worth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +60,18 @@ def amount_by_tier_and_type(trades: DataFrame) -> DataFrame:
 
 
 def run_complete(
-    aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"
+    aggregate: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "30 seconds",
+    readable_seconds: float = sinks.READABLE_SECONDS,
 ):
     """Keep the complete result of a streaming aggregation in a stored table, replaced per trigger."""
+    replaced = sinks.Replaced(readable_seconds)
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        sinks.write_table(batch, path)
+        replaced.add(batch.sparkSession, sinks.write_table(batch, path))
 
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     if available_now:
@@ -80,8 +88,13 @@ def run_per_batch(
     step: Callable[[SparkSession, DataFrame, int, str], DataFrame],
     available_now: bool = True,
     interval: str = "30 seconds",
+    readable_seconds: float = sinks.READABLE_SECONDS,
 ):
-    """Run ``step(spark, batch, batch_id, path)`` per micro-batch and store its rows in ``batch=<id>``."""
+    """Run ``step(spark, batch, batch_id, path)`` per micro-batch and store its rows in ``batch=<id>``.
+
+    The rows of a batch replace those of earlier ones, which are removed in time.
+    """
+    replaced = sinks.Replaced(readable_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The step may read the micro-batch more than once; keep it for the duration of the write.
@@ -91,6 +104,7 @@ def run_per_batch(
             rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         finally:
             batch.unpersist()
+        replaced.add(batch.sparkSession, f"{path}/batch={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -100,27 +114,22 @@ def run_per_batch(
     return writer.trigger(processingTime=interval).start()
 
 
-def _stored_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing stored yet
-            return None
-        raise
+def _last_batch(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest stored batch (``before`` a given one), or None. Folders of other batches aren't read."""
+    batches = [int(name.removeprefix("batch=")) for name in sinks.complete_folders(spark, path, "batch=")]
+    last = max((b for b in batches if before is None or b < before), default=None)
+    return None if last is None else spark.read.parquet(f"{path}/batch={last}")
 
 
 def latest_step(k: int, order_col: str = "msg_offset"):
     """Per-batch step keeping the ``k`` rows with the largest ``order_col`` seen so far."""
 
     def step(spark: SparkSession, batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-        stored = _stored_batches(spark, path)
+        previous = _last_batch(spark, path, before=batch_id)
         # The batch's own top-k first (a per-partition top-k), so only 2k rows are merged.
         candidates = batch.orderBy(F.desc(order_col)).limit(k)
-        if stored is not None:
-            previous = stored.where(F.col("batch") < batch_id)
-            last = previous.agg(F.max("batch")).first()[0]
-            if last is not None:
-                candidates = candidates.unionByName(previous.where(F.col("batch") == last).drop("batch"))
+        if previous is not None:
+            candidates = candidates.unionByName(previous)
         return candidates.dropDuplicates([order_col]).orderBy(F.desc(order_col)).limit(k)
 
     return step
@@ -130,11 +139,10 @@ def read_latest(spark: SparkSession, path: str, k: int, order_col: str = "msg_of
     """The newest stored top-k, numbered from 1 for the largest ``order_col``; None before the first batch."""
     from pyspark.sql import Window
 
-    stored = _stored_batches(spark, path)
+    stored = _last_batch(spark, path)
     if stored is None:
         return None
-    last = stored.agg(F.max("batch")).first()[0]
-    top = stored.where(F.col("batch") == last).drop("batch").orderBy(F.desc(order_col)).limit(k)
+    top = stored.orderBy(F.desc(order_col)).limit(k)
     return top.select(
         F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc(order_col))).cast("int").alias("position"),
         *[c for c in top.columns],
@@ -272,9 +280,11 @@ def run_quick_resales(trades: DataFrame, path: str, checkpoint: str, available_n
     Each micro-batch adds its own sums, so a trade counts however late it comes and a restart counts nothing twice.
     """
     days = "customer_id bigint, stock_ticker string, timestamp date, bought bigint, sold bigint"
+    replaced = sinks.Replaced()
 
     def replace(spark: SparkSession) -> None:
-        sinks.write_table(quick_resales(sinks.read_or_empty(spark, f"{path}/days", days)), f"{path}/result")
+        resales = quick_resales(sinks.read_or_empty(spark, f"{path}/days", days))
+        replaced.add(spark, sinks.write_table(resales, f"{path}/result"))
 
     columns = ["transaction_id", "msg_offset", "timestamp", "customer_id", "stock_ticker", "transaction_type", "quantity"]
     return run_dedup(
