@@ -1,7 +1,7 @@
 """Portfolio values over time from trades and daily prices.
 
 Trades are first summed per customer, ticker and month, so all later steps work on holdings, not on trades: a customer
-with a third of all trades has no more of them than any other.
+with a third of all trades has few more of them than any other. More trades make more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tickflow.operators.star import broadcast_if_bounded
 from tickflow.schemas import TICKERS
 
+ROWS_PER_TASK = 200_000  # trades, or monthly changes of holdings, that one task sorts or sums
+
 
 def month_number(date: str) -> Column:
     """Months since year 0."""
@@ -26,19 +28,33 @@ def carried_on(df: DataFrame, keys: list[str], last: int | None) -> DataFrame:
     return reaching.withColumn("month", F.explode(F.sequence("month", "__until"))).drop("__until")
 
 
-def value_history(trades: DataFrame, prices_long: DataFrame, tickers: list[str] = TICKERS) -> DataFrame:
+def monthly_changes(counted: DataFrame, tasks: int) -> DataFrame:
+    """``change`` summed per customer, ticker and month, in ``tasks`` tasks by customer.
+
+    Trades of one customer, ticker and month that were read by different tasks are summed apart and keep a row each, so
+    however many there are, no task gets them all.
+    """
+    keys = ["customer_id", "stock_ticker", "month", "__read_by"]
+    dealt = counted.withColumn("__read_by", F.spark_partition_id()).repartition(tasks, *keys)
+    changes = dealt.groupBy(*keys).agg(F.sum("change").alias("change")).drop("__read_by")
+    return changes.repartition(tasks, "customer_id")
+
+
+def value_history(
+    trades: DataFrame, prices_long: DataFrame, tickers: list[str] = TICKERS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per customer and month, from the customer's first trade to the last month of ``trades``.
 
     A holding is what was bought less what was sold up to the month's end; its price is the ticker's latest one up to
     then (the highest, if a day repeats). Trades without customer, quantity or day, with another ticker or another
     type than BUY and SELL don't count. Holdings without a price are counted and add no value.
     """
-    last = trades.agg(F.max(month_number("timestamp"))).first()[0]
+    last, rows = trades.agg(F.max(month_number("timestamp")), F.count("*")).first()
+    tasks = max(trades.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_task))
     bought = F.when(F.col("transaction_type") == "BUY", F.col("quantity"))
     signed = bought.when(F.col("transaction_type") == "SELL", -F.col("quantity"))
     counted = trades.select("customer_id", "stock_ticker", month_number("timestamp").alias("month"), signed.alias("change"))
-    counted = counted.where(F.col("stock_ticker").isin(tickers)).dropna()
-    changes = counted.groupBy("customer_id", "stock_ticker", "month").agg(F.sum("change").alias("change"))
+    changes = monthly_changes(counted.where(F.col("stock_ticker").isin(tickers)).dropna(), tasks)
     so_far = Window.partitionBy("customer_id", "stock_ticker").orderBy("month")
     held = changes.withColumn("held", F.sum("change").over(so_far)).drop("change")
     held = carried_on(held, ["customer_id", "stock_ticker"], last)
