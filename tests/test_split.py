@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickflow.operators.split import sample_size, split_sample
+from tickflow.session import apply_recommended_conf
+from tickflow.sources import sinks
 
 
 @pytest.mark.parametrize("n, m", [(10, 0), (30, 2), (50, 2), (70, 4), (100, 5), (1, 0), (0, 0)])
@@ -47,3 +49,12 @@ def test_replicate_spreads_large_counts(spark):
     assert out.columns == ["k"]
     counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"a": 25, "c": 1}
+
+
+def test_shares_are_stored_without_sorting_the_rows(spark, fresh_warehouse):
+    apply_recommended_conf(spark)
+    folder = sinks.write_table(_rows(spark, 100).withColumn("streamed", F.col("id") < 5), f"{fresh_warehouse}/split", ["streamed"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert folder in plan and "Sort" not in plan
+    assert spark.read.parquet(folder).where("streamed = 'true'").count() == 5
