@@ -119,3 +119,15 @@ def test_positions_across_many_partitions(spark):
     assert [r.stock_ticker for r in sorted(rows, key=lambda r: r.position)] == sorted(str(i) for i in range(5000))
     assert sorted(r.position for r in rows) == list(range(5000))
     assert encoding.vocabulary_sorted(df.limit(0), "stock_ticker").count() == 0
+
+
+def test_first_seen_values_count_a_missing_id_as_the_smallest(spark):
+    rows = [("b", 2, 1), ("a", 2, None), ("c", 1, 9), ("c", 3, 0), ("b", 2, 0), (None, 0, 0), ("a", 2, 0), ("d", 2, 0)]
+    df = spark.createDataFrame(rows, "day string, at int, id long")
+    days = encoding.vocabulary_first_seen(df, "day", ["at", "id"]).orderBy("position").collect()
+    assert [r.day for r in days] == ["c", "b", "d", "a"]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    stored = [p for p in plans if "min(id" in p][-1]
+    assert "HashAggregate" in stored  # the rows are summed up as they are read, not sorted first

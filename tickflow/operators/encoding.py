@@ -191,13 +191,13 @@ def decode(
 def vocabulary_first_seen(df: DataFrame, column: str, order_by: list[str]) -> DataFrame:
     """Distinct non-null values in order of their earliest row: (value, position).
 
-    Each value's earliest row is found by a min aggregation (pre-aggregated per partition).
+    Each value's earliest row is found by a min aggregation (pre-aggregated per partition). Its first step takes the
+    smallest last column for each combination of the others, as Spark sorts all rows to find the smallest struct.
     """
-    first = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.min(F.struct(*order_by)).alias("__first"))
-    )
+    *leading, last = order_by
+    lowest = F.when(F.count_if(F.col(last).isNull()) == 0, F.min(last)).alias(last)
+    lowest = df.where(F.col(column).isNotNull()).groupBy(column, *leading).agg(lowest)
+    first = lowest.groupBy(column).agg(F.min(F.struct(*order_by)).alias("__first"))
     order = [F.asc_nulls_last(f"__first.{c}") for c in order_by] + [F.asc(column)]
     return with_position(first, order).select(column, "position")
 
