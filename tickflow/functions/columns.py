@@ -53,8 +53,7 @@ def first_true(indicators: list[tuple[Column, str]], default: str | None) -> Col
 
 def ticker_from_code(c: str | Column, count: int = 20) -> Column:
     """Code 0..count-1 gives 'STK' and code + 1 padded to three digits; other codes give null."""
-    code = col(c)
-    return F.when(code.between(0, count - 1), F.format_string("STK%03d", code + 1))
+    return F.get(F.array(*[F.lit(f"STK{i + 1:03d}") for i in range(count)]), col(c))
 
 
 def label_from_code(c: str | Column, vocabulary: list[str]) -> Column:

@@ -6,6 +6,8 @@ below the session's shared warehouse.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -499,18 +501,30 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_trade_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole daily job: clean and merge, split, encode, replay, consume the feed, final table, analytics.
 
+    Steps that don't need each other run side by side, so that one step's last tasks and small jobs leave no cores idle.
     Returns the stage counts of the run.
     """
     merged = jobs.build_merged_trades(spark, source_dir)
-    _split_stored(spark, source_dir, merged)
-    _encode_batch_share(spark, source_dir)
-    _publish_streamed_share(spark, source_dir)
-    history = sinks.write_and_reload(encoding.encode(merged), _out(spark, source_dir, "encoded_trades"))
-    stream = _consume(spark, source_dir)
-    final = _publish_final(spark, source_dir, history, stream)
-    sinks.write_table(encoding.decode(history), _out(spark, source_dir, "readable_trades"))
-    view = sinks.write_and_reload(encoding.analytics_view(history), _out(spark, source_dir, "analytics_view"))
-    jobs.publish_results(spark, source_dir, view)
+
+    def split_and_replay():
+        _split_stored(spark, source_dir, merged)
+        _encode_batch_share(spark, source_dir)
+        _publish_streamed_share(spark, source_dir)
+
+    def analyse(history: DataFrame):
+        view = sinks.write_and_reload(encoding.analytics_view(history), _out(spark, source_dir, "analytics_view"))
+        jobs.publish_results(spark, source_dir, view)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        consumed = pool.submit(_consume, spark, source_dir)
+        steps = [pool.submit(split_and_replay)]
+        history = sinks.write_and_reload(encoding.encode(merged), _out(spark, source_dir, "encoded_trades"))
+        steps.append(pool.submit(analyse, history))
+        steps.append(pool.submit(sinks.write_table, encoding.decode(history), _out(spark, source_dir, "readable_trades")))
+        stream = consumed.result()
+        final = _publish_final(spark, source_dir, history, stream)
+        for step in steps:
+            step.result()  # a failed step fails the run
     adhoc.register(final.drop("source"))
     trades = read_stored(spark, source_dir, "trades")
     return checks.stage_counts(
